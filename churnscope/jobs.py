@@ -398,3 +398,59 @@ def latest_request_type_mix(spark: SparkSession, path: str) -> DataFrame:
 
 def top_support_customers(spark: SparkSession, path: str) -> DataFrame:
     return mx.top_support_customers(Star.read(spark, path).customer_request_summary(), 20)
+
+
+# ---------------------------------------------------------------- integrity, snapshots, publishing
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's written output under the session's shared checkpoint root."""
+    import uuid
+
+    from churnscope.session import checkpoint_root
+
+    return f"{checkpoint_root(spark)}/churnscope/{name}/{uuid.uuid4().hex}"
+
+
+def integrity_gate(spark: SparkSession, path: str) -> DataFrame:
+    """Evaluate every declared constraint; writes violations, clean tables and quarantine."""
+    from churnscope.operators import integrity as ig
+
+    return ig.apply_integrity_gate(read_tables(spark, path), _scratch(spark, "integrity_gate"))
+
+
+def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
+    """Delete customers registered before 2022-04-01 and plan PLF028 with all dependants.
+
+    Writes the new snapshot of all seven tables and returns its surviving
+    (table_name, row_key) pairs read back from the written snapshot; the
+    input tables are left unchanged.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from churnscope.operators import integrity as ig
+
+    raw = read_tables(spark, path)
+    deletions = {
+        "customers": raw.customers.where(F.col("registration_date") < F.lit(dt.date(2022, 4, 1))).select("customer_id"),
+        "plans": raw.plans.where(F.col("plan_id") == "PLF028").select("plan_id"),
+    }
+    out = _scratch(spark, "cascade_delete")
+    ig.write_snapshot(ig.cascade_delete(raw, deletions), out)
+    return ig.surviving_keys(read_tables(spark, out))
+
+
+def publish_star(spark: SparkSession, path: str) -> DataFrame:
+    """Write the five dimensions and six facts (one shared cutoff) and register them as views."""
+    from churnscope.plans.publish import publish_relations
+
+    star = Star.read(spark, path)
+    return publish_relations(spark, star.relations(), _scratch(spark, "publish_star"))
+
+
+def validation_report(spark: SparkSession, path: str) -> DataFrame:
+    """Run every data-quality check, write offending rows per check and a summary row per check."""
+    from churnscope.plans.publish import validation_report as report
+
+    return report(spark, read_tables(spark, path), _scratch(spark, "validation_report"))
