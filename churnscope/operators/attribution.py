@@ -68,37 +68,38 @@ def activity_segments(subscriptions: DataFrame) -> DataFrame:
     Columns: customer_id, seg_start, seg_end (inclusive), active_count,
     active_phones, hash_sum. Only stretches with at least one active period
     are returned. Inverted periods (start after end) are never active.
+
+    One window pass over each (customer, phone)'s periods emits up to four
+    deltas per period: +1/-1 to the period count on its start and the day
+    after its end, and +1/-1 to the phone count where the phone's merged
+    coverage opens (the period starts after everything before it ended) and
+    closes (the next period starts after everything so far ended).
     """
     periods = subscriptions.where(F.col("start_date") <= F.col("end_date")).select(
         "customer_id", "phone_id", "subscription_id", "start_date", "end_date")
-    h = _period_hash()
-    zero_h = F.lit(0).cast("decimal(20,0)")
-    period_deltas = periods.select(
-        "customer_id", F.col("start_date").alias("d"), F.lit(1).alias("dc"), F.lit(0).alias("dp"),
-        h.alias("dh")).unionByName(periods.select(
-            "customer_id", F.date_add("end_date", 1).alias("d"), F.lit(-1).alias("dc"),
-            F.lit(0).alias("dp"), (-h).alias("dh")))
-
-    # Merge each phone's periods (per customer) into islands of continuous
-    # coverage, so a phone counts once however its periods overlap.
     w = Window.partitionBy("customer_id", "phone_id").orderBy("start_date", "end_date", "subscription_id")
-    reach = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = (reach.isNull() | (F.col("start_date") > reach)).cast("int")
-    marked = periods.select("customer_id", "phone_id", "subscription_id", "start_date", "end_date",
-                            opens.alias("opens"))
-    island = F.sum("opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    islands = (marked.select("*", island.alias("island"))
-               .groupBy("customer_id", "phone_id", "island")
-               .agg(F.min("start_date").alias("s"), F.max("end_date").alias("e")))
-    phone_deltas = islands.select(
-        "customer_id", F.col("s").alias("d"), F.lit(0).alias("dc"), F.lit(1).alias("dp"),
-        zero_h.alias("dh")).unionByName(islands.select(
-            "customer_id", F.date_add("e", 1).alias("d"), F.lit(0).alias("dc"), F.lit(-1).alias("dp"),
-            zero_h.alias("dh")))
-
-    daily = (period_deltas.unionByName(phone_deltas)
-             .groupBy("customer_id", "d")
-             .agg(F.sum("dc").alias("dc"), F.sum("dp").alias("dp"), F.sum("dh").alias("dh")))
+    reach_before = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_start = F.lead("start_date").over(w)
+    staged = periods.select(
+        "customer_id", "start_date", "end_date", _period_hash().alias("h"),
+        (reach_before.isNull() | (F.col("start_date") > reach_before)).alias("opens"),
+        reach.alias("reach"), next_start.alias("next_start"))
+
+    def delta(day, dc, dp, dh):
+        return F.struct(day.alias("d"), F.lit(dc).alias("dc"), F.lit(dp).alias("dp"), dh.alias("dh"))
+
+    zero = F.lit(0).cast("decimal(20,0)")
+    closes = F.col("next_start").isNull() | (F.col("next_start") > F.col("reach"))
+    deltas = F.array_compact(F.array(
+        delta(F.col("start_date"), 1, 0, F.col("h")),
+        delta(F.date_add("end_date", 1), -1, 0, -F.col("h")),
+        F.when(F.col("opens"), delta(F.col("start_date"), 0, 1, zero)),
+        F.when(closes, delta(F.date_add("reach", 1), 0, -1, zero)),
+    ))
+    daily = (staged.select("customer_id", F.explode(deltas).alias("e"))
+             .groupBy("customer_id", F.col("e.d").alias("d"))
+             .agg(F.sum("e.dc").alias("dc"), F.sum("e.dp").alias("dp"), F.sum("e.dh").alias("dh")))
     ws = Window.partitionBy("customer_id").orderBy("d")
     running = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = daily.select(
@@ -199,20 +200,19 @@ def attribute(enriched: DataFrame, subscriptions: DataFrame, plans: DataFrame) -
     periods = periods.select(
         F.col("customer_id").alias("_p_customer"), _period_hash().alias("_p_hash"),
         *[F.col(src).alias(f"_m_{dst}") for dst, src in MATCH_COLUMNS.items()])
-    attributable = counted.where(unique)
-    cond = ((attributable["customer_id"] == periods["_p_customer"])
-            & (attributable["hash_sum"] == periods["_p_hash"])
-            & attributable["request_date"].between(periods["_m_subscription_start_date"],
-                                                   periods["_m_subscription_end_date"]))
-    matched = attributable.join(periods, cond, "left").select(
-        *counted.columns, *[F.col(f"_m_{dst}").alias(dst) for dst in MATCH_COLUMNS])
-    unmatched = counted.where(~unique).select(
-        *counted.columns, *[F.lit(None).cast(periods.schema[f"_m_{dst}"].dataType).alias(dst)
-                            for dst in MATCH_COLUMNS])
-    return matched.unionByName(unmatched).select(
+    # A single left join: only attributable requests carry a lookup hash, the
+    # others join on (customer, null) and keep null period columns, so the
+    # counting pipeline is evaluated once and rows stay spread by customer.
+    lookup = F.when(unique, F.col("hash_sum"))
+    cond = ((counted["customer_id"] == periods["_p_customer"])
+            & (lookup == periods["_p_hash"])
+            & counted["request_date"].between(periods["_m_subscription_start_date"],
+                                              periods["_m_subscription_end_date"]))
+    joined = counted.join(periods, cond, "left")
+    return joined.select(
         *[c for c in counted.columns if c != "hash_sum"],
         flag(unique).alias("attributable_phone_flag"),
-        *MATCH_COLUMNS)
+        *[F.col(f"_m_{dst}").alias(dst) for dst in MATCH_COLUMNS])
 
 
 UNIQUE_ATTRIBUTION_COLUMNS = (
