@@ -1,0 +1,107 @@
+"""A Parquet table keyed by one or more columns and updated by merging batches.
+
+Each merge writes a complete new version folder (copy-on-write: rows of the
+current version whose key is not in the batch, plus the batch's rows) and
+then commits it by writing a small log entry naming the batch. Readers take
+the newest committed version, so a stop part-way through a merge leaves the
+previous version current, and merging a batch id that is already in the log
+does nothing. This gives idempotent, restartable upserts on plain Parquet;
+where a table format with MERGE (Delta Lake, Iceberg) is installed, the same
+calls map onto its MERGE INTO.
+
+Layout under ``root``: ``v=<n>/`` data folders and ``_log/<n>.json`` commits.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from churnscope.sources import storage
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: list[str] | tuple[str, ...], schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    # ------------------------------------------------------------ log
+    def _log_dir(self) -> str:
+        return f"{self.root}/_log"
+
+    def commits(self) -> list[dict]:
+        """Committed versions in order, each ``{"version": n, "batch_id": ...}``."""
+        entries = []
+        for name in storage.list_names(self.spark, self._log_dir()):
+            if name.endswith(".json") and not name.startswith("."):
+                entries.append(json.loads(storage.read_text(self.spark, f"{self._log_dir()}/{name}")))
+        return sorted(entries, key=lambda e: e["version"])
+
+    def version(self) -> int:
+        c = self.commits()
+        return c[-1]["version"] if c else 0
+
+    def merged_batches(self) -> set[str]:
+        return {str(c["batch_id"]) for c in self.commits()}
+
+    # ------------------------------------------------------------ read
+    def read(self) -> DataFrame:
+        """The newest committed version (an empty frame before the first merge)."""
+        v = self.version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+
+    # ------------------------------------------------------------ write
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Upsert ``batch`` by key as a new version; returns False if ``batch_id`` was already merged.
+
+        Rows of one key inside a batch must be identical (or the caller must
+        have chosen one); the batch is de-duplicated by key before writing.
+        """
+        batch_id = str(batch_id)
+        if batch_id in self.merged_batches():
+            return False
+        current = self.read()
+        incoming = batch.select(*self.schema.fieldNames()).dropDuplicates(self.keys)
+        # Keys compare null-safely, so a null key (e.g. a missing payment method) is one key.
+        incoming_keys = incoming.select(*[incoming[k].alias(f"_k_{k}") for k in self.keys])
+        cond = None
+        for k in self.keys:
+            c = current[k].eqNullSafe(incoming_keys[f"_k_{k}"])
+            cond = c if cond is None else cond & c
+        kept = current.join(incoming_keys, cond, "left_anti")
+        version = self.version() + 1
+        kept.unionByName(incoming).write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        storage.write_text_atomic(self.spark, f"{self._log_dir()}/{version:012d}.json",
+                                  json.dumps({"version": version, "batch_id": batch_id}))
+        return True
+
+    def replace(self, full: DataFrame, batch_id: str) -> bool:
+        """Commit ``full`` as the whole new version (for results recomputed in full)."""
+        batch_id = str(batch_id)
+        if batch_id in self.merged_batches():
+            return False
+        version = self.version() + 1
+        full.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        storage.write_text_atomic(self.spark, f"{self._log_dir()}/{version:012d}.json",
+                                  json.dumps({"version": version, "batch_id": batch_id}))
+        return True
+
+
+def merge_batches(table: KeyedTable, batches: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Merge batches in order, resuming after the last batch already committed.
+
+    Batches whose id is already in the table's log are skipped, so a rerun
+    after a stop continues at the first unmerged batch and a repeated batch
+    id is a no-op.
+    """
+    done = table.merged_batches()
+    for batch_id, df in batches:
+        if str(batch_id) not in done:
+            table.merge(df, batch_id)
+    return table.read()
