@@ -454,3 +454,43 @@ def validation_report(spark: SparkSession, path: str) -> DataFrame:
     from churnscope.plans.publish import validation_report as report
 
     return report(spark, read_tables(spark, path), _scratch(spark, "validation_report"))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_support_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return mx.approx_support_customers_by_month(Star.read(spark, path).fact_support_request())
+
+
+def approx_resolution_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return mx.approx_resolution_percentiles(Star.read(spark, path).fact_support_request())
+
+
+# ---------------------------------------------------------------- retention analytics
+
+def renewal_spells(spark: SparkSession, path: str) -> DataFrame:
+    from churnscope.plans import analytics as an
+
+    return an.renewal_spells(Star.read(spark, path).fact_subscription_outcome())
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    from churnscope.plans import analytics as an
+
+    star = Star.read(spark, path)
+    return an.cohort_retention(star.fact_subscription_outcome(), star.cutoff)
+
+
+def active_subscriptions_daily(spark: SparkSession, path: str) -> DataFrame:
+    from churnscope.plans import analytics as an
+
+    star = Star.read(spark, path)
+    return an.active_subscriptions_daily(star.fact_subscription_outcome(), star.cutoff)
+
+
+def customer_360(spark: SparkSession, path: str) -> DataFrame:
+    from churnscope.plans import analytics as an
+
+    star = Star.read(spark, path)
+    return an.customer_360(star.raw.customers, star.raw.phone_number, star.fact_subscription_payment(),
+                           star.customer_request_summary(), star.phone_subscription_summary())

@@ -338,3 +338,35 @@ def top_support_customers(request_summary: DataFrame, k: int = 20) -> DataFrame:
     ranks = ranks.where(F.col("request_rank") <= k)
     return contacted.join(F.broadcast(ranks), "request_count", "inner").select(
         "request_rank", "customer_id", "request_count")
+
+
+# --------------------------------------------------------------------------
+# Approximate summaries (bounded memory per group)
+# --------------------------------------------------------------------------
+
+# HyperLogLog++ relative standard deviation for distinct counts, and the
+# accuracy (inverse rank error) of the percentile sketches.
+DISTINCT_RSD = 0.01
+PERCENTILE_ACCURACY = 100_000
+
+
+def approx_support_customers_by_month(request_fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Exact requests and estimated distinct customers per month opened.
+
+    The distinct count is a HyperLogLog++ sketch merged across partitions, so
+    memory per month is fixed however many customers call.
+    """
+    return request_fact.groupBy(month_start("open_date").alias("open_month")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("estimated_customers"))
+
+
+def approx_resolution_percentiles(request_fact: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Exact count and estimated median, 90th and 99th percentile of minutes to close per type."""
+    closed = request_fact.where(F.col("closed_time").isNotNull()).select(
+        "request_type", minutes_between("open_time", "closed_time").alias("m"))
+    agg = closed.groupBy("request_type").agg(
+        F.count(F.lit(1)).alias("closed_requests"),
+        F.percentile_approx("m", [0.5, 0.9, 0.99], accuracy).alias("p"))
+    return agg.select("request_type", "closed_requests", F.col("p")[0].alias("p50_minutes"),
+                      F.col("p")[1].alias("p90_minutes"), F.col("p")[2].alias("p99_minutes"))
