@@ -117,15 +117,21 @@ def _month_buckets(start, end):
     return F.explode(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH")))
 
 
-def count_active(enriched: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def bucketed_segments(subscriptions: DataFrame) -> DataFrame:
+    """Activity segments repeated once per calendar month they touch, ready for the lookup join."""
+    segs = activity_segments(subscriptions)
+    return segs.select(
+        F.col("customer_id").alias("seg_customer"), _month_buckets("seg_start", "seg_end").alias("seg_month"),
+        "seg_start", "seg_end", "active_count", "active_phones", "hash_sum")
+
+
+def count_active(enriched: DataFrame, subscriptions: DataFrame, segments: DataFrame | None = None) -> DataFrame:
     """Requests with active_subscription_count, active_phone_count and the step's hash sum.
 
     Keeps every column of ``enriched``; requests covered by no period get 0 and 0.
+    ``segments`` may be a stored result of :func:`bucketed_segments`.
     """
-    segs = activity_segments(subscriptions)
-    segs = segs.select(
-        F.col("customer_id").alias("seg_customer"), _month_buckets("seg_start", "seg_end").alias("seg_month"),
-        "seg_start", "seg_end", "active_count", "active_phones", "hash_sum")
+    segs = segments if segments is not None else bucketed_segments(subscriptions)
     req = enriched.select("*", F.trunc("request_date", "month").alias("_month"))
     cond = ((req["customer_id"] == segs["seg_customer"]) & (req["_month"] == segs["seg_month"])
             & req["request_date"].between(segs["seg_start"], segs["seg_end"]))
@@ -186,20 +192,28 @@ def candidate_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     return nxt.join(cat, nxt["next_plan_id"] == cat["_np_id"], "left").drop("_np_id")
 
 
-def attribute(enriched: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+def lookup_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Candidate periods keyed by (customer, id hash) with the columns they give a matched request."""
+    periods = candidate_periods(subscriptions, plans)
+    return periods.select(
+        F.col("customer_id").alias("_p_customer"), _period_hash().alias("_p_hash"),
+        *[F.col(src).alias(f"_m_{dst}") for dst, src in MATCH_COLUMNS.items()])
+
+
+def attribute(enriched: DataFrame, subscriptions: DataFrame, plans: DataFrame,
+              segments: DataFrame | None = None, periods: DataFrame | None = None) -> DataFrame:
     """Requests with counts, assignment status and, when unique, the period in force and its successor.
 
     The period is described only when its plan exists in the catalogue;
     otherwise its columns are null although the request stays attributable.
+    ``segments`` and ``periods`` may be stored results of
+    :func:`bucketed_segments` and :func:`lookup_periods` (the stream reuses them).
     """
-    counted = count_active(enriched, subscriptions).select(
+    counted = count_active(enriched, subscriptions, segments).select(
         "*", assignment_status().alias("phone_assignment_status"))
     unique = F.col("phone_assignment_status") == UNIQUE
 
-    periods = candidate_periods(subscriptions, plans)
-    periods = periods.select(
-        F.col("customer_id").alias("_p_customer"), _period_hash().alias("_p_hash"),
-        *[F.col(src).alias(f"_m_{dst}") for dst, src in MATCH_COLUMNS.items()])
+    periods = periods if periods is not None else lookup_periods(subscriptions, plans)
     # A single left join: only attributable requests carry a lookup hash, the
     # others join on (customer, null) and keep null period columns, so the
     # counting pipeline is evaluated once and rows stay spread by customer.
