@@ -494,3 +494,19 @@ def customer_360(spark: SparkSession, path: str) -> DataFrame:
     star = Star.read(spark, path)
     return an.customer_360(star.raw.customers, star.raw.phone_number, star.fact_subscription_payment(),
                            star.customer_request_summary(), star.phone_subscription_summary())
+
+
+# ---------------------------------------------------------------- churn propensity
+
+def churn_model(spark: SparkSession, path: str) -> DataFrame:
+    """Fit the churn model on judged periods and score every period active at the cutoff."""
+    from churnscope.plans import churn_model as cm
+    from churnscope.session import checkpoint_root
+
+    checkpoint_root(spark)
+    star = Star.read(spark, path)
+    features = cm.period_features(star.fact_subscription_outcome(), star.fact_subscription_payment(),
+                                  star.fact_customer_support_impact(), star.raw.customers)
+    features = features.checkpoint()
+    model = cm.train_churn_model(features)
+    return cm.score_active(model, features)
