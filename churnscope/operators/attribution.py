@@ -59,15 +59,23 @@ def request_enrichment(requests: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _period_hash():
-    return F.xxhash64("subscription_id").cast("decimal(20,0)")
+    """A 62-bit identity of a period as two non-negative 31-bit halves.
+
+    Summed as longs, the halves cannot overflow below 2**32 simultaneously
+    active periods, and a sum over exactly one active period equals that
+    period's pair. Matches are re-checked by date range, so a collision
+    between two periods of one customer can never attach the wrong one.
+    """
+    h = F.xxhash64("subscription_id")
+    return (F.shiftright(h, 33).bitwiseAND(0x7FFFFFFF), h.bitwiseAND(0x7FFFFFFF))
 
 
 def activity_segments(subscriptions: DataFrame) -> DataFrame:
     """Stretches of days with a constant set of active periods, per customer.
 
     Columns: customer_id, seg_start, seg_end (inclusive), active_count,
-    active_phones, hash_sum. Only stretches with at least one active period
-    are returned. Inverted periods (start after end) are never active.
+    active_phones, hash_hi, hash_lo (sums of the active periods' hash
+    halves). Only stretches with at least one active period are returned. Inverted periods (start after end) are never active.
 
     One window pass over each (customer, phone)'s periods emits up to four
     deltas per period: +1/-1 to the period count on its start and the day
@@ -81,25 +89,28 @@ def activity_segments(subscriptions: DataFrame) -> DataFrame:
     reach_before = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
     reach = F.max("end_date").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     next_start = F.lead("start_date").over(w)
+    hi, lo = _period_hash()
     staged = periods.select(
-        "customer_id", "start_date", "end_date", _period_hash().alias("h"),
+        "customer_id", "start_date", "end_date", hi.alias("h1"), lo.alias("h2"),
         (reach_before.isNull() | (F.col("start_date") > reach_before)).alias("opens"),
         reach.alias("reach"), next_start.alias("next_start"))
 
-    def delta(day, dc, dp, dh):
-        return F.struct(day.alias("d"), F.lit(dc).alias("dc"), F.lit(dp).alias("dp"), dh.alias("dh"))
+    def delta(day, dc, dp, h1, h2):
+        return F.struct(day.alias("d"), F.lit(dc).alias("dc"), F.lit(dp).alias("dp"),
+                        h1.cast("long").alias("h1"), h2.cast("long").alias("h2"))
 
-    zero = F.lit(0).cast("decimal(20,0)")
+    zero = F.lit(0)
     closes = F.col("next_start").isNull() | (F.col("next_start") > F.col("reach"))
     deltas = F.array_compact(F.array(
-        delta(F.col("start_date"), 1, 0, F.col("h")),
-        delta(F.date_add("end_date", 1), -1, 0, -F.col("h")),
-        F.when(F.col("opens"), delta(F.col("start_date"), 0, 1, zero)),
-        F.when(closes, delta(F.date_add("reach", 1), 0, -1, zero)),
+        delta(F.col("start_date"), 1, 0, F.col("h1"), F.col("h2")),
+        delta(F.date_add("end_date", 1), -1, 0, -F.col("h1"), -F.col("h2")),
+        F.when(F.col("opens"), delta(F.col("start_date"), 0, 1, zero, zero)),
+        F.when(closes, delta(F.date_add("reach", 1), 0, -1, zero, zero)),
     ))
     daily = (staged.select("customer_id", F.explode(deltas).alias("e"))
              .groupBy("customer_id", F.col("e.d").alias("d"))
-             .agg(F.sum("e.dc").alias("dc"), F.sum("e.dp").alias("dp"), F.sum("e.dh").alias("dh")))
+             .agg(F.sum("e.dc").alias("dc"), F.sum("e.dp").alias("dp"),
+                  F.sum("e.h1").alias("h1"), F.sum("e.h2").alias("h2")))
     ws = Window.partitionBy("customer_id").orderBy("d")
     running = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     steps = daily.select(
@@ -108,7 +119,8 @@ def activity_segments(subscriptions: DataFrame) -> DataFrame:
         F.date_sub(F.lead("d").over(ws), 1).alias("seg_end"),
         F.sum("dc").over(running).cast("int").alias("active_count"),
         F.sum("dp").over(running).cast("int").alias("active_phones"),
-        F.sum("dh").over(running).alias("hash_sum"),
+        F.sum("h1").over(running).alias("hash_hi"),
+        F.sum("h2").over(running).alias("hash_lo"),
     )
     return steps.where(F.col("active_count") > 0)
 
@@ -122,11 +134,11 @@ def bucketed_segments(subscriptions: DataFrame) -> DataFrame:
     segs = activity_segments(subscriptions)
     return segs.select(
         F.col("customer_id").alias("seg_customer"), _month_buckets("seg_start", "seg_end").alias("seg_month"),
-        "seg_start", "seg_end", "active_count", "active_phones", "hash_sum")
+        "seg_start", "seg_end", "active_count", "active_phones", "hash_hi", "hash_lo")
 
 
 def count_active(enriched: DataFrame, subscriptions: DataFrame, segments: DataFrame | None = None) -> DataFrame:
-    """Requests with active_subscription_count, active_phone_count and the step's hash sum.
+    """Requests with active_subscription_count, active_phone_count and the step's hash sums.
 
     Keeps every column of ``enriched``; requests covered by no period get 0 and 0.
     ``segments`` may be a stored result of :func:`bucketed_segments`.
@@ -140,7 +152,7 @@ def count_active(enriched: DataFrame, subscriptions: DataFrame, segments: DataFr
         *enriched.columns,
         F.coalesce("active_count", F.lit(0)).alias("active_subscription_count"),
         F.coalesce("active_phones", F.lit(0)).alias("active_phone_count"),
-        "hash_sum",
+        "hash_hi", "hash_lo",
     )
 
 
@@ -195,8 +207,10 @@ def candidate_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 def lookup_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Candidate periods keyed by (customer, id hash) with the columns they give a matched request."""
     periods = candidate_periods(subscriptions, plans)
+    hi, lo = _period_hash()
     return periods.select(
-        F.col("customer_id").alias("_p_customer"), _period_hash().alias("_p_hash"),
+        F.col("customer_id").alias("_p_customer"), hi.cast("long").alias("_p_hash_hi"),
+        lo.cast("long").alias("_p_hash_lo"),
         *[F.col(src).alias(f"_m_{dst}") for dst, src in MATCH_COLUMNS.items()])
 
 
@@ -217,14 +231,14 @@ def attribute(enriched: DataFrame, subscriptions: DataFrame, plans: DataFrame,
     # A single left join: only attributable requests carry a lookup hash, the
     # others join on (customer, null) and keep null period columns, so the
     # counting pipeline is evaluated once and rows stay spread by customer.
-    lookup = F.when(unique, F.col("hash_sum"))
     cond = ((counted["customer_id"] == periods["_p_customer"])
-            & (lookup == periods["_p_hash"])
+            & (F.when(unique, counted["hash_hi"]) == periods["_p_hash_hi"])
+            & (counted["hash_lo"] == periods["_p_hash_lo"])
             & counted["request_date"].between(periods["_m_subscription_start_date"],
                                               periods["_m_subscription_end_date"]))
     joined = counted.join(periods, cond, "left")
     return joined.select(
-        *[c for c in counted.columns if c != "hash_sum"],
+        *[c for c in counted.columns if c not in ("hash_hi", "hash_lo")],
         flag(unique).alias("attributable_phone_flag"),
         *[F.col(f"_m_{dst}").alias(dst) for dst in MATCH_COLUMNS])
 

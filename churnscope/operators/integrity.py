@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope import schemas as S
 from churnscope.sources.tables import RawTables
@@ -91,13 +92,14 @@ def integrity_violations(raw: RawTables) -> DataFrame:
 
 
 def apply_integrity_gate(raw: RawTables, out_path: str) -> DataFrame:
-    """Write violations, clean tables and quarantined rows under ``out_path``; return the violations.
-
-    Layout: ``violations/``, ``clean/<table>/`` and ``quarantine/<table>/``
-    (rejected rows with a ``constraint_names`` array). The violations are
-    written once and read back, so every table's split reads the same result.
-    A row is rejected when its first column is the row key of any violation
-    of its table (null keys match null keys).
+    """Write violations and every table split into clean and quarantined rows; return the violations.
+
+    Layout under ``out_path``: ``violations/`` and ``tables/<table>/`` with
+    ``status=clean`` (rows with no violation, the table's own columns) and
+    ``status=quarantine`` (rejected rows plus a ``constraint_names`` array)
+    partitions. The violations are written once and read back; each table is
+    then split in a single pass: one left join to its per-row violation list
+    (keys match null-safely) and one partitioned write.
     """
     spark = raw.customers.sparkSession
     base = out_path.rstrip("/")
@@ -107,12 +109,30 @@ def apply_integrity_gate(raw: RawTables, out_path: str) -> DataFrame:
         key = S.PRIMARY_KEYS[table]
         per_row = (violations.where(F.col("table_name") == table).groupBy("row_key")
                    .agg(F.sort_array(F.collect_set("constraint_name")).alias("constraint_names")))
-        cond = df[key].eqNullSafe(per_row["row_key"])
-        df.join(per_row, cond, "left_anti").write.mode("overwrite").parquet(f"{base}/clean/{table}")
-        df.join(per_row, cond, "inner").drop("row_key").write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
+        joined = df.join(per_row, df[key].eqNullSafe(per_row["row_key"]), "left").drop("row_key")
+        status = F.when(F.col("constraint_names").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+        joined.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
+            f"{base}/tables/{table}")
     return violations
 
 
+def _split_schema(table: str) -> T.StructType:
+    return T.StructType(S.SCHEMAS[table].fields + [
+        T.StructField("constraint_names", T.ArrayType(T.StringType())), T.StructField("status", T.StringType())])
+
+
+def clean_table(spark, out_path: str, table: str) -> DataFrame:
+    """The clean rows of one table as split by :func:`apply_integrity_gate`, with its declared columns."""
+    split = spark.read.schema(_split_schema(table)).parquet(f"{out_path.rstrip('/')}/tables/{table}")
+    return split.where(F.col("status") == "clean").select(*S.SCHEMAS[table].fieldNames())
+
+
+def quarantined_rows(spark, out_path: str, table: str) -> DataFrame:
+    """The rejected rows of one table with the names of the constraints they violate."""
+    split = spark.read.schema(_split_schema(table)).parquet(f"{out_path.rstrip('/')}/tables/{table}")
+    return split.where(F.col("status") == "quarantine").select(*S.SCHEMAS[table].fieldNames(), "constraint_names")
+
+
 # --------------------------------------------------------------------------
 # Cascading delete
 # --------------------------------------------------------------------------

@@ -78,9 +78,22 @@ def cutoff_date(subscriptions: DataFrame, payments: DataFrame, requests: DataFra
 # Sequencing
 # --------------------------------------------------------------------------
 
+_CATALOGUES: dict[int, tuple[DataFrame, DataFrame]] = {}
+
+
 def plan_catalogue(plans: DataFrame) -> DataFrame:
-    """Ranked distinct plans, broadcast when the catalogue proves small."""
-    return broadcast_if_small(ranked_plans(plans))
+    """Ranked distinct plans, broadcast when the catalogue proves small.
+
+    The size check runs once per plans DataFrame; later calls reuse its result.
+    """
+    cached = _CATALOGUES.get(id(plans))
+    if cached is not None and cached[0] is plans:
+        return cached[1]
+    catalogue = broadcast_if_small(ranked_plans(plans))
+    if len(_CATALOGUES) > 64:
+        _CATALOGUES.clear()
+    _CATALOGUES[id(plans)] = (plans, catalogue)
+    return catalogue
 
 
 def known_plan_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:

@@ -20,12 +20,12 @@ def test_gate_splits_every_row_once(spark, sf_dir):
     violations = ig.apply_integrity_gate(raw, out)
     assert violations.count() > 0
     for table, df in raw.items():
-        clean = spark.read.parquet(os.path.join(out, "clean", table))
-        quarantined = spark.read.parquet(os.path.join(out, "quarantine", table))
+        clean = ig.clean_table(spark, out, table)
+        quarantined = ig.quarantined_rows(spark, out, table)
         assert clean.count() + quarantined.count() == df.count(), table
         assert quarantined.where(F.size("constraint_names") == 0).count() == 0
     # Clean tables hold no duplicate primary key.
-    clean_pay = spark.read.parquet(os.path.join(out, "clean", "payments"))
+    clean_pay = ig.clean_table(spark, out, "payments")
     assert clean_pay.groupBy("payment_id").count().where("count > 1").count() == 0
 
 
