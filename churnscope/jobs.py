@@ -127,6 +127,10 @@ def dim_phone(spark: SparkSession, path: str) -> DataFrame:
     return Star.read(spark, path).dim_phone()
 
 
+def dim_plan(spark: SparkSession, path: str) -> DataFrame:
+    return Star.read(spark, path).dim_plan()
+
+
 def dim_csr(spark: SparkSession, path: str) -> DataFrame:
     return Star.read(spark, path).dim_csr()
 

@@ -4,14 +4,15 @@ Subscriptions, plans, customers and payments are read whole; support
 requests stream in. Which period a request is attributed to does not depend
 on the observation cutoff, so each micro-batch attributes only its own new
 requests, against activity segments and candidate periods that are computed
-once per run and stored. The cutoff (the latest event date, which request
-open dates can move) is kept in its own small table; whenever a batch moves
-it, the labels of all earlier requests are recomputed, since a period that
-ended before the new cutoff turns from 'Active at Data End' to 'Churn'.
-
-All three tables are :class:`KeyedTable` s committed per micro-batch id, so
-a restart from the stream checkpoint neither loses nor repeats a batch, and
-repeated request rows collapse on request_id.
+once per run and stored, and appends them to an epoch log. The batch's latest
+open date goes to a second log. The labels that do depend on the cutoff
+(churned or still active) are applied when the table is read, against the
+latest cutoff of all batches so far, so every earlier request is relabelled as
+soon as the cutoff moves, without rewriting stored rows.
+
+Each epoch overwrites only its own folders, so a restart from the stream
+checkpoint replays an unfinished batch without duplicating it; a request that
+arrives more than once is kept once when the log is read.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from churnscope.operators import attribution as at
 from churnscope.operators import temporal as tp
 from churnscope.schemas import SCHEMAS
 from churnscope.sources import storage
-from churnscope.streaming.keyed_table import KeyedTable
+from churnscope.streaming.keyed_table import EpochLog
 from churnscope.streaming.requests import read_stream
 
 ATTRIBUTED_SCHEMA = T.StructType([
@@ -39,16 +40,7 @@ ATTRIBUTED_SCHEMA = T.StructType([
     T.StructField("gap_days_after_expiry", T.IntegerType()),
     T.StructField("plan_change_status", T.StringType()),
 ])
-CUTOFF_SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("data_end_date", T.DateType())])
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("request_id", T.StringType()),
-    T.StructField("phone_assignment_status", T.StringType()),
-    T.StructField("subscription_id_at_request", T.StringType()),
-    T.StructField("next_subscription_id", T.StringType()),
-    T.StructField("lifecycle_status", T.StringType()),
-    T.StructField("plan_change_status", T.StringType()),
-    T.StructField("data_end_date", T.DateType()),
-])
+CUTOFF_SCHEMA = T.StructType([T.StructField("data_end_date", T.DateType())])
 
 
 def attribute_batch(requests: DataFrame, customers: DataFrame, subscriptions: DataFrame, plans: DataFrame,
@@ -78,43 +70,58 @@ def label(attributed: DataFrame, cutoff: dt.date) -> DataFrame:
         status.alias("lifecycle_status"), "plan_change_status", F.lit(cutoff).alias("data_end_date"))
 
 
+class AttributionState:
+    """The stored state of one attribution stream under ``work_dir``."""
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark = spark
+        self.work = work_dir.rstrip("/")
+        self.attributed = EpochLog(spark, f"{self.work}/attributed", ATTRIBUTED_SCHEMA)
+        self.latest_dates = EpochLog(spark, f"{self.work}/latest_open_dates", CUTOFF_SCHEMA)
+
+    def static_ready(self) -> bool:
+        return storage.exists(self.spark, f"{self.work}/static/_COMPLETE")
+
+    def prepare_static(self, subscriptions: DataFrame, plans: DataFrame, payments: DataFrame) -> None:
+        """Store the segments, candidate periods and the cutoff floor from the static tables."""
+        at.bucketed_segments(subscriptions).write.mode("overwrite").parquet(f"{self.work}/static/segments")
+        at.lookup_periods(subscriptions, plans).write.mode("overwrite").parquet(f"{self.work}/static/periods")
+        no_requests = self.spark.createDataFrame([], SCHEMAS["support_requests"])
+        tp.data_boundary(subscriptions, payments, no_requests).write.mode("overwrite").parquet(
+            f"{self.work}/static/cutoff_floor")
+        storage.write_text_atomic(self.spark, f"{self.work}/static/_COMPLETE", "ok")
+
+    def segments(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.work}/static/segments")
+
+    def periods(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.work}/static/periods")
+
+    def cutoff(self) -> dt.date:
+        floor = self.spark.read.parquet(f"{self.work}/static/cutoff_floor").select("data_end_date")
+        return floor.unionByName(self.latest_dates.read()).agg(F.max("data_end_date")).first()[0]
+
+    def current(self) -> DataFrame:
+        """Every request seen so far, once, labelled under the latest cutoff."""
+        return label(self.attributed.read().dropDuplicates(["request_id"]), self.cutoff())
+
+
 def support_attribution_stream(spark: SparkSession, source_dir: str, customers: DataFrame,
                                subscriptions: DataFrame, plans: DataFrame, payments: DataFrame,
                                work_dir: str) -> DataFrame:
     """Run the attribution stream over all available request files; return the labelled table."""
-    work = work_dir.rstrip("/")
-    # Static inputs, computed once per run and stored; the marker is written last.
-    if not storage.exists(spark, f"{work}/static/_COMPLETE"):
-        at.bucketed_segments(subscriptions).write.mode("overwrite").parquet(f"{work}/static/segments")
-        at.lookup_periods(subscriptions, plans).write.mode("overwrite").parquet(f"{work}/static/periods")
-        storage.write_text_atomic(spark, f"{work}/static/_COMPLETE", "ok")
-    segments = spark.read.parquet(f"{work}/static/segments")
-    periods = spark.read.parquet(f"{work}/static/periods")
-
-    attributed = KeyedTable(spark, f"{work}/attributed", ["request_id"], ATTRIBUTED_SCHEMA)
-    cutoff_table = KeyedTable(spark, f"{work}/cutoff", ["k"], CUTOFF_SCHEMA)
-    output = KeyedTable(spark, f"{work}/output", ["request_id"], OUTPUT_SCHEMA)
-    if cutoff_table.version() == 0:
-        no_requests = spark.createDataFrame([], SCHEMAS["support_requests"])
-        base = tp.data_boundary(subscriptions, payments, no_requests)
-        cutoff_table.merge(base.select(F.lit(1).alias("k"), "data_end_date"), "static")
+    state = AttributionState(spark, work_dir)
+    if not state.static_ready():
+        state.prepare_static(subscriptions, plans, payments)
+    segments, periods = state.segments(), state.periods()
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"epoch-{epoch_id}"
         rows = batch.dropDuplicates(["request_id"])
-        attributed.merge(attribute_batch(rows, customers, subscriptions, plans, segments, periods), batch_id)
-        before = cutoff_table.read().first()["data_end_date"]
-        latest = rows.agg(F.max(F.to_date("open_time")).alias("d")).first()["d"]
-        after = max(before, latest) if latest is not None else before
-        if after != before:
-            cutoff_table.merge(spark.createDataFrame([(1, after)], CUTOFF_SCHEMA), batch_id)
-            # The cutoff moved: relabel every request seen so far.
-            output.replace(label(attributed.read(), after), batch_id)
-        else:
-            fresh = attributed.read().join(rows.select("request_id"), "request_id", "left_semi")
-            output.merge(label(fresh, after), batch_id)
+        state.attributed.write(attribute_batch(rows, customers, subscriptions, plans, segments, periods), epoch_id)
+        state.latest_dates.write(rows.agg(F.max(F.to_date("open_time")).alias("data_end_date"))
+                                 .where(F.col("data_end_date").isNotNull()), epoch_id)
 
     query = (read_stream(spark, source_dir, "support_requests").writeStream.foreachBatch(process)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+             .option("checkpointLocation", f"{state.work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return output.read()
+    return state.current()

@@ -105,3 +105,31 @@ def merge_batches(table: KeyedTable, batches: list[tuple[str, DataFrame]]) -> Da
         if str(batch_id) not in done:
             table.merge(df, batch_id)
     return table.read()
+
+
+class EpochLog:
+    """An append-only table written as one folder per micro-batch epoch.
+
+    Each epoch overwrites only its own folder, so a replayed epoch after a
+    restart rewrites identical rows instead of adding them twice; readers take
+    only folders whose write committed. Appending costs the batch's size,
+    not the table's.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, epoch_id: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id:012d}")
+
+    def committed(self) -> list[str]:
+        return [f"{self.root}/{name}" for name in storage.list_names(self.spark, self.root)
+                if name.startswith("epoch=") and storage.exists(self.spark, f"{self.root}/{name}/_SUCCESS")]
+
+    def read(self) -> DataFrame:
+        paths = self.committed()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
