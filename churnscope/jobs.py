@@ -450,7 +450,15 @@ def publish_star(spark: SparkSession, path: str) -> DataFrame:
     from churnscope.plans.publish import publish_relations
 
     star = Star.read(spark, path)
-    return publish_relations(spark, star.relations(), _scratch(spark, "publish_star"))
+    out = _scratch(spark, "publish_star")
+    relations = star.relations()
+    relations.pop("phone_subscription_summary")
+    counts = publish_relations(spark, relations, out)
+    # The phone summary rolls up the attribution fact: build it from the
+    # published copy instead of attributing every request a second time.
+    impact = spark.read.parquet(f"{out}/fact_customer_support_impact")
+    summary = {"phone_subscription_summary": star.phone_subscription_summary(impact)}
+    return counts.unionByName(publish_relations(spark, summary, out))
 
 
 def validation_report(spark: SparkSession, path: str) -> DataFrame:

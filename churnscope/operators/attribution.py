@@ -228,11 +228,15 @@ def attribute(enriched: DataFrame, subscriptions: DataFrame, plans: DataFrame,
     unique = F.col("phone_assignment_status") == UNIQUE
 
     periods = periods if periods is not None else lookup_periods(subscriptions, plans)
-    # A single left join: only attributable requests carry a lookup hash, the
-    # others join on (customer, null) and keep null period columns, so the
-    # counting pipeline is evaluated once and rows stay spread by customer.
+    # A single left join, so the counting pipeline is evaluated once. Only
+    # attributable requests carry their period's hash; the others get a
+    # negative key derived from the request id, which no period hash equals
+    # (those are non-negative) and which spreads them across partitions even
+    # when one customer holds most of the unattributable requests.
+    spread = -1 - F.pmod(F.xxhash64(counted["request_id"]), F.lit(1_000_003))
+    lookup_hi = F.when(unique, counted["hash_hi"]).otherwise(spread)
     cond = ((counted["customer_id"] == periods["_p_customer"])
-            & (F.when(unique, counted["hash_hi"]) == periods["_p_hash_hi"])
+            & (lookup_hi == periods["_p_hash_hi"])
             & (counted["hash_lo"] == periods["_p_hash_lo"])
             & counted["request_date"].between(periods["_m_subscription_start_date"],
                                               periods["_m_subscription_end_date"]))
