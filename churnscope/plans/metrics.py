@@ -6,6 +6,8 @@ within a category are windowed only over the small aggregated result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def _zero_money():
     return F.lit(0).cast("decimal(20,2)")
 
 
+def in_year(c: str, year: int):
+    """``c`` falls in calendar ``year``, as a date range Parquet can push down and prune on."""
+    return (F.col(c) >= F.lit(dt.date(year, 1, 1))) & (F.col(c) < F.lit(dt.date(year + 1, 1, 1)))
+
+
 def _money_sum(c: str):
     return F.sum(F.col(c).cast("decimal(20,2)")).cast("decimal(20,2)")
 
@@ -144,10 +151,10 @@ def monthly_revenue(payment_fact: DataFrame) -> DataFrame:
 
 def plan_popularity_revenue(payment_fact: DataFrame, plan_dim: DataFrame, year: int = 2024) -> DataFrame:
     """Periods started and revenue received in ``year`` per plan, each ranked (ties share a rank)."""
-    in_year = payment_fact.where((F.year("start_date") == year) | (F.year("payment_date") == year))
-    agg = in_year.groupBy("plan_id").agg(
-        F.count_distinct(F.when(F.year("start_date") == year, F.col("subscription_id"))).alias("started"),
-        F.sum(F.when(F.year("payment_date") == year, F.col("amount").cast("decimal(20,2)"))).alias("rev"))
+    rows = payment_fact.where(in_year("start_date", year) | in_year("payment_date", year))
+    agg = rows.groupBy("plan_id").agg(
+        F.count_distinct(F.when(in_year("start_date", year), F.col("subscription_id"))).alias("started"),
+        F.sum(F.when(in_year("payment_date", year), F.col("amount").cast("decimal(20,2)"))).alias("rev"))
     joined = plan_dim.select("plan_id", "plan_name").join(agg, "plan_id", "left")
     started = F.coalesce(F.col("started"), F.lit(0)).cast("bigint")
     revenue = F.coalesce(F.col("rev"), _zero_money()).cast("decimal(20,2)")
@@ -175,7 +182,7 @@ def subscription_start_end_trend(payment_fact: DataFrame, calendar: DataFrame) -
 
 def payment_method_by_age_group(payment_fact: DataFrame, customers: DataFrame, year: int = 2024) -> DataFrame:
     """Payments per age group (age at payment) and method in ``year``, with share and preference rank."""
-    paid = payment_fact.where(F.col("payment_id").isNotNull() & (F.year("payment_date") == year))
+    paid = payment_fact.where(F.col("payment_id").isNotNull() & in_year("payment_date", year))
     born = customers.select("customer_id", "date_of_birth")
     joined = paid.join(born, "customer_id", "left")
     group = age_group(completed_years("date_of_birth", "payment_date"))
@@ -191,7 +198,7 @@ def payment_method_by_age_group(payment_fact: DataFrame, customers: DataFrame, y
 
 def registrations_by_age_group(customer_dim: DataFrame, year_a: int = 2023, year_b: int = 2024) -> DataFrame:
     """Registrations per age group (age at registration) in two years and the change."""
-    rows = customer_dim.where(F.year("registration_date").isin(year_a, year_b))
+    rows = customer_dim.where(in_year("registration_date", year_a) | in_year("registration_date", year_b))
     y = F.year("registration_date")
     agg = rows.groupBy(age_group("age_at_registration").alias("age_group")).agg(
         F.count_if(y == year_a).alias("a"), F.count_if(y == year_b).alias("b"))
