@@ -96,96 +96,117 @@ class Star:
 # ---------------------------------------------------------------- facts
 
 def fact_subscription_payment(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue fact: every subscription period with each of its payments; unpaid periods kept."""
     return Star.read(spark, path).fact_subscription_payment()
 
 
 def fact_subscription_outcome(spark: SparkSession, path: str) -> DataFrame:
+    """Lifecycle fact: each period of a known phone and plan with its successor, plan move and outcome."""
     return Star.read(spark, path).fact_subscription_outcome()
 
 
 def fact_support_request(spark: SparkSession, path: str) -> DataFrame:
+    """Support request fact: distinct request rows with their open and close dates."""
     return Star.read(spark, path).fact_support_request()
 
 
 def fact_customer_support_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Attribution fact: each request with the period in force when it was opened and what followed."""
     return Star.read(spark, path).fact_customer_support_impact()
 
 
 def customer_request_summary(spark: SparkSession, path: str) -> DataFrame:
+    """How often each customer contacted support, including customers who never did."""
     return Star.read(spark, path).customer_request_summary()
 
 
 def phone_subscription_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per phone: subscription history, current status and attributed support, every phone included."""
     return Star.read(spark, path).phone_subscription_summary()
 
 
 def dim_customer(spark: SparkSession, path: str) -> DataFrame:
+    """Customer dimension with registration period and ages."""
     return Star.read(spark, path).dim_customer()
 
 
 def dim_phone(spark: SparkSession, path: str) -> DataFrame:
+    """Phone dimension with activation period and phone age."""
     return Star.read(spark, path).dim_phone()
 
 
 def dim_plan(spark: SparkSession, path: str) -> DataFrame:
+    """Plan catalogue dimension."""
     return Star.read(spark, path).dim_plan()
 
 
 def dim_csr(spark: SparkSession, path: str) -> DataFrame:
+    """Support staff dimension."""
     return Star.read(spark, path).dim_csr()
 
 
 # ---------------------------------------------------------------- temporal operators
 
 def data_boundary(spark: SparkSession, path: str) -> DataFrame:
+    """The observation cutoff: the last date with any recorded event."""
     r = read_tables(spark, path)
     return tp.data_boundary(r.subscriptions, r.payments, r.support_requests)
 
 
 def ranked_plans(spark: SparkSession, path: str) -> DataFrame:
+    """The plan catalogue with each ladder plan's rank, tier and billing cycle."""
     return pl.ranked_plans(read_tables(spark, path).plans)
 
 
 def request_enrichment(spark: SparkSession, path: str) -> DataFrame:
+    """Requests of known customers with request date, minutes to resolve and age group at the time."""
     r = read_tables(spark, path)
     return at.request_enrichment(r.support_requests, r.customers)
 
 
 def active_subscription_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per request, the customer's periods and phones active on the request date."""
     r = read_tables(spark, path)
     return at.active_subscription_counts(r.support_requests, r.customers, r.subscriptions)
 
 
 def unique_attribution(spark: SparkSession, path: str) -> DataFrame:
+    """Per request, the single period in force when it was opened, when exactly one matches."""
     r = read_tables(spark, path)
     return at.unique_attribution(r.support_requests, r.customers, r.subscriptions, r.plans)
 
 
 def next_subscription_asof(spark: SparkSession, path: str) -> DataFrame:
+    """Per known-plan period, the first period on the same phone starting on a later day."""
     r = read_tables(spark, path)
     return tp.next_subscription_asof_report(r.subscriptions, r.plans)
 
 
 def subscription_sequence(spark: SparkSession, path: str) -> DataFrame:
+    """Previous and next period on each phone under both successor orderings."""
     r = read_tables(spark, path)
     return tp.subscription_sequence(r.subscriptions, r.phone_number, r.plans)
 
 
 def lifecycle_classification(spark: SparkSession, path: str) -> DataFrame:
+    """Renewed, returned, churned or still active: the outcome of each period."""
     return tp.lifecycle_classification(Star.read(spark, path).fact_subscription_outcome())
 
 
 def plan_change_classification(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each period's successor kept, raised or lowered the plan."""
     r = read_tables(spark, path)
     return tp.plan_change_classification(r.subscriptions, r.phone_number, r.plans)
 
 
 def phone_history(spark: SparkSession, path: str) -> DataFrame:
+    """Per phone: period count, first start, last end, renewals, returns and largest gap."""
     r = read_tables(spark, path)
     return tp.phone_history(r.subscriptions, r.plans)
 
 
 def latest_per_key(spark: SparkSession, path: str) -> DataFrame:
+    """Per phone, its latest period and its latest attributed support request."""
     star = Star.read(spark, path)
     r = star.raw
     history = tp.phone_history_with_latest(r.subscriptions, r.plans)
@@ -194,105 +215,129 @@ def latest_per_key(spark: SparkSession, path: str) -> DataFrame:
 
 
 def support_rollups(spark: SparkSession, path: str) -> DataFrame:
+    """Per phone, the count, variety and time span of its attributed support requests."""
     return fx.support_rollups(Star.read(spark, path).fact_customer_support_impact())
 
 
 # ---------------------------------------------------------------- validation
 
 def row_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows stored in each raw table."""
     return q.row_counts(read_tables(spark, path))
 
 
 def table_preview(spark: SparkSession, path: str) -> DataFrame:
+    """The first ten customers by id."""
     return q.table_preview(read_tables(spark, path).customers, "customer_id", 10)
 
 
 def key_cardinality(spark: SparkSession, path: str) -> DataFrame:
+    """Rows against distinct values of each identifying column."""
     return q.key_cardinality(read_tables(spark, path))
 
 
 def null_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Nulls per column of the customer, phone, subscription and payment tables."""
     return q.null_profile(read_tables(spark, path))
 
 
 def duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Values of must-be-unique columns held by more than one row."""
     return q.duplicate_keys(read_tables(spark, path))
 
 
 def orphan_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Child rows whose reference is null or names no parent."""
     return q.orphan_keys(read_tables(spark, path))
 
 
 def registered_before_birth(spark: SparkSession, path: str) -> DataFrame:
+    """Customers registered before their date of birth."""
     return q.registered_before_birth(read_tables(spark, path).customers)
 
 
 def underage_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Customers younger than 16 when they registered."""
     return q.underage_customers(read_tables(spark, path).customers)
 
 
 def activation_before_registration(spark: SparkSession, path: str) -> DataFrame:
+    """Phones activated before their owner registered."""
     r = read_tables(spark, path)
     return q.activation_before_registration(r.phone_number, r.customers)
 
 
 def phones_per_customer(spark: SparkSession, path: str) -> DataFrame:
+    """Phones per owner id, most first."""
     return q.phones_per_customer(read_tables(spark, path).phone_number)
 
 
 def phone_count_histogram(spark: SparkSession, path: str) -> DataFrame:
+    """How many customers own one, two, three or more phones."""
     return q.phone_count_histogram(read_tables(spark, path).phone_number)
 
 
 def inverted_subscription_range(spark: SparkSession, path: str) -> DataFrame:
+    """Periods that end before they start."""
     return q.inverted_subscription_range(read_tables(spark, path).subscriptions)
 
 
 def subscription_owner_mismatch(spark: SparkSession, path: str) -> DataFrame:
+    """Periods subscribed by someone other than the phone's owner."""
     r = read_tables(spark, path)
     return q.subscription_owner_mismatch(r.subscriptions, r.phone_number)
 
 
 def invalid_payment_method(spark: SparkSession, path: str) -> DataFrame:
+    """Payments with a method outside the five accepted ones."""
     return q.invalid_payment_method(read_tables(spark, path).payments)
 
 
 def non_positive_payment(spark: SparkSession, path: str) -> DataFrame:
+    """Payments of zero or less."""
     return q.non_positive_payment(read_tables(spark, path).payments)
 
 
 def payment_amount_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Largest, smallest and mean payment amount."""
     return q.payment_amount_stats(read_tables(spark, path).payments)
 
 
 def payment_customer_mismatch(spark: SparkSession, path: str) -> DataFrame:
+    """Payments made by someone other than the period's subscriber."""
     r = read_tables(spark, path)
     return q.payment_customer_mismatch(r.payments, r.subscriptions)
 
 
 def payment_before_start(spark: SparkSession, path: str) -> DataFrame:
+    """Payments dated before their period starts."""
     r = read_tables(spark, path)
     return q.payment_before_start(r.payments, r.subscriptions)
 
 
 def payment_price_mismatch(spark: SparkSession, path: str) -> DataFrame:
+    """Payments that differ from the plan's list price."""
     r = read_tables(spark, path)
     return q.payment_price_mismatch(r.payments, r.subscriptions, r.plans)
 
 
 def csr_headcount(spark: SparkSession, path: str) -> DataFrame:
+    """Support staff per employment type."""
     return q.csr_headcount(read_tables(spark, path).customer_service_rep)
 
 
 def request_type_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Requests per request type, most first."""
     return q.request_type_counts(read_tables(spark, path).support_requests)
 
 
 def closed_before_open(spark: SparkSession, path: str) -> DataFrame:
+    """Requests closed before they were opened."""
     return q.closed_before_open(read_tables(spark, path).support_requests)
 
 
 def schema_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Each declared column with its type and length limit against the longest value seen."""
     return q.schema_profile(spark, read_tables(spark, path))
 
 
@@ -304,103 +349,127 @@ def churn_rate_by_plan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lifecycle_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Overall renewal, return and churn rates over periods that can be judged."""
     return mx.lifecycle_rates(Star.read(spark, path).fact_subscription_outcome())
 
 
 def lifecycle_by_entity(spark: SparkSession, path: str) -> DataFrame:
+    """Renewal, return and churn rates per customer, phone and plan."""
     return mx.lifecycle_by_entity(Star.read(spark, path).fact_subscription_outcome())
 
 
 def plan_transition_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """How periods of each plan move to their successor's plan."""
     return mx.plan_transition_matrix(Star.read(spark, path).fact_subscription_outcome())
 
 
 def revenue_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Total revenue with all, paid and payment counts."""
     return mx.revenue_totals(Star.read(spark, path).fact_subscription_payment())
 
 
 def revenue_by_entity(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue and paid periods per customer, phone and plan."""
     return mx.revenue_by_entity(Star.read(spark, path).fact_subscription_payment())
 
 
 def payment_method_distribution(spark: SparkSession, path: str) -> DataFrame:
+    """Payments, amount and share per payment method."""
     return mx.payment_method_distribution(Star.read(spark, path).fact_subscription_payment())
 
 
 def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Payments and revenue per payment month and plan."""
     return mx.monthly_revenue(Star.read(spark, path).fact_subscription_payment())
 
 
 def plan_popularity_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Periods started and revenue received per plan in 2024, each ranked."""
     star = Star.read(spark, path)
     return mx.plan_popularity_revenue(star.fact_subscription_payment(), star.dim_plan(), 2024)
 
 
 def subscription_start_end_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Periods starting and ending per calendar month, empty months included."""
     star = Star.read(spark, path)
     return mx.subscription_start_end_trend(star.fact_subscription_payment(), star.dim_date())
 
 
 def payment_method_by_age_group(spark: SparkSession, path: str) -> DataFrame:
+    """Payments in 2024 per age group and method, with each group's preferred method."""
     star = Star.read(spark, path)
     return mx.payment_method_by_age_group(star.fact_subscription_payment(), star.raw.customers, 2024)
 
 
 def registrations_by_age_group(spark: SparkSession, path: str) -> DataFrame:
+    """Registrations per age group in 2023 and 2024 and the change."""
     return mx.registrations_by_age_group(Star.read(spark, path).dim_customer(), 2023, 2024)
 
 
 def registrations_by_year(spark: SparkSession, path: str) -> DataFrame:
+    """Registrations per year and growth over the previous year."""
     return mx.registrations_by_year(Star.read(spark, path).dim_customer())
 
 
 def request_type_resolution(spark: SparkSession, path: str) -> DataFrame:
+    """Requests per type, their share and mean hours to close."""
     return mx.request_type_resolution(Star.read(spark, path).fact_support_request())
 
 
 def workload_by_employment_type(spark: SparkSession, path: str) -> DataFrame:
+    """Requests handled by full-time against part-time staff."""
     star = Star.read(spark, path)
     return mx.workload_by_employment_type(star.fact_support_request(), star.dim_csr())
 
 
 def support_volume_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Requests and distinct customers per month opened."""
     return mx.support_volume_trend(Star.read(spark, path).fact_support_request())
 
 
 def csr_workload_resolution(spark: SparkSession, path: str) -> DataFrame:
+    """Requests and mean minutes to close per agent and per agent and type."""
     star = Star.read(spark, path)
     return mx.csr_workload_resolution(star.fact_support_request(), star.dim_csr())
 
 
 def support_impact_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome rates of expired periods that received attributed support, each counted once."""
     return mx.support_impact_rates(Star.read(spark, path).fact_customer_support_impact())
 
 
 def request_type_vs_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    """Attributed requests by request type and the outcome of their period."""
     return mx.request_type_vs_lifecycle(Star.read(spark, path).fact_customer_support_impact())
 
 
 def plan_change_after_support(spark: SparkSession, path: str) -> DataFrame:
+    """Attributed requests by request type and the plan move that followed."""
     return mx.plan_change_after_support(Star.read(spark, path).fact_customer_support_impact())
 
 
 def support_by_age_group(spark: SparkSession, path: str) -> DataFrame:
+    """Requests, customers and mean minutes to resolve per age group."""
     return mx.support_by_age_group(Star.read(spark, path).fact_customer_support_impact())
 
 
 def support_contact_segments(spark: SparkSession, path: str) -> DataFrame:
+    """Customers per contact status and frequency group."""
     return mx.support_contact_segments(Star.read(spark, path).customer_request_summary())
 
 
 def phone_support_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Current phone status by level of attributed support."""
     return mx.phone_support_retention(Star.read(spark, path).phone_subscription_summary())
 
 
 def latest_request_type_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Phones and churned phones by the type of their latest attributed request."""
     return mx.latest_request_type_mix(Star.read(spark, path).phone_subscription_summary())
 
 
 def top_support_customers(spark: SparkSession, path: str) -> DataFrame:
+    """The twenty customers who contacted support most (ties included)."""
     return mx.top_support_customers(Star.read(spark, path).customer_request_summary(), 20)
 
 
@@ -471,22 +540,26 @@ def validation_report(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate summaries
 
 def approx_support_customers_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Requests and estimated distinct customers per month (HyperLogLog++)."""
     return mx.approx_support_customers_by_month(Star.read(spark, path).fact_support_request())
 
 
 def approx_resolution_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile minutes to close per type."""
     return mx.approx_resolution_percentiles(Star.read(spark, path).fact_support_request())
 
 
 # ---------------------------------------------------------------- retention analytics
 
 def renewal_spells(spark: SparkSession, path: str) -> DataFrame:
+    """Unbroken chains of immediate renewals on each phone, measured."""
     from churnscope.plans import analytics as an
 
     return an.renewal_spells(Star.read(spark, path).fact_subscription_outcome())
 
 
 def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each first-subscription-month cohort of phones still subscribed k months on."""
     from churnscope.plans import analytics as an
 
     star = Star.read(spark, path)
@@ -494,6 +567,7 @@ def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
 
 
 def active_subscriptions_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Active periods, phones and customers on every day up to the cutoff."""
     from churnscope.plans import analytics as an
 
     star = Star.read(spark, path)
@@ -501,6 +575,7 @@ def active_subscriptions_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, path: str) -> DataFrame:
+    """One row per customer: phones, periods, revenue, support contact and phone status."""
     from churnscope.plans import analytics as an
 
     star = Star.read(spark, path)
