@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope import schemas as S
+from churnscope.functions.concurrency import run_all
 from churnscope.sources.tables import RawTables
 
 # CHECK constraints: column -> allowed values (null passes).
@@ -105,7 +106,7 @@ def apply_integrity_gate(raw: RawTables, out_path: str) -> DataFrame:
     base = out_path.rstrip("/")
     integrity_violations(raw).write.mode("overwrite").parquet(f"{base}/violations")
     violations = spark.read.parquet(f"{base}/violations")
-    for table, df in raw.items():
+    def split(table: str, df: DataFrame) -> None:
         key = S.PRIMARY_KEYS[table]
         per_row = (violations.where(F.col("table_name") == table).groupBy("row_key")
                    .agg(F.sort_array(F.collect_set("constraint_name")).alias("constraint_names")))
@@ -113,6 +114,8 @@ def apply_integrity_gate(raw: RawTables, out_path: str) -> DataFrame:
         status = F.when(F.col("constraint_names").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
         joined.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
             f"{base}/tables/{table}")
+
+    run_all([lambda t=t, d=d: split(t, d) for t, d in raw.items()])
     return violations
 
 
@@ -192,5 +195,5 @@ def surviving_keys(snapshot: RawTables) -> DataFrame:
 
 def write_snapshot(snapshot: RawTables, out_path: str) -> None:
     """Write the seven tables of a snapshot as ``<out_path>/<table>.parquet`` folders."""
-    for name, df in snapshot.items():
-        df.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{name}.parquet")
+    run_all([lambda n=n, d=d: d.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{n}.parquet")
+             for n, d in snapshot.items()])

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.functions.concurrency import run_all
 from churnscope.operators import integrity as ig
 from churnscope.operators import quality as q
 from churnscope.sources.tables import RawTables
@@ -41,12 +42,16 @@ def publish_relations(spark: SparkSession, relations: dict[str, DataFrame], out_
     The counts are read back from the written folders.
     """
     base = out_path.rstrip("/")
-    counts = []
-    for name, df in relations.items():
+
+    def write(name: str, df: DataFrame) -> None:
         folder = f"{base}/{name}"
         if not (skip_committed and _committed(spark, folder)):
             df.write.mode("overwrite").parquet(folder)
-        published = spark.read.parquet(folder)
+
+    run_all([lambda n=n, d=d: write(n, d) for n, d in relations.items()])
+    counts = []
+    for name in relations:
+        published = spark.read.parquet(f"{base}/{name}")
         published.createOrReplaceTempView(name)
         counts.append(published.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("relation_name"), "row_count"))
@@ -91,11 +96,11 @@ def validation_report(spark: SparkSession, raw: RawTables, out_path: str) -> Dat
     only report: dirty data never fails the job.
     """
     base = out_path.rstrip("/")
+    checks = validation_checks(raw)
+    run_all([lambda n=n, d=d: d.write.mode("overwrite").parquet(f"{base}/checks/{n}") for n, d in checks.items()])
     parts = []
-    for name, df in validation_checks(raw).items():
-        folder = f"{base}/checks/{name}"
-        df.write.mode("overwrite").parquet(folder)
-        parts.append(spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("offending_rows")).select(
-            F.lit(name).alias("check_name"), "offending_rows"))
+    for name in checks:
+        parts.append(spark.read.parquet(f"{base}/checks/{name}").agg(F.count(F.lit(1)).alias("offending_rows"))
+                     .select(F.lit(name).alias("check_name"), "offending_rows"))
     reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{base}/summary")
     return spark.read.parquet(f"{base}/summary")
