@@ -19,16 +19,21 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "churnscope",
-                  extra: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
+                  app_name: str = "churnscope", extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    On a cluster pass the cluster's master and a shuffle partition count sized
-    so that one partition holds roughly 128-256 MB of shuffled data.
+    ``master=None`` and ``shuffle_partitions=None`` leave those to
+    ``spark-submit`` or the cluster's defaults. On a cluster, size the shuffle
+    partitions so that one partition holds roughly 128-256 MB of shuffled
+    data; adaptive execution then coalesces small ones and splits skewed ones.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
