@@ -28,6 +28,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process created (recursively); a missing path is not an error."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file so that readers see either nothing or the whole file.
 

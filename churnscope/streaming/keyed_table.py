@@ -1,64 +1,95 @@
 """A Parquet table keyed by one or more columns and updated by merging batches.
 
-Each merge writes a complete new version folder (copy-on-write: rows of the
-current version whose key is not in the batch, plus the batch's rows) and
-then commits it by writing a small log entry naming the batch. Readers take
-the newest committed version, so a stop part-way through a merge leaves the
-previous version current, and merging a batch id that is already in the log
-does nothing. This gives idempotent, restartable upserts on plain Parquet;
-where a table format with MERGE (Delta Lake, Iceberg) is installed, the same
+Rows are grouped into partitions by a value derived from the key (for
+example the month a request was opened, which every copy of a request
+shares). A merge reads only the partitions its batch touches, replaces the
+rows whose key the batch holds, and writes those partitions as a new version
+folder; untouched partitions stay where they are. The merge commits by
+writing a small log entry that names the batch and maps every partition to
+the version folder holding it, so
+
+- readers always see the last committed state (a stop part-way through a
+  merge leaves the previous entry current);
+- merging a batch id already in the log does nothing, so replays after a
+  restart are harmless;
+- a merge costs the batch and the partitions it touches, not the table.
+
+Where a table format with MERGE (Delta Lake, Iceberg) is installed, the same
 calls map onto its MERGE INTO.
 
-Layout under ``root``: ``v=<n>/`` data folders and ``_log/<n>.json`` commits.
+Layout under ``root``: ``v=<n>/part=<p>/`` data folders and ``_log/<n>.json``.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.sources import storage
 
+WHOLE = "all"
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str] | tuple[str, ...], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str] | tuple[str, ...], schema: T.StructType,
+                 partition: Callable[[], Column] | None = None):
+        """``partition`` returns the partition value (a string column) of a row; it must be a
+        function of the key, so every version of a key lands in the same partition."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.partition = partition or (lambda: F.lit(WHOLE))
 
     # ------------------------------------------------------------ log
     def _log_dir(self) -> str:
         return f"{self.root}/_log"
 
     def commits(self) -> list[dict]:
-        """Committed versions in order, each ``{"version": n, "batch_id": ...}``."""
+        """Committed versions in order: ``{"version", "batch_id", "parts": {partition: version}}``."""
         entries = []
         for name in storage.list_names(self.spark, self._log_dir()):
             if name.endswith(".json") and not name.startswith("."):
                 entries.append(json.loads(storage.read_text(self.spark, f"{self._log_dir()}/{name}")))
         return sorted(entries, key=lambda e: e["version"])
 
-    def version(self) -> int:
+    def _head(self) -> dict:
         c = self.commits()
-        return c[-1]["version"] if c else 0
+        return c[-1] if c else {"version": 0, "parts": {}}
+
+    def version(self) -> int:
+        return self._head()["version"]
 
     def merged_batches(self) -> set[str]:
         return {str(c["batch_id"]) for c in self.commits()}
 
     # ------------------------------------------------------------ read
-    def read(self) -> DataFrame:
-        """The newest committed version (an empty frame before the first merge)."""
-        v = self.version()
-        if v == 0:
+    def _paths(self, parts: dict[str, int], only: set[str] | None = None) -> list[str]:
+        return [f"{self.root}/v={v}/part={p}" for p, v in sorted(parts.items()) if only is None or p in only]
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The last committed state of the table (empty before the first merge)."""
+        return self._read_paths(self._paths(self._head()["parts"]))
 
     # ------------------------------------------------------------ write
+    def _part(self) -> Column:
+        return F.coalesce(self.partition().cast("string"), F.lit("none"))
+
+    def _commit(self, version: int, batch_id: str, parts: dict[str, int]) -> None:
+        storage.write_text_atomic(self.spark, f"{self._log_dir()}/{version:012d}.json",
+                                  json.dumps({"version": version, "batch_id": batch_id, "parts": parts}))
+
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Upsert ``batch`` by key as a new version; returns False if ``batch_id`` was already merged.
+        """Upsert ``batch`` by key; returns False if ``batch_id`` was already merged.
 
         Rows of one key inside a batch must be identical (or the caller must
         have chosen one); the batch is de-duplicated by key before writing.
@@ -66,30 +97,30 @@ class KeyedTable:
         batch_id = str(batch_id)
         if batch_id in self.merged_batches():
             return False
-        current = self.read()
-        incoming = batch.select(*self.schema.fieldNames()).dropDuplicates(self.keys)
+        head = self._head()
+        version = head["version"] + 1
+        folder = f"{self.root}/v={version}"
+        staging = f"{self.root}/_staging/v={version}"
+        incoming = (batch.select(*self.schema.fieldNames()).dropDuplicates(self.keys)
+                    .withColumn("part", self._part()))
+        incoming.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        # The partition values the batch touches: one row per partition, a handful at most.
+        touched = {r["part"] for r in staged.select("part").distinct().collect()}
+        current = self._read_paths(self._paths(head["parts"], touched)).withColumn("part", self._part())
         # Keys compare null-safely, so a null key (e.g. a missing payment method) is one key.
-        incoming_keys = incoming.select(*[incoming[k].alias(f"_k_{k}") for k in self.keys])
+        keys = staged.select(*[staged[k].alias(f"_k_{k}") for k in self.keys])
         cond = None
         for k in self.keys:
-            c = current[k].eqNullSafe(incoming_keys[f"_k_{k}"])
+            c = current[k].eqNullSafe(keys[f"_k_{k}"])
             cond = c if cond is None else cond & c
-        kept = current.join(incoming_keys, cond, "left_anti")
-        version = self.version() + 1
-        kept.unionByName(incoming).write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        storage.write_text_atomic(self.spark, f"{self._log_dir()}/{version:012d}.json",
-                                  json.dumps({"version": version, "batch_id": batch_id}))
-        return True
-
-    def replace(self, full: DataFrame, batch_id: str) -> bool:
-        """Commit ``full`` as the whole new version (for results recomputed in full)."""
-        batch_id = str(batch_id)
-        if batch_id in self.merged_batches():
-            return False
-        version = self.version() + 1
-        full.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        storage.write_text_atomic(self.spark, f"{self._log_dir()}/{version:012d}.json",
-                                  json.dumps({"version": version, "batch_id": batch_id}))
+        kept = current.join(keys, cond, "left_anti")
+        merged = kept.unionByName(staged)
+        merged.write.mode("overwrite").partitionBy("part").parquet(folder)
+        parts = dict(head["parts"])
+        parts.update({p: version for p in touched})
+        self._commit(version, batch_id, parts)
+        storage.delete(self.spark, staging)
         return True
 
 
@@ -107,6 +138,11 @@ def merge_batches(table: KeyedTable, batches: list[tuple[str, DataFrame]]) -> Da
     return table.read()
 
 
+def month_of(column: str) -> Callable[[], Column]:
+    """Partition by the month (yyyy-MM) of a date or timestamp column."""
+    return lambda: F.date_format(F.col(column), "yyyy-MM")
+
+
 class EpochLog:
     """An append-only table written as one folder per micro-batch epoch.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.schemas import SCHEMAS
-from churnscope.streaming.keyed_table import KeyedTable
+from churnscope.streaming.keyed_table import KeyedTable, month_of
 
 DEFAULT_LATENESS = "31 days"
 
@@ -41,15 +41,11 @@ def with_event_time(rows: DataFrame, column: str, lateness: str) -> DataFrame:
     return rows.withColumn("event_time", F.col(column).cast("timestamp")).withWatermark("event_time", lateness)
 
 
-def _run(query_df: DataFrame, sink: KeyedTable, checkpoint_dir: str, output_mode: str = "update",
-         replace: bool = False) -> None:
+def _run(query_df: DataFrame, sink: KeyedTable, checkpoint_dir: str, output_mode: str = "update") -> None:
     """Run a streaming aggregate until all available input is processed."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        if replace:
-            sink.replace(batch, f"epoch-{epoch_id}")
-        else:
-            sink.merge(batch, f"epoch-{epoch_id}")
+        sink.merge(batch, f"epoch-{epoch_id}")
 
     query = (query_df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -79,7 +75,7 @@ def request_counts_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
     counts = (rows.groupBy(F.window("event_time", "1 day"), "request_type")
               .agg(F.count(F.lit(1)).alias("requests"))
               .select(F.to_date(F.col("window.start")).alias("open_date"), "request_type", "requests"))
-    sink = KeyedTable(spark, sink_dir, ["open_date", "request_type"], REQUEST_COUNTS_SCHEMA)
+    sink = KeyedTable(spark, sink_dir, ["open_date", "request_type"], REQUEST_COUNTS_SCHEMA, month_of("open_date"))
     _run(counts, sink, checkpoint_dir)
     return sink.read()
 
@@ -114,7 +110,7 @@ def backlog_deltas_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
               .groupBy(F.col("e.day").alias("day"))
               .agg(F.sum("e.opened").cast("bigint").alias("opened"),
                    F.sum("e.delta").cast("bigint").alias("backlog_delta")))
-    sink = KeyedTable(spark, sink_dir, ["day"], BACKLOG_DELTAS_SCHEMA)
+    sink = KeyedTable(spark, sink_dir, ["day"], BACKLOG_DELTAS_SCHEMA, month_of("day"))
     _run(deltas, sink, checkpoint_dir)
     return sink
 
@@ -160,6 +156,7 @@ def payment_revenue_stream(spark: SparkSession, source_dir: str, sink_dir: str,
     agg = (rows.groupBy("payment_date", "payment_method")
            .agg(F.count(F.lit(1)).alias("payments"),
                 F.sum(F.col("amount").cast("decimal(20,2)")).cast("decimal(20,2)").alias("amount")))
-    sink = KeyedTable(spark, sink_dir, ["payment_date", "payment_method"], PAYMENT_REVENUE_SCHEMA)
+    sink = KeyedTable(spark, sink_dir, ["payment_date", "payment_method"], PAYMENT_REVENUE_SCHEMA,
+                      month_of("payment_date"))
     _run(agg, sink, checkpoint_dir)
     return sink.read()

@@ -107,3 +107,21 @@ def test_payment_revenue_stream_drops_repeats(spark):
     assert got == {(dt.date(2024, 1, 1), "Cash"): (1, Decimal("10.00")),
                    (dt.date(2024, 1, 1), None): (1, Decimal("-5.00")),
                    (dt.date(2023, 1, 1), "Cash"): (1, Decimal("1.50"))}
+
+
+def test_merge_rewrites_only_touched_partitions(spark):
+    from churnscope.streaming.keyed_table import month_of
+
+    root = tempfile.mkdtemp(prefix="keyed-parts-")
+    table = KeyedTable(spark, root, ["request_id"], SCHEMAS["support_requests"], month_of("open_time"))
+    january = [("R1", "C1", T(2024, 1, 1, 9), None, "General Inquiry", "CSR001")]
+    february = [("R2", "C1", T(2024, 2, 1, 9), None, "General Inquiry", "CSR001")]
+    table.merge(_requests(spark, january), "jan")
+    table.merge(_requests(spark, february), "feb")
+    # A late close of R2 touches February only; January keeps its first version.
+    table.merge(_requests(spark, [("R2", "C1", T(2024, 2, 1, 9), T(2024, 2, 2, 9), "General Inquiry", "CSR001")]),
+                "feb-update")
+    parts = table.commits()[-1]["parts"]
+    assert parts == {"2024-01": 1, "2024-02": 3}
+    rows = {r["request_id"]: r for r in table.read().collect()}
+    assert rows["R2"]["closed_time"] == T(2024, 2, 2, 9) and rows["R1"]["closed_time"] is None
