@@ -16,12 +16,14 @@ from churnscope.session import build_session
 
 
 def available_jobs() -> list[str]:
+    """Names of the jobs that take (spark, path)."""
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
                   and list(inspect.signature(fn).parameters) == ["spark", "path"])
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job, then print or write its result."""
     parser = argparse.ArgumentParser(prog="churnscope", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("input", help="folder holding <table>.parquet for the seven raw tables")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def as_col(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -30,10 +31,3 @@ def share_within(count_col: str, *partition_cols: str) -> Column:
 
     w = Window.partitionBy(*partition_cols) if partition_cols else Window.partitionBy()
     return ratio(F.col(count_col), F.sum(count_col).over(w))
-
-
-def select_as(df: DataFrame, spec: dict[str, str] | list[str]) -> DataFrame:
-    """Select and rename columns: ``{"new": "old"}`` or a list of names."""
-    if isinstance(spec, dict):
-        return df.select(*[F.col(old).alias(new) for new, old in spec.items()])
-    return df.select(*spec)

@@ -5,8 +5,6 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,12 +51,6 @@ def age_group(age) -> Column:
     return expr.otherwise(F.lit(AGE_GROUPS[0][0]))
 
 
-def seconds_between(start, end) -> Column:
-    """Exact elapsed seconds from ``start`` to ``end`` (timestamps) as decimal(20,6)."""
-    micros = F.timestamp_diff("MICROSECOND", as_col(start), as_col(end))
-    return micros.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(20,0)")
-
-
 def minutes_between(start, end) -> Column:
     """Elapsed minutes as a double, negative when ``end`` precedes ``start``."""
     return F.timestamp_diff("MICROSECOND", as_col(start), as_col(end)).cast("double") / 60_000_000.0
@@ -78,9 +70,3 @@ def resolution_minutes(start, end) -> Column:
 def month_start(d) -> Column:
     """First day of the month of a date, as a date."""
     return F.trunc(as_col(d), "month")
-
-
-def date_lit(value: dt.date | str) -> Column:
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value)

@@ -163,6 +163,7 @@ def active_subscription_counts(requests: DataFrame, customers: DataFrame, subscr
 
 
 def assignment_status():
+    """Label a request by how many periods and phones of its customer were active."""
     n, p = F.col("active_subscription_count"), F.col("active_phone_count")
     return (F.when(n == 0, F.lit(NO_ACTIVE))
             .when(p > 1, F.lit(AMBIGUOUS))

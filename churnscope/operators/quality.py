@@ -144,6 +144,7 @@ def schema_profile(spark: SparkSession, raw: RawTables) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def registered_before_birth(customers: DataFrame) -> DataFrame:
+    """Customers whose registration date precedes their date of birth."""
     return customers.where(F.col("registration_date") < F.col("date_of_birth")).select(
         "customer_id", "date_of_birth", "registration_date")
 
@@ -156,6 +157,7 @@ def underage_customers(customers: DataFrame, min_age: int = MIN_AGE) -> DataFram
 
 
 def activation_before_registration(phones: DataFrame, customers: DataFrame) -> DataFrame:
+    """Phones activated before their owner registered (known owners, both dates present)."""
     reg = customers.select("customer_id", "registration_date")
     return phones.join(reg, "customer_id", "inner").where(
         F.col("activation_date") < F.col("registration_date")).select(
@@ -180,10 +182,12 @@ def phone_count_histogram(phones: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def inverted_subscription_range(subscriptions: DataFrame) -> DataFrame:
+    """Periods that start after they end; equal dates pass."""
     return subscriptions.where(F.col("start_date") > F.col("end_date"))
 
 
 def subscription_owner_mismatch(subscriptions: DataFrame, phones: DataFrame) -> DataFrame:
+    """Periods whose subscriber differs from the owner of the subscribed (known) phone."""
     owners = phones.select("phone_id", F.col("customer_id").alias("phone_owner"))
     return subscriptions.join(owners, "phone_id", "inner").where(
         F.col("customer_id") != F.col("phone_owner")).select(
@@ -191,11 +195,13 @@ def subscription_owner_mismatch(subscriptions: DataFrame, phones: DataFrame) ->
 
 
 def invalid_payment_method(payments: DataFrame, allowed: tuple[str, ...] = S.PAYMENT_METHODS) -> DataFrame:
+    """Payments whose method is set but not one of the allowed values, compared exactly."""
     m = F.col("payment_method")
     return payments.where(m.isNotNull() & ~m.isin(*allowed))
 
 
 def non_positive_payment(payments: DataFrame) -> DataFrame:
+    """Payments of zero or less."""
     return payments.where(F.col("amount") <= 0)
 
 
@@ -215,6 +221,7 @@ def _with_subscription(payments: DataFrame, subscriptions: DataFrame, cols: list
 
 
 def payment_customer_mismatch(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Payments made by a customer other than the subscriber of their (known) period."""
     joined = _with_subscription(payments, subscriptions, ["customer_id"])
     return joined.where(F.col("customer_id") != F.col("sub_customer_id")).select(
         "payment_id", "subscription_id", F.col("customer_id").alias("payment_customer_id"),
@@ -222,6 +229,7 @@ def payment_customer_mismatch(payments: DataFrame, subscriptions: DataFrame) ->
 
 
 def payment_before_start(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Payments dated before their (known) period starts."""
     joined = _with_subscription(payments, subscriptions, ["start_date"])
     return joined.where(F.col("payment_date") < F.col("sub_start_date")).select(
         "payment_id", "payment_method", "subscription_id", "payment_date",
@@ -229,6 +237,7 @@ def payment_before_start(payments: DataFrame, subscriptions: DataFrame) -> DataF
 
 
 def payment_price_mismatch(payments: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Payments whose amount differs from the list price of the period's plan."""
     joined = _with_subscription(payments, subscriptions, ["plan_id"])
     prices = broadcast_if_small(plans.select(F.col("plan_id").alias("sub_plan_id"), "price"))
     return joined.join(prices, "sub_plan_id", "inner").where(F.col("amount") != F.col("price")).select(
@@ -240,13 +249,16 @@ def payment_price_mismatch(payments: DataFrame, subscriptions: DataFrame, plans:
 # --------------------------------------------------------------------------
 
 def csr_headcount(csrs: DataFrame) -> DataFrame:
+    """Staff rows with an id per employment type as stored, repeats included."""
     return csrs.groupBy("employment_type").agg(F.count("csr_id").alias("total_csr"))
 
 
 def request_type_counts(requests: DataFrame) -> DataFrame:
+    """Stored request rows per request type as stored, most first."""
     return (requests.groupBy("request_type").agg(F.count(F.lit(1)).alias("total_request"))
             .orderBy(F.col("total_request").desc()))
 
 
 def closed_before_open(requests: DataFrame) -> DataFrame:
+    """Requests closed before they were opened; open requests are not listed."""
     return requests.where(F.col("closed_time") < F.col("open_time")).select("request_id", "open_time", "closed_time")

@@ -109,6 +109,7 @@ def known_plan_periods(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def sequence_window(ordering: str, partition: str = "phone_id") -> Window:
+    """The window of a phone's periods in one of the two successor orderings."""
     return Window.partitionBy(partition).orderBy(*ORDER_COLUMNS[ordering])
 
 

@@ -164,6 +164,7 @@ SUPPORT_ROLLUP_COLUMNS = (
 
 
 def support_rollups(impact: DataFrame) -> DataFrame:
+    """Per phone: attributed request count, distinct types, first and last open time."""
     return support_rollups_with_latest(impact).select(*SUPPORT_ROLLUP_COLUMNS)
 
 

@@ -19,13 +19,6 @@ from churnscope.operators import integrity as ig
 from churnscope.operators import quality as q
 from churnscope.sources.tables import RawTables
 
-STAR_RELATIONS = (
-    "dim_date", "dim_customer", "dim_plan", "dim_phone", "dim_csr",
-    "fact_subscription_payment", "fact_subscription_outcome", "fact_support_request",
-    "fact_customer_support_impact", "customer_request_summary", "phone_subscription_summary",
-)
-
-
 def _committed(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
@@ -58,15 +51,6 @@ def publish_relations(spark: SparkSession, relations: dict[str, DataFrame], out_
     return reduce(DataFrame.unionByName, counts)
 
 
-# The checks summarised by the quality report, in report order.
-VALIDATION_CHECKS = (
-    "duplicate_keys", "orphan_keys", "registered_before_birth", "underage_customers",
-    "activation_before_registration", "inverted_subscription_range", "subscription_owner_mismatch",
-    "invalid_payment_method", "non_positive_payment", "payment_customer_mismatch", "payment_before_start",
-    "payment_price_mismatch", "closed_before_open", "integrity_gate",
-)
-
-
 def validation_checks(raw: RawTables) -> dict[str, DataFrame]:
     """Each data-quality check's offending rows over one set of raw tables."""
     r = raw

@@ -91,4 +91,5 @@ def row_texts(df: DataFrame, table: str, date_format: str = ISO_DATE) -> DataFra
 
 
 def all_row_texts(tables: dict[str, DataFrame], date_format: str = ISO_DATE) -> DataFrame:
+    """Rendered rows of several tables, stacked."""
     return reduce(DataFrame.unionByName, [row_texts(df, t, date_format) for t, df in tables.items()])

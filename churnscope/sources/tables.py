@@ -22,12 +22,15 @@ class RawTables:
     support_requests: DataFrame
 
     def items(self) -> list[tuple[str, DataFrame]]:
+        """(table name, DataFrame) pairs in load order."""
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
     def get(self, name: str) -> DataFrame:
+        """The table of that name."""
         return getattr(self, name)
 
     def with_table(self, name: str, df: DataFrame) -> "RawTables":
+        """A copy with one table replaced."""
         return replace(self, **{name: df})
 
 
@@ -43,8 +46,3 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, path: str) -> RawTables:
     """Read all seven tables from one folder of Parquet files."""
     return RawTables(**{name: read_table(spark, path, name) for name in TABLE_NAMES})
-
-
-def tables_from_views(spark: SparkSession) -> RawTables:
-    """Take the seven tables from temporary or catalog views of the same names."""
-    return RawTables(**{name: spark.table(name) for name in TABLE_NAMES})

@@ -35,6 +35,8 @@ WHOLE = "all"
 
 
 class KeyedTable:
+    """A keyed Parquet table with idempotent, partition-scoped upserts."""
+
     def __init__(self, spark: SparkSession, root: str, keys: list[str] | tuple[str, ...], schema: T.StructType,
                  partition: Callable[[], Column] | None = None):
         """``partition`` returns the partition value (a string column) of a row; it must be a

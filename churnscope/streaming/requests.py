@@ -132,6 +132,7 @@ def open_backlog(deltas: DataFrame) -> DataFrame:
 
 def open_backlog_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                         lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Maintain the daily backlog deltas from arriving request rows; return the daily backlog."""
     sink = backlog_deltas_stream(spark, source_dir, sink_dir, checkpoint_dir, lateness)
     return open_backlog(sink.read())
 
