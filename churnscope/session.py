@@ -9,11 +9,17 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: wall-clock timestamps in UTC, adaptive query
 # execution so Spark re-plans joins and partition counts from runtime sizes,
 # and skew-join splitting for the hot accounts a telecom book always has.
+# Joins are broadcast only on measured sizes: the planner's file-size estimate
+# is switched off, and adaptive execution broadcasts a side once its shuffle
+# has shown it to be small. Lookup tables are broadcast explicitly after a
+# bounded row count.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
