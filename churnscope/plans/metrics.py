@@ -48,9 +48,14 @@ def _rates():
 # --------------------------------------------------------------------------
 
 def churn_rate_by_plan(outcome: DataFrame) -> DataFrame:
-    """Renewal, return and churn rates of eligible periods, per plan."""
-    return outcome.groupBy("plan_id").agg(
-        F.max("plan_name").alias("plan_name"),
+    """Renewal, return and churn rates of eligible periods, per plan.
+
+    plan_id is the catalogue's key, so grouping by (plan_id, plan_name) gives
+    one row per plan while every aggregate stays fixed-width: Spark runs a
+    hash aggregate with map-side partial counts instead of sorting each map
+    task's rows to take a string maximum.
+    """
+    return outcome.groupBy("plan_id", "plan_name").agg(
         *_rates(),
         F.count_if(F.col("lifecycle_status") == tp.ACTIVE_AT_DATA_END).alias("active_at_data_end"))
 
@@ -86,8 +91,9 @@ def lifecycle_by_entity(outcome: DataFrame) -> DataFrame:
 def plan_transition_matrix(outcome: DataFrame) -> DataFrame:
     """Moves from each plan to its successor's plan and their share of the source plan's moves."""
     moved = outcome.where(F.col("next_subscription_id").isNotNull())
-    agg = moved.groupBy("plan_id", "next_plan_id").agg(
-        F.max("plan_name").alias("plan_name"), F.max("next_plan_name").alias("next_plan_name"),
+    # Names depend on the plan ids (the catalogue's key), so they are grouping
+    # keys rather than string maxima, which keeps the aggregate hash-based.
+    agg = moved.groupBy("plan_id", "plan_name", "next_plan_id", "next_plan_name").agg(
         F.count(F.lit(1)).alias("moves"))
     return agg.select("plan_id", "plan_name", "next_plan_id", "next_plan_name", "moves",
                       share_within("moves", "plan_id").alias("share"))
@@ -273,7 +279,9 @@ def support_impact_rates(impact: DataFrame) -> DataFrame:
     """Lifecycle rates of expired attributed subscriptions, each subscription counted once."""
     rows = _attributed(impact).where(
         F.col("subscription_id_at_request").isNotNull() & (F.col("subscription_end_date") <= F.col("data_end_date")))
-    per_sub = rows.groupBy("subscription_id_at_request").agg(F.max("lifecycle_status").alias("s"))
+    # A period's lifecycle status is the same on every request attributed to
+    # it, so one distinct (period, status) pair per period: a hash aggregate.
+    per_sub = rows.select("subscription_id_at_request", F.col("lifecycle_status").alias("s")).distinct()
     n = F.count(F.lit(1))
     return per_sub.agg(
         n.alias("subscriptions"),

@@ -52,14 +52,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session, which a cluster points at
-    shared storage. Only when it is unset (a laptop or a test) does this fall
-    back to a fresh local folder, and it then records that folder in the
-    session so every later caller shares it.
+    shared storage. Only a local-mode session (a laptop or a test) may leave
+    it unset: this then falls back to a fresh local folder and records it in
+    the session so every later caller shares it. On a cluster a machine-local
+    folder would vanish with the executor that wrote it, so an unset setting
+    is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="churnscope-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -41,3 +41,11 @@ def test_attribution_fact_does_not_reread_requests(spark, sf_dir):
     plan = _plan(jobs.fact_customer_support_impact(spark, sf_dir))
     scans = plan.count("support_requests.parquet")
     assert scans == 1, scans
+
+
+@pytest.mark.parametrize("name", ("churn_rate_by_plan", "plan_transition_matrix", "support_impact_rates",
+                                  "lifecycle_by_entity", "revenue_by_entity"))
+def test_report_aggregates_are_hash_based(spark, sf_dir, name):
+    # Grouping keys carry the names, so no aggregate needs a sorted input.
+    plan = _plan(getattr(jobs, name)(spark, sf_dir))
+    assert "SortAggregate" not in plan, f"{name} sorts to aggregate"
