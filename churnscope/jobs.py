@@ -433,6 +433,12 @@ def csr_workload_resolution(spark: SparkSession, path: str) -> DataFrame:
     return mx.csr_workload_resolution(star.fact_support_request(), star.dim_csr())
 
 
+def csr_first_contact_resolution(spark: SparkSession, path: str) -> DataFrame:
+    """Per agent, the share of judged requests not followed by another from the customer within 7 days."""
+    star = Star.read(spark, path)
+    return mx.csr_first_contact_resolution(star.raw.support_requests, star.dim_csr(), star.cutoff)
+
+
 def support_impact_rates(spark: SparkSession, path: str) -> DataFrame:
     """Outcome rates of expired periods that received attributed support, each counted once."""
     return mx.support_impact_rates(Star.read(spark, path).fact_customer_support_impact())

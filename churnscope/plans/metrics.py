@@ -271,6 +271,78 @@ def csr_workload_resolution(request_fact: DataFrame, csr_dim: DataFrame) -> Data
                          "requests", "avg_minutes_to_close")
 
 
+# A request counts as resolved at first contact when the same customer opens
+# no other request within this many days after it.
+FOLLOW_UP_DAYS = 7
+
+
+def follow_up_flags(requests: DataFrame, cutoff: dt.date, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Distinct requests with ``followed_up`` and ``judged`` flags.
+
+    ``followed_up``: the customer opened another request strictly after this
+    one and at most ``days`` days later. ``judged``: the follow-up window
+    closes on or before the cutoff, so its outcome is fully observed.
+
+    Pairing each request with the customer's other requests would be
+    quadratic for a busy account. Instead requests are reduced to one row per
+    (customer, day) with the day's first and last open time; a window over
+    those daily rows (at most one per calendar day) tells whether any request
+    falls on the ``days - 1`` whole days after, and the first open time on
+    day ``days`` after. A request opened at t on day d is followed up when
+    the day's last request is later than t, any of days d+1 .. d+days-1 has
+    a request, or day d+days has one by t + ``days`` days. Requests then meet
+    their own (customer, day) row through an equi-join.
+
+    The request rows are hash-partitioned by (customer, day) once, and both
+    the de-duplication and the join reuse that partitioning, so a busy
+    account is spread over as many partitions as it has days. Copies do not
+    change a day's first and last open time, so the daily summary reads the
+    raw rows (two columns) and combines them map-side before its shuffle.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
+    dated = requests.withColumn("d", F.to_date("open_time"))
+    reqs = (dated.repartition("customer_id", "d").distinct()
+            .select("request_id", "customer_id", "csr_id", "open_time", "d"))
+    daily = dated.groupBy("customer_id", "d").agg(F.min("open_time").alias("first_open"),
+                                                 F.max("open_time").alias("last_open"))
+    w = Window.partitionBy("customer_id").orderBy(F.unix_date("d"))
+    between = (F.count(F.lit(1)).over(w.rangeBetween(1, days - 1)) > 0) if days > 1 else F.lit(False)
+    edge_first = F.min("first_open").over(w.rangeBetween(days, days))
+    reach = daily.select("customer_id", "d", "last_open", between.alias("busy_between"),
+                         edge_first.alias("edge_first"))
+    # A left join keeps a request without a customer id; it has no follow-up.
+    joined = reqs.join(reach, ["customer_id", "d"], "left")
+    window_end = F.col("open_time") + F.make_interval(days=F.lit(days))
+    followed = F.coalesce((F.col("last_open") > F.col("open_time")) | F.col("busy_between")
+                          | F.coalesce(F.col("edge_first") <= window_end, F.lit(False)), F.lit(False))
+    return joined.select("request_id", "customer_id", "csr_id", "open_time",
+                         followed.alias("followed_up"),
+                         (F.to_date(window_end) <= F.lit(cutoff)).alias("judged"))
+
+
+def csr_first_contact_resolution(requests: DataFrame, csr_dim: DataFrame, cutoff: dt.date,
+                                 days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Per CSR: requests, those judged, those resolved at first contact, and the rate.
+
+    The rate is resolved over judged requests (null when none is judged);
+    requests with no CSR form their own row with a null csr_id.
+    """
+    flags = follow_up_flags(requests, cutoff, days)
+    judged = F.col("judged")
+    agg = flags.groupBy("csr_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(judged).alias("judged_requests"),
+        F.count_if(judged & ~F.col("followed_up")).alias("resolved_first_contact"))
+    names = csr_dim.groupBy("csr_id").agg(F.min("csr_name").alias("csr_name"),
+                                          F.min("employment_type").alias("employment_type"))
+    joined = agg.join(broadcast_if_small(names), "csr_id", "left")
+    return joined.select("csr_id", "csr_name", "employment_type", "requests", "judged_requests",
+                         "resolved_first_contact",
+                         ratio(F.col("resolved_first_contact"), F.col("judged_requests"))
+                         .alias("first_contact_resolution_rate"))
+
+
 def _attributed(impact: DataFrame) -> DataFrame:
     return impact.where(F.col("attributable_phone_flag"))
 
