@@ -580,6 +580,16 @@ def active_subscriptions_daily(spark: SparkSession, path: str) -> DataFrame:
     return an.active_subscriptions_daily(star.fact_subscription_outcome(), star.cutoff)
 
 
+def plan_switch_revenue_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Phone revenue in the 90 days before and after upgrades, downgrades and other plan moves."""
+    from churnscope.plans import analytics as an
+
+    star = Star.read(spark, path)
+    r = star.raw
+    moves = an.plan_moves(r.subscriptions, r.phone_number, r.plans)
+    return an.plan_switch_revenue_impact(moves, star.fact_subscription_payment(), star.cutoff)
+
+
 def customer_360(spark: SparkSession, path: str) -> DataFrame:
     """One row per customer: phones, periods, revenue, support contact and phone status."""
     from churnscope.plans import analytics as an

@@ -169,6 +169,98 @@ def active_subscriptions_daily(outcome: DataFrame, cutoff: dt.date, start: dt.da
         F.coalesce(F.sum("dc").over(w), F.lit(0)).cast("bigint").alias("active_customers"))
 
 
+# --------------------------------------------------------------------------
+# Revenue around plan moves
+# --------------------------------------------------------------------------
+
+# Length in days of the revenue windows before and after a plan move.
+MOVE_WINDOW_DAYS = 90
+
+
+def _no_money():
+    return F.lit(0).cast("decimal(20,2)")
+
+
+def plan_moves(subscriptions: DataFrame, phones: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each period whose successor on the phone is on another plan, with the move's date and direction.
+
+    Columns: move_id (the period left), phone_id, move_date (the successor's
+    start) and plan_change_status (Upgrade, Downgrade or Changed Plan -
+    Unclassified), under the lifecycle fact's (start, end, id) ordering.
+    """
+    base = tp.sequenced_base(subscriptions, phones, plans, tp.START_END_ID)
+    seq = tp.with_neighbours(base, tp.START_END_ID, ("subscription_id", "plan_id", "plan_rank", "start_date"))
+    status = tp.plan_change_status("next_subscription_id", "plan_id", "next_plan_id", "plan_rank", "next_plan_rank")
+    return seq.where(F.col("next_subscription_id").isNotNull() & (F.col("next_plan_id") != F.col("plan_id"))).select(
+        F.col("subscription_id").alias("move_id"), "phone_id", F.col("next_start_date").alias("move_date"),
+        status.alias("plan_change_status"))
+
+
+def move_revenue(moves: DataFrame, payment_fact: DataFrame, days: int = MOVE_WINDOW_DAYS) -> DataFrame:
+    """Each move with the phone's revenue in the ``days`` days before the move day and from it on.
+
+    Joining every move to every payment of its phone would pair them all.
+    Instead payments and three probes per move (the ends of day move - days -
+    1, move - 1 and move + days - 1) are stacked and swept once per phone in
+    date order; a running sum of amounts, with a day's payments before its
+    probes, gives the revenue through each probe, and differences of those
+    give both windows. The sweep is one window pass over a phone's own rows,
+    and the per-move aggregate reuses its partitioning. The probes carry the
+    move's columns, so the moves are computed once and never joined back.
+    """
+    pays = payment_fact.where(F.col("payment_id").isNotNull()).select(
+        "phone_id", F.col("payment_date").alias("d"), F.lit(0).alias("k"),
+        F.col("amount").cast("decimal(20,2)").alias("amt"),
+        F.lit(None).cast("string").alias("move_id"), F.lit(None).cast("date").alias("move_date"),
+        F.lit(None).cast("string").alias("plan_change_status"), F.lit(None).cast("int").alias("probe"))
+    probe_days = F.array(*[F.struct(F.date_add("move_date", offset).alias("d"), F.lit(i).alias("probe"))
+                           for i, offset in enumerate((-days - 1, -1, days - 1))])
+    probes = moves.select("phone_id", "move_id", "move_date", "plan_change_status",
+                          F.explode(probe_days).alias("p")).select(
+        "phone_id", F.col("p.d").alias("d"), F.lit(1).alias("k"), _no_money().alias("amt"), "move_id",
+        "move_date", "plan_change_status", F.col("p.probe").alias("probe"))
+    w = (Window.partitionBy("phone_id").orderBy("d", "k")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    swept = pays.unionByName(probes).select(
+        "phone_id", "k", "move_id", "move_date", "plan_change_status", "probe",
+        F.coalesce(F.sum("amt").over(w), _no_money()).alias("through"))
+
+    def through(i):
+        return F.max(F.when(F.col("probe") == i, F.col("through")))
+
+    per_move = swept.where(F.col("k") == 1).groupBy("phone_id", "move_id", "move_date", "plan_change_status").agg(
+        through(0).alias("t0"), through(1).alias("t1"), through(2).alias("t2"))
+    return per_move.select(
+        "move_id", "phone_id", "move_date", "plan_change_status",
+        (F.col("t1") - F.col("t0")).cast("decimal(20,2)").alias("revenue_before"),
+        (F.col("t2") - F.col("t1")).cast("decimal(20,2)").alias("revenue_after"))
+
+
+def plan_switch_revenue_impact(moves: DataFrame, payment_fact: DataFrame, cutoff: dt.date,
+                               days: int = MOVE_WINDOW_DAYS) -> DataFrame:
+    """Per move direction: moves, those whose after-window closed by the cutoff, and revenue around them.
+
+    Revenue totals and means cover the judged moves only (after-window
+    fully observed); means are null when none is judged.
+    """
+    judged = F.date_add("move_date", days - 1) <= F.lit(cutoff)
+    rows = move_revenue(moves, payment_fact, days).select(
+        "plan_change_status", judged.alias("judged"), "revenue_before", "revenue_after")
+
+    def judged_only(c):
+        return F.when(F.col("judged"), c)
+
+    return rows.groupBy("plan_change_status").agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.count_if("judged").alias("judged_moves"),
+        F.coalesce(F.sum(judged_only(F.col("revenue_before"))), _no_money()).cast("decimal(20,2)").alias("revenue_before"),
+        F.coalesce(F.sum(judged_only(F.col("revenue_after"))), _no_money()).cast("decimal(20,2)").alias("revenue_after"),
+        F.avg(judged_only(F.col("revenue_before").cast("double"))).alias("avg_revenue_before"),
+        F.avg(judged_only(F.col("revenue_after").cast("double"))).alias("avg_revenue_after"),
+        F.avg(judged_only((F.col("revenue_after") - F.col("revenue_before")).cast("double")))
+        .alias("avg_revenue_change"))
+
+
 # --------------------------------------------------------------------------
 # Customer 360
 # --------------------------------------------------------------------------
