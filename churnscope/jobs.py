@@ -613,3 +613,17 @@ def churn_model(spark: SparkSession, path: str) -> DataFrame:
     features = features.checkpoint()
     model = cm.train_churn_model(features)
     return cm.score_active(model, features)
+
+
+def renewal_forecast_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Expected churns and renewals per month of the periods still running at the cutoff, from the churn model."""
+    from churnscope.plans import churn_model as cm
+    from churnscope.session import checkpoint_root
+
+    checkpoint_root(spark)
+    star = Star.read(spark, path)
+    features = cm.period_features(star.fact_subscription_outcome(), star.fact_subscription_payment(),
+                                  star.fact_customer_support_impact(), star.raw.customers)
+    features = features.checkpoint()
+    model = cm.train_churn_model(features)
+    return cm.renewal_forecast_by_month(model, features)
