@@ -378,6 +378,12 @@ def payment_method_distribution(spark: SparkSession, path: str) -> DataFrame:
     return mx.payment_method_distribution(Star.read(spark, path).fact_subscription_payment())
 
 
+def revenue_leakage_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue owed at list price against revenue received, per month of period start."""
+    star = Star.read(spark, path)
+    return mx.revenue_leakage_by_month(star.fact_subscription_payment(), star.raw.plans)
+
+
 def monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
     """Payments and revenue per payment month and plan."""
     return mx.monthly_revenue(Star.read(spark, path).fact_subscription_payment())

@@ -140,6 +140,34 @@ def revenue_by_entity(payment_fact: DataFrame) -> DataFrame:
     return agg.select(level.alias("level"), entity.alias("entity_id"), "revenue", "periods", "paid_periods")
 
 
+def revenue_leakage_by_month(payment_fact: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per month of period start: revenue owed at list price against revenue received.
+
+    A period owes its plan's list price; periods on a plan missing from the
+    catalogue are counted but owe nothing known. Among priced periods the
+    report counts those with no payment, those paid less than the price in
+    total and those paid more (for example twice), and gives the shortfall
+    (owed minus received). Payments are folded to one row per period on the
+    payment fact's own partitioning before the catalogue (size-checked
+    broadcast) is attached.
+    """
+    per_period = payment_fact.groupBy("subscription_id", "plan_id", "start_date").agg(
+        _money_sum("amount").alias("paid"), F.count("payment_id").alias("n_payments"))
+    prices = tp.plan_catalogue(plans).select("plan_id", F.col("price").cast("decimal(20,2)").alias("price"))
+    rows = per_period.join(prices, "plan_id", "left")
+    priced = F.col("price").isNotNull()
+    paid = F.coalesce(F.col("paid"), _zero_money())
+    return rows.groupBy(month_start("start_date").alias("start_month")).agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.count_if(priced).alias("priced_periods"),
+        F.coalesce(_money_sum("price"), _zero_money()).alias("revenue_owed"),
+        F.coalesce(F.sum(F.when(priced, paid)).cast("decimal(20,2)"), _zero_money()).alias("revenue_received"),
+        F.count_if(priced & (F.col("n_payments") == 0)).alias("unpaid_periods"),
+        F.count_if(priced & (F.col("n_payments") > 0) & (paid < F.col("price"))).alias("underpaid_periods"),
+        F.count_if(priced & (paid > F.col("price"))).alias("overpaid_periods"),
+    ).select("*", (F.col("revenue_owed") - F.col("revenue_received")).cast("decimal(20,2)").alias("shortfall"))
+
+
 def payment_method_distribution(payment_fact: DataFrame) -> DataFrame:
     """Payments, amount and share of all payments per payment method as stored."""
     paid = payment_fact.where(F.col("payment_id").isNotNull())
