@@ -77,3 +77,17 @@ def test_repartitioning_changes_nothing(spark, star):
     a = sorted(tuple(r) for r in star.fact_customer_support_impact().collect())
     b = sorted(tuple(r) for r in shuffled.fact_customer_support_impact().collect())
     assert a == b
+
+
+def test_published_facts_prune_by_year(spark, sf_dir, tmp_path):
+    from churnscope.plans.publish import publish_relations
+
+    star = Star.read(spark, sf_dir)
+    fact = star.fact_support_request()
+    publish_relations(spark, {"fact_support_request": fact}, str(tmp_path))
+    published = spark.read.parquet(str(tmp_path / "fact_support_request"))
+    assert published.columns == fact.columns + ["open_year"]
+    assert published.count() == fact.count()
+    one_year = published.where(F.col("open_year") == 2024)
+    assert "PartitionFilters: [isnotnull(open_year" in one_year._jdf.queryExecution().executedPlan().toString()
+    assert one_year.count() == fact.where(F.year("open_date") == 2024).count()
