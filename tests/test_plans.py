@@ -49,3 +49,12 @@ def test_report_aggregates_are_hash_based(spark, sf_dir, name):
     # Grouping keys carry the names, so no aggregate needs a sorted input.
     plan = _plan(getattr(jobs, name)(spark, sf_dir))
     assert "SortAggregate" not in plan, f"{name} sorts to aggregate"
+
+
+@pytest.mark.parametrize("name", ("fact_subscription_payment", "fact_subscription_outcome", "fact_support_request",
+                                  "fact_customer_support_impact", "customer_request_summary",
+                                  "phone_subscription_summary", "customer_360", "renewal_spells"))
+def test_row_level_outputs_never_gather_into_one_task(spark, sf_dir, name):
+    # One output row per period, request, customer or phone: every exchange must keep a key.
+    plan = _plan(getattr(jobs, name)(spark, sf_dir))
+    assert "SinglePartition" not in plan, f"{name} gathers rows into one partition"
