@@ -7,15 +7,23 @@ observation cutoff compute it once and share it across the facts they build.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import attribution as at
+from churnscope.operators import integrity as ig
 from churnscope.operators import plans as pl
 from churnscope.operators import quality as q
 from churnscope.operators import temporal as tp
+from churnscope.plans import analytics as an
 from churnscope.plans import dimensions as dims
 from churnscope.plans import facts as fx
 from churnscope.plans import metrics as mx
+from churnscope.plans import publish as pub
+from churnscope.session import checkpoint_root
 from churnscope.sources.tables import RawTables, read_tables
 
 
@@ -489,17 +497,11 @@ def top_support_customers(spark: SparkSession, path: str) -> DataFrame:
 
 def _scratch(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's written output under the session's shared checkpoint root."""
-    import uuid
-
-    from churnscope.session import checkpoint_root
-
     return f"{checkpoint_root(spark)}/churnscope/{name}/{uuid.uuid4().hex}"
 
 
 def integrity_gate(spark: SparkSession, path: str) -> DataFrame:
     """Evaluate every declared constraint; writes violations, clean tables and quarantine."""
-    from churnscope.operators import integrity as ig
-
     return ig.apply_integrity_gate(read_tables(spark, path), _scratch(spark, "integrity_gate"))
 
 
@@ -510,12 +512,6 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
     (table_name, row_key) pairs read back from the written snapshot; the
     input tables are left unchanged.
     """
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-
-    from churnscope.operators import integrity as ig
-
     raw = read_tables(spark, path)
     deletions = {
         "customers": raw.customers.where(F.col("registration_date") < F.lit(dt.date(2022, 4, 1))).select("customer_id"),
@@ -528,25 +524,21 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_star(spark: SparkSession, path: str) -> DataFrame:
     """Write the five dimensions and six facts (one shared cutoff) and register them as views."""
-    from churnscope.plans.publish import publish_relations
-
     star = Star.read(spark, path)
     out = _scratch(spark, "publish_star")
     relations = star.relations()
     relations.pop("phone_subscription_summary")
-    counts = publish_relations(spark, relations, out)
+    counts = pub.publish_relations(spark, relations, out)
     # The phone summary rolls up the attribution fact: build it from the
     # published copy instead of attributing every request a second time.
     impact = spark.read.parquet(f"{out}/fact_customer_support_impact")
     summary = {"phone_subscription_summary": star.phone_subscription_summary(impact)}
-    return counts.unionByName(publish_relations(spark, summary, out))
+    return counts.unionByName(pub.publish_relations(spark, summary, out))
 
 
 def validation_report(spark: SparkSession, path: str) -> DataFrame:
     """Run every data-quality check, write offending rows per check and a summary row per check."""
-    from churnscope.plans.publish import validation_report as report
-
-    return report(spark, read_tables(spark, path), _scratch(spark, "validation_report"))
+    return pub.validation_report(spark, read_tables(spark, path), _scratch(spark, "validation_report"))
 
 
 # ---------------------------------------------------------------- approximate summaries
@@ -565,31 +557,23 @@ def approx_resolution_percentiles(spark: SparkSession, path: str) -> DataFrame:
 
 def renewal_spells(spark: SparkSession, path: str) -> DataFrame:
     """Unbroken chains of immediate renewals on each phone, measured."""
-    from churnscope.plans import analytics as an
-
     return an.renewal_spells(Star.read(spark, path).fact_subscription_outcome())
 
 
 def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """Share of each first-subscription-month cohort of phones still subscribed k months on."""
-    from churnscope.plans import analytics as an
-
     star = Star.read(spark, path)
     return an.cohort_retention(star.fact_subscription_outcome(), star.cutoff)
 
 
 def active_subscriptions_daily(spark: SparkSession, path: str) -> DataFrame:
     """Active periods, phones and customers on every day up to the cutoff."""
-    from churnscope.plans import analytics as an
-
     star = Star.read(spark, path)
     return an.active_subscriptions_daily(star.fact_subscription_outcome(), star.cutoff)
 
 
 def plan_switch_revenue_impact(spark: SparkSession, path: str) -> DataFrame:
     """Phone revenue in the 90 days before and after upgrades, downgrades and other plan moves."""
-    from churnscope.plans import analytics as an
-
     star = Star.read(spark, path)
     r = star.raw
     moves = an.plan_moves(r.subscriptions, r.phone_number, r.plans)
@@ -598,8 +582,6 @@ def plan_switch_revenue_impact(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, path: str) -> DataFrame:
     """One row per customer: phones, periods, revenue, support contact and phone status."""
-    from churnscope.plans import analytics as an
-
     star = Star.read(spark, path)
     return an.customer_360(star.raw.customers, star.raw.phone_number, star.fact_subscription_payment(),
                            star.customer_request_summary(), star.phone_subscription_summary())
@@ -607,29 +589,29 @@ def customer_360(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- churn propensity
 
-def churn_model(spark: SparkSession, path: str) -> DataFrame:
-    """Fit the churn model on judged periods and score every period active at the cutoff."""
-    from churnscope.plans import churn_model as cm
-    from churnscope.session import checkpoint_root
+def _fitted_churn_model(spark: SparkSession, path: str):
+    """The churn model fitted on judged periods, and the feature rows stored under the shared checkpoint folder."""
+    from churnscope.plans import churn_model as cm  # MLlib loads only for the model jobs
 
-    checkpoint_root(spark)
+    checkpoint_root(spark)  # points checkpoint() at the shared folder
     star = Star.read(spark, path)
     features = cm.period_features(star.fact_subscription_outcome(), star.fact_subscription_payment(),
                                   star.fact_customer_support_impact(), star.raw.customers)
     features = features.checkpoint()
-    model = cm.train_churn_model(features)
+    return cm.train_churn_model(features), features
+
+
+def churn_model(spark: SparkSession, path: str) -> DataFrame:
+    """Fit the churn model on judged periods and score every period active at the cutoff."""
+    from churnscope.plans import churn_model as cm
+
+    model, features = _fitted_churn_model(spark, path)
     return cm.score_active(model, features)
 
 
 def renewal_forecast_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Expected churns and renewals per month of the periods still running at the cutoff, from the churn model."""
     from churnscope.plans import churn_model as cm
-    from churnscope.session import checkpoint_root
 
-    checkpoint_root(spark)
-    star = Star.read(spark, path)
-    features = cm.period_features(star.fact_subscription_outcome(), star.fact_subscription_payment(),
-                                  star.fact_customer_support_impact(), star.raw.customers)
-    features = features.checkpoint()
-    model = cm.train_churn_model(features)
+    model, features = _fitted_churn_model(spark, path)
     return cm.renewal_forecast_by_month(model, features)
