@@ -89,7 +89,7 @@ def plan_catalogue(plans: DataFrame) -> DataFrame:
     cached = _CATALOGUES.get(id(plans))
     if cached is not None and cached[0] is plans:
         return cached[1]
-    catalogue = broadcast_if_small(ranked_plans(plans))
+    catalogue = broadcast_if_small(ranked_plans(plans), bounded_by=plans)
     if len(_CATALOGUES) > 64:
         _CATALOGUES.clear()
     _CATALOGUES[id(plans)] = (plans, catalogue)

@@ -58,3 +58,19 @@ def test_row_level_outputs_never_gather_into_one_task(spark, sf_dir, name):
     # One output row per period, request, customer or phone: every exchange must keep a key.
     plan = _plan(getattr(jobs, name)(spark, sf_dir))
     assert "SinglePartition" not in plan, f"{name} gathers rows into one partition"
+
+
+def test_broadcast_only_below_the_proven_bound(spark):
+    from churnscope.functions.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+
+    def joined_plan(side):
+        # The initial plan shows the hint alone; adaptive execution may still broadcast by measured size later.
+        return big.join(side, "k")._jdf.queryExecution().sparkPlan().toString()
+
+    assert "BroadcastHashJoin" in joined_plan(broadcast_if_small(small, max_rows=5))
+    assert "BroadcastHashJoin" not in joined_plan(broadcast_if_small(small, max_rows=4))
+    # A bounding table with more rows than the limit withholds the hint even for a small side.
+    assert "BroadcastHashJoin" not in joined_plan(broadcast_if_small(small, max_rows=5, bounded_by=big))
