@@ -321,17 +321,17 @@ def follow_up_flags(requests: DataFrame, cutoff: dt.date, days: int = FOLLOW_UP_
     a request, or day d+days has one by t + ``days`` days. Requests then meet
     their own (customer, day) row through an equi-join.
 
-    The request rows are hash-partitioned by (customer, day) once, and both
-    the de-duplication and the join reuse that partitioning, so a busy
-    account is spread over as many partitions as it has days. Copies do not
-    change a day's first and last open time, so the daily summary reads the
-    raw rows (two columns) and combines them map-side before its shuffle.
+    The de-duplication aggregates map-side before its shuffle, so many
+    copies of one row never gather in one task, and the join is keyed by
+    (customer, day), which spreads a busy account over as many partitions as
+    it has days. Copies do not change a day's first and last open time, so
+    the daily summary reads the raw rows (two columns) and also combines them
+    map-side before its shuffle.
     """
     if days < 1:
         raise ValueError("days must be at least 1")
     dated = requests.withColumn("d", F.to_date("open_time"))
-    reqs = (dated.repartition("customer_id", "d").distinct()
-            .select("request_id", "customer_id", "csr_id", "open_time", "d"))
+    reqs = dated.distinct().select("request_id", "customer_id", "csr_id", "open_time", "d")
     daily = dated.groupBy("customer_id", "d").agg(F.min("open_time").alias("first_open"),
                                                  F.max("open_time").alias("last_open"))
     w = Window.partitionBy("customer_id").orderBy(F.unix_date("d"))

@@ -74,3 +74,40 @@ def test_broadcast_only_below_the_proven_bound(spark):
     assert "BroadcastHashJoin" not in joined_plan(broadcast_if_small(small, max_rows=4))
     # A bounding table with more rows than the limit withholds the hint even for a small side.
     assert "BroadcastHashJoin" not in joined_plan(broadcast_if_small(small, max_rows=5, bounded_by=big))
+
+
+def _first_exchange_is_after_an_aggregate(plan: str, table: str) -> bool:
+    """Walking up from every scan of ``table``, a HashAggregate comes before the first Exchange."""
+    lines = plan.split("\n")
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    found = False
+    for i, line in enumerate(lines):
+        if "FileScan" not in line or f"{table}.parquet" not in line:
+            continue
+        found = True
+        level, aggregated = depth(line), False
+        for above in reversed(lines[:i]):
+            if depth(above) >= level:
+                continue
+            level = depth(above)
+            if "HashAggregate" in above:
+                aggregated = True
+            if "Exchange" in above:
+                if not aggregated:
+                    return False
+                break
+    return found
+
+
+@pytest.mark.parametrize("name,table", (("fact_subscription_payment", "payments"),
+                                        ("fact_subscription_payment", "subscriptions"),
+                                        ("fact_support_request", "support_requests"),
+                                        ("csr_first_contact_resolution", "support_requests"),
+                                        ("fact_customer_support_impact", "support_requests")))
+def test_copies_collapse_before_the_first_shuffle(spark, sf_dir, name, table):
+    # Many copies of one row must not travel to one task: de-duplication starts map-side.
+    plan = _plan(getattr(jobs, name)(spark, sf_dir))
+    assert _first_exchange_is_after_an_aggregate(plan, table), f"{name} shuffles raw {table} rows first"
