@@ -458,6 +458,12 @@ def support_impact_rates(spark: SparkSession, path: str) -> DataFrame:
     return mx.support_impact_rates(Star.read(spark, path).fact_customer_support_impact())
 
 
+def support_before_churn(spark: SparkSession, path: str) -> DataFrame:
+    """Share of expired periods with attributed support in their last 30 days, per lifecycle outcome."""
+    star = Star.read(spark, path)
+    return mx.support_before_expiry(star.fact_subscription_outcome(), star.fact_customer_support_impact())
+
+
 def request_type_vs_lifecycle(spark: SparkSession, path: str) -> DataFrame:
     """Attributed requests by request type and the outcome of their period."""
     return mx.request_type_vs_lifecycle(Star.read(spark, path).fact_customer_support_impact())

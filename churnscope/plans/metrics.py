@@ -390,6 +390,34 @@ def support_impact_rates(impact: DataFrame) -> DataFrame:
         ratio(F.count_if(F.col("s") == tp.CHURN), n).alias("churn_rate"))
 
 
+# Days at the end of a period in which support contact counts as "before expiry".
+LATE_SUPPORT_DAYS = 30
+
+
+def support_before_expiry(outcome: DataFrame, impact: DataFrame, days: int = LATE_SUPPORT_DAYS) -> DataFrame:
+    """Per lifecycle outcome of expired periods: how many had attributed support in their last ``days`` days.
+
+    Periods are the lifecycle fact's rows ended by the cutoff; a request
+    counts when it is attributed to the period and opened on one of its last
+    ``days`` days. Requests are first counted per period (map-side partial
+    aggregation), then joined to the periods, one row per period on each side.
+    """
+    late = _attributed(impact).where(
+        F.col("subscription_id_at_request").isNotNull()
+        & F.col("request_date").between(F.date_sub("subscription_end_date", days - 1), F.col("subscription_end_date")))
+    per_period = late.groupBy(F.col("subscription_id_at_request").alias("subscription_id")).agg(
+        F.count(F.lit(1)).alias("late_requests"))
+    expired = outcome.where(F.col("eligible_outcome_flag")).select("subscription_id", "lifecycle_status")
+    rows = expired.join(per_period, "subscription_id", "left")
+    n = F.count(F.lit(1))
+    with_support = F.count_if(F.col("late_requests") > 0)
+    return rows.groupBy("lifecycle_status").agg(
+        n.alias("expired_periods"),
+        with_support.alias("periods_with_late_support"),
+        F.coalesce(F.sum("late_requests"), F.lit(0)).cast("bigint").alias("late_support_requests"),
+        ratio(with_support, n).alias("late_support_share"))
+
+
 def _type_breakdown(impact: DataFrame, col: str) -> DataFrame:
     agg = _attributed(impact).groupBy("request_type", col).agg(F.count(F.lit(1)).alias("requests"))
     return agg.select("request_type", col, "requests", share_within("requests", "request_type").alias("share"))
