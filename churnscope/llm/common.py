@@ -15,6 +15,7 @@ from churnscope.session import checkpoint_root
 # does not depend on how many rows an Arrow batch holds. A longer text is a
 # block of its own.
 BLOCK_BYTES = 1 << 21
+KEPT_POWERS = (1 << 22) + 1
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -67,10 +68,10 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """1, base, base^2, ... modulo 2^64, at least n of them."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        table = np.full(n, base, np.uint64)
         table[0] = 1
         table = np.cumprod(table, dtype=np.uint64)
-        if n <= BLOCK_BYTES + 1:
+        if n <= KEPT_POWERS:
             _powers[base] = table
     return table
 

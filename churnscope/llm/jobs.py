@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.ngram_join import near_duplicates
+from churnscope.llm.packing import pack_sequences
 from churnscope.llm.suffix_dedup import remove_repeats
+from churnscope.llm.token_files import read_token_files, write_token_files
+
+# The id that ends every document.
+END_ID = 2
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def ngram_join(spark: SparkSession, path: str) -> DataFrame:
     """Near-duplicate groups: doc_id, n_shingles, component_id."""
     return near_duplicates(_table(spark, path, "documents"))
@@ -25,3 +36,16 @@ def suffix_dedup(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Write all documents as bit-packed token files and return what reading them gives."""
+    manifest = write_token_files(_table(spark, path, "documents"), _vocabulary("byte_bpe_50k.json"), END_ID)
+    return read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def pack_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Pack all documents into training sequences; one row per piece."""
+    pieces = pack_sequences(_table(spark, path, "documents"), _vocabulary("word_bpe_49k.json"), END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
