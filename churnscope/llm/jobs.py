@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.mixing import mix_sources
 from churnscope.llm.ngram_join import near_duplicates
 from churnscope.llm.packing import pack_sequences
 from churnscope.llm.suffix_dedup import remove_repeats
@@ -49,3 +50,9 @@ def pack_documents(spark: SparkSession, path: str) -> DataFrame:
     pieces = pack_sequences(_table(spark, path, "documents"), _vocabulary("word_bpe_49k.json"), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def mix_documents(spark: SparkSession, path: str) -> DataFrame:
+    """How much of each document a mix with sources weighing 1, 2, 3 in turn takes."""
+    return mix_sources(_table(spark, path, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
