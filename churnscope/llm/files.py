@@ -21,7 +21,7 @@ def write_new(folder: str, suffix: str):
     uri = f"{folder}/{uuid.uuid4().hex}{suffix}"
     system, path = _open(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    return uri, system.open_output_stream(path)
+    return uri, system.open_output_stream(path, compression=None)
 
 
 def open_read(uri: str):

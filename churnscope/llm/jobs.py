@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.language_id import identify_languages, train_language_model
+from churnscope.llm.licenses import find_licenses, known_licenses
 from churnscope.llm.mixing import mix_sources
 from churnscope.llm.ngram_join import near_duplicates
 from churnscope.llm.packing import pack_sequences
 from churnscope.llm.suffix_dedup import remove_repeats
 from churnscope.llm.token_files import read_token_files, write_token_files
+from churnscope.llm.warc import page_number, read_warc, write_warc
 
 # The id that ends every document.
 END_ID = 2
@@ -56,3 +59,23 @@ def mix_documents(spark: SparkSession, path: str) -> DataFrame:
     """How much of each document a mix with sources weighing 1, 2, 3 in turn takes."""
     return mix_sources(_table(spark, path, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def warc_round_trip(spark: SparkSession, path: str) -> DataFrame:
+    """Write all pages as WARC archives and return what reading them gives."""
+    records = read_warc(spark, write_warc(_table(spark, path, "pages")))
+    return records.select(page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page_number("refers_to").alias("refers_to"))
+
+
+def scan_licenses(spark: SparkSession, path: str) -> DataFrame:
+    """Known licence texts and notices in all documents."""
+    return find_licenses(_table(spark, path, "documents"), known_licenses(spark))
+
+
+def language_id(spark: SparkSession, path: str) -> DataFrame:
+    """Predicted language of every document, learnt from four fifths of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = _table(spark, path, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out)
+    model = train_language_model(docs.where("not held_out and doc_id is not null"))
+    return identify_languages(docs.drop("lang"), model).drop("text")
