@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from churnscope.llm.language_id import identify_languages, train_language_model
 from churnscope.llm.licenses import find_licenses, known_licenses
 from churnscope.llm.mixing import mix_sources
+from churnscope.llm.nearest import nearest_neighbours
 from churnscope.llm.ngram_join import near_duplicates
 from churnscope.llm.packing import pack_sequences
+from churnscope.llm.quality import judge_quality, train_quality
 from churnscope.llm.suffix_dedup import remove_repeats
 from churnscope.llm.token_files import read_token_files, write_token_files
 from churnscope.llm.warc import page_number, read_warc, write_warc
@@ -79,3 +81,16 @@ def language_id(spark: SparkSession, path: str) -> DataFrame:
     docs = _table(spark, path, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out)
     model = train_language_model(docs.where("not held_out and doc_id is not null"))
     return identify_languages(docs.drop("lang"), model).drop("text")
+
+
+def find_neighbours(spark: SparkSession, path: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_neighbours(_table(spark, path, "embeddings"), "vec_id % 50 = 0")
+
+
+def quality_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Statistics and verdict for every document, with trees learnt from the labels."""
+    docs = _table(spark, path, "documents").select("doc_id", "text")
+    model = train_quality(docs, _table(spark, path, "labels"))
+    return judge_quality(docs, model).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                             "n_repeat_words", "base_failed", "kept", "quality_score")
