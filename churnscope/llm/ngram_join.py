@@ -166,17 +166,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> Da
             .select("a", "b", "text_a", "text_b").mapInArrow(intersect, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` per cent or more.
-
-    Returns one row per row of ``docs`` (doc_id, text; other columns are
-    ignored): doc_id, n_shingles (distinct shingles) and component_id, the
-    smallest doc_id reachable over links, itself included. Equal texts are one
-    node, so copies cost nothing beyond their row. A null, empty or blank text
-    has no shingles and links with nothing; its component_id is its doc_id.
-    Rows with a null doc_id take part, and name a component only if all its
-    ids are null. An empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """One row per document: doc_id, node (its text's id), size of its set, root (shared by a group)."""
     docs = docs.select("doc_id", "text")
     sketches = stored(_sketches(docs, frequent_shingles(docs, width), width), "shingle-sketches")
     nodes = sketches.where("size > 0").dropDuplicates(["node"])
@@ -210,10 +201,40 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     more = stored(_verified(stored(apart, "tile-pairs"), docs, percent, width), "tile-links")
 
-    grouped = (sketches.select("doc_id", "node", "size")
+    return (sketches.select("doc_id", "node", "size")
                .join(connected_components(links.union(more)), "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
+
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` per cent or more.
+
+    Returns one row per row of ``docs`` (doc_id, text; other columns are
+    ignored): doc_id, n_shingles (distinct shingles) and component_id, the
+    smallest doc_id reachable over links, itself included. Equal texts are one
+    node, so copies cost nothing beyond their row. A null, empty or blank text
+    has no shingles and links with nothing; its component_id is its doc_id.
+    Rows with a null doc_id take part, and name a component only if all its
+    ids are null. An empty table gives an empty result.
+    """
+    grouped = _grouped(docs, percent, width)
     smallest = grouped.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "root", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and more) without near duplicates.
+
+    Of each group the row with the smallest doc_id stays, of equal rows one;
+    rows with a null doc_id stay only where a group has no other. Texts
+    without words are groups of their own and all stay.
+    """
+    groups = _grouped(docs, percent, width)
+    kept = groups.where("size > 0").groupBy("root").agg(F.min(F.struct(
+        F.isnull("doc_id").alias("unnamed"), "doc_id", "node")).alias("kept")).select("kept.doc_id", "kept.node", "root")
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("node", F.xxhash64("doc.text"))
+    wordless = ~F.coalesce(F.col("doc.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    same = (F.col("r.node") == F.col("k.node")) & F.col("r.doc.doc_id").eqNullSafe(F.col("k.doc_id"))
+    return (rows.alias("r").join(kept.alias("k"), same).dropDuplicates(["root"]).select("r.doc.*")
+            .union(rows.where(wordless).select("doc.*")))

@@ -206,3 +206,19 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     text = F.when(~F.col("doc.no text"), F.col("text"))
     return cut.select(*[(text if c == "text" else F.col("doc").getField(c)).alias(c) for c in columns],
                       "cut.kept", "cut.removed")
+
+
+def drop_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+    """The rows of ``docs`` with repeated passages cut from ``text``.
+
+    Characters that a cut split are dropped whole. Documents of which nothing
+    but white space is left are dropped too; those that had nothing to cut stay
+    as they are.
+    """
+    def whole(data: pa.Array) -> pa.Array:
+        return pa.array([d.as_py().decode(errors="ignore") for d in data], pa.string())
+
+    cut = remove_repeats(docs, length).withColumn("cut", F.size("removed") > 0)
+    text = F.when(F.col("cut"), F.arrow_udf(whole, "string")("kept")).otherwise(F.col("text"))
+    return (cut.withColumn("text", text).where(~F.col("cut") | F.col("text").rlike(r"\S"))
+            .select(*[c for c in docs.columns]))
