@@ -476,7 +476,7 @@ def plan_change_after_support(spark: SparkSession, path: str) -> DataFrame:
 
 def support_by_age_group(spark: SparkSession, path: str) -> DataFrame:
     """Requests, customers and mean minutes to resolve per age group."""
-    return mx.support_by_age_group(Star.read(spark, path).fact_customer_support_impact())
+    return mx.support_by_age_group(request_enrichment(spark, path))
 
 
 def support_contact_segments(spark: SparkSession, path: str) -> DataFrame:

@@ -89,7 +89,11 @@ def plan_catalogue(plans: DataFrame) -> DataFrame:
     cached = _CATALOGUES.get(id(plans))
     if cached is not None and cached[0] is plans:
         return cached[1]
-    catalogue = broadcast_if_small(ranked_plans(plans), bounded_by=plans)
+    # Plan ids are unique already; grouping by them tells Spark so, and it drops joins whose columns nobody reads.
+    ranked = ranked_plans(plans)
+    row = F.collect_list(F.struct(*[c for c in ranked.columns if c != "plan_id"]))[0]
+    unique = ranked.groupBy("plan_id").agg(row.alias("plan")).select("plan_id", "plan.*")
+    catalogue = broadcast_if_small(unique, bounded_by=plans)
     if len(_CATALOGUES) > 64:
         _CATALOGUES.clear()
     _CATALOGUES[id(plans)] = (plans, catalogue)

@@ -153,7 +153,7 @@ def active_subscriptions_daily(outcome: DataFrame, cutoff: dt.date, start: dt.da
     daily = (period_deltas.unionByName(phone_daily).unionByName(customer_daily)
              .groupBy("d").agg(F.sum("dp").alias("dp"), F.sum("dh").alias("dh"), F.sum("dc").alias("dc")))
     spark = outcome.sparkSession
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(cutoff))).alias("full_date"))
+    days = spark.range(1 if cutoff >= start else 0).select(F.explode(F.sequence(F.lit(start), F.lit(cutoff))).alias("full_date"))
     # Deltas dated before the first reported day still count toward its level.
     early = daily.where(F.col("d") < F.lit(start)).agg(
         F.lit(start).alias("d"), F.sum("dp").alias("dp"), F.sum("dh").alias("dh"), F.sum("dc").alias("dc"))

@@ -31,15 +31,13 @@ def cutoff_of(raw: RawTables) -> dt.date:
 def fact_subscription_payment(subscriptions: DataFrame, payments: DataFrame) -> DataFrame:
     """Every subscription period with each of its payments; unpaid periods kept.
 
-    Both tables are de-duplicated before the join. The de-duplication
-    aggregates map-side first, so however many copies of one row arrive, each
-    map task sends a single one to the shuffle; the join then shuffles the
-    distinct rows by subscription_id.
+    Subscription ids are unique, so only payments are de-duplicated before the
+    join. That aggregates map-side first: however many copies of one row
+    arrive, each map task sends a single one to the shuffle.
     """
-    subs = subscriptions.distinct()
     pays = payments.distinct().select(
         "subscription_id", "payment_id", "payment_date", "payment_method", "amount")
-    return subs.join(pays, "subscription_id", "left").select(
+    return subscriptions.join(pays, "subscription_id", "left").select(
         "subscription_id", "payment_id", "customer_id", "phone_id", "plan_id", "start_date", "end_date",
         "payment_date", "payment_method", "amount")
 

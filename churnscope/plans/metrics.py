@@ -433,9 +433,9 @@ def plan_change_after_support(impact: DataFrame) -> DataFrame:
     return _type_breakdown(impact, "plan_change_status")
 
 
-def support_by_age_group(impact: DataFrame) -> DataFrame:
+def support_by_age_group(requests: DataFrame) -> DataFrame:
     """Requests, distinct customers and mean minutes to resolve per age group at request time."""
-    return impact.groupBy("age_group_at_request").agg(
+    return requests.groupBy("age_group_at_request").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("customer_id").alias("distinct_customers"),
         F.avg(F.col("resolution_minutes").cast("double")).alias("avg_resolution_minutes"))
 

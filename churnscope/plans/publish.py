@@ -19,14 +19,13 @@ from churnscope.operators import integrity as ig
 from churnscope.operators import quality as q
 from churnscope.sources.tables import RawTables
 
-# Facts written in folders per year of their event date (partition column,
-# source date column), so a reader filtering on a period prunes whole folders.
-# Dimensions and per-entity summaries have no event date and stay unpartitioned.
-YEAR_PARTITIONS: dict[str, tuple[str, str]] = {
-    "fact_subscription_payment": ("start_year", "start_date"),
-    "fact_subscription_outcome": ("start_year", "subscription_start_date"),
-    "fact_support_request": ("open_year", "open_date"),
-    "fact_customer_support_impact": ("request_year", "request_date"),
+# Event dates of the facts. Files are sorted by them, so a reader filtering on a
+# period skips row groups by their minimum and maximum.
+EVENT_DATES: dict[str, str] = {
+    "fact_subscription_payment": "start_date",
+    "fact_subscription_outcome": "subscription_start_date",
+    "fact_support_request": "open_date",
+    "fact_customer_support_impact": "request_date",
 }
 
 
@@ -41,8 +40,8 @@ def publish_relations(spark: SparkSession, relations: dict[str, DataFrame], out_
                       skip_committed: bool = False) -> DataFrame:
     """Write each relation to ``<out_path>/<name>``, register it as a view, return row counts.
 
-    Facts listed in ``YEAR_PARTITIONS`` are written in one folder per year of
-    their event date and gain that year as a last column. With
+    Relations keep exactly their columns; facts are sorted by event date within
+    each file. With
     ``skip_committed`` a restarted run keeps relations whose folder already
     holds a committed write of this run's inputs and redoes the rest. The
     counts are read back from the written folders.
@@ -53,11 +52,9 @@ def publish_relations(spark: SparkSession, relations: dict[str, DataFrame], out_
         folder = f"{base}/{name}"
         if skip_committed and _committed(spark, folder):
             return
-        if name in YEAR_PARTITIONS:
-            year_col, date_col = YEAR_PARTITIONS[name]
-            df.withColumn(year_col, F.year(date_col)).write.mode("overwrite").partitionBy(year_col).parquet(folder)
-        else:
-            df.write.mode("overwrite").parquet(folder)
+        if name in EVENT_DATES:
+            df = df.sortWithinPartitions(EVENT_DATES[name])
+        df.write.mode("overwrite").parquet(folder)
 
     run_all([lambda n=n, d=d: write(n, d) for n, d in relations.items()])
     counts = []

@@ -35,8 +35,8 @@ def _convert(raw: Column, dtype: T.DataType, date_format: str, timestamp_format:
         parsed = F.to_date(F.try_to_timestamp(raw, F.lit(date_format)))
         return _checked(raw, parsed, f"date in {name}")
     if isinstance(dtype, T.TimestampNTZType):
-        parsed = F.try_to_timestamp(raw, F.lit(timestamp_format)).cast("timestamp_ntz")
-        return _checked(raw, parsed, f"timestamp in {name}")
+        # Wall-clock times have no zone: going through a zoned timestamp would shift those that a clock change skips.
+        return F.to_timestamp_ntz(raw, F.lit(timestamp_format))
     if isinstance(dtype, T.IntegerType):
         return _checked(raw, raw.try_cast("int"), f"integer in {name}")
     if isinstance(dtype, T.DecimalType):

@@ -7,10 +7,10 @@ incrementally, and hands every micro-batch's changed result rows to a
 micro-batch id, so a restart from the checkpoint never double-applies a
 batch, and the query's offsets make sure nothing is lost.
 
-Late data: request rows may trail rows with later open times by up to 30
-days. The request jobs keep ``lateness`` (31 days by default) of event time
-in their watermark; rows later than that are dropped, which for this data
-only ever drops repeats of rows already counted.
+Late data: a row may arrive any length of time after rows with later times, so
+no job sets a watermark and none drops a row. The price is state that keeps
+every id seen; the RocksDB state store holds it on disk, spread over the
+shuffle partitions.
 """
 
 from __future__ import annotations
@@ -22,23 +22,17 @@ from pyspark.sql import types as T
 from churnscope.schemas import SCHEMAS
 from churnscope.streaming.keyed_table import KeyedTable, month_of
 
-DEFAULT_LATENESS = "31 days"
 
+def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``source_dir`` in arrival (modification time) order.
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``source_dir`` in arrival (modification time) order."""
-    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false").parquet(source_dir))
-
-
-def with_event_time(rows: DataFrame, column: str, lateness: str) -> DataFrame:
-    """Add ``event_time`` (the wall-clock ``column`` as a zoned timestamp) and watermark it.
-
-    Watermarks need zoned timestamps; the cast reads the wall-clock value in
-    the session time zone, and every date derived from ``event_time`` in the
-    same session is the wall-clock date again.
+    ``files_per_trigger`` bounds a micro-batch; without it, a batch takes all
+    files that have arrived.
     """
-    return rows.withColumn("event_time", F.col(column).cast("timestamp")).withWatermark("event_time", lateness)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _run(query_df: DataFrame, sink: KeyedTable, checkpoint_dir: str, output_mode: str = "update") -> None:
@@ -62,19 +56,16 @@ REQUEST_COUNTS_SCHEMA = T.StructType([
 
 
 def request_counts_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                          lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Count distinct requests per day opened and type as rows arrive; returns the sink table.
 
-    Repeats are dropped by request_id within the watermark; the daily
-    windows are event-time windows, so their state is released once the
-    watermark passes the day. Changed counts are upserted into the sink by
-    (open_date, request_type).
+    Repeats are dropped by request_id, and every row counts however late it
+    comes. Changed counts are upserted into the sink by (open_date,
+    request_type).
     """
-    rows = with_event_time(read_stream(spark, source_dir, "support_requests"), "open_time", lateness)
-    rows = rows.dropDuplicatesWithinWatermark(["request_id"])
-    counts = (rows.groupBy(F.window("event_time", "1 day"), "request_type")
-              .agg(F.count(F.lit(1)).alias("requests"))
-              .select(F.to_date(F.col("window.start")).alias("open_date"), "request_type", "requests"))
+    rows = read_stream(spark, source_dir, "support_requests", files_per_trigger).dropDuplicates(["request_id"])
+    counts = (rows.groupBy(F.to_date("open_time").alias("open_date"), "request_type")
+              .agg(F.count(F.lit(1)).alias("requests")))
     sink = KeyedTable(spark, sink_dir, ["open_date", "request_type"], REQUEST_COUNTS_SCHEMA, month_of("open_date"))
     _run(counts, sink, checkpoint_dir)
     return sink.read()
@@ -90,7 +81,7 @@ BACKLOG_DELTAS_SCHEMA = T.StructType([
 
 
 def backlog_deltas_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                          lateness: str = DEFAULT_LATENESS) -> KeyedTable:
+                          files_per_trigger: int | None = None) -> KeyedTable:
     """Maintain, per day, requests opened and the change in the end-of-day open backlog.
 
     A request is open at the end of day D when it opened before the next
@@ -98,8 +89,7 @@ def backlog_deltas_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
     date and removes 1 from its close date (never, when still open). A request
     closed before it opened is closed from its close time, so it never counts.
     """
-    rows = with_event_time(read_stream(spark, source_dir, "support_requests"), "open_time", lateness)
-    rows = rows.dropDuplicatesWithinWatermark(["request_id"])
+    rows = read_stream(spark, source_dir, "support_requests", files_per_trigger).dropDuplicates(["request_id"])
     od, cd = F.to_date("open_time"), F.to_date("closed_time")
     counted = F.col("closed_time").isNull() | (cd > od)
     events = F.array_compact(F.array(
@@ -131,9 +121,9 @@ def open_backlog(deltas: DataFrame) -> DataFrame:
 
 
 def open_backlog_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                        lateness: str = DEFAULT_LATENESS) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the daily backlog deltas from arriving request rows; return the daily backlog."""
-    sink = backlog_deltas_stream(spark, source_dir, sink_dir, checkpoint_dir, lateness)
+    sink = backlog_deltas_stream(spark, source_dir, sink_dir, checkpoint_dir, files_per_trigger)
     return open_backlog(sink.read())
 
 

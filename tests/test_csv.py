@@ -51,3 +51,17 @@ def test_round_trip_text_keeps_line_breaks(spark):
     text = csvsrc.row_texts(csvsrc.read_raw_csv(spark, path, "customers"), "customers").first()["row_text"]
     assert text == "\u001f".join(["C1", "2024-01-01", "", "  Ann  Test ", "a@example.test",
                                   '1 "Quoted" Road\nTown\r\nAB1 2CD'])
+
+
+def test_times_that_a_clock_change_skips_stay_as_written(spark, tmp_path):
+    # A made-up request opened at a wall-clock time that London skipped.
+    (tmp_path / "requests.csv").write_bytes(
+        b"request_id,customer_id,open_time,closed_time,request_type,csr_id\r\n"
+        b"R1,C1,2024-03-31 01:30:00.000000,,General Inquiry,\r\n")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        rows = csvsrc.read_raw_csv(spark, str(tmp_path / "requests.csv"), "support_requests")
+        assert rows.selectExpr("cast(open_time as string) as t").first()["t"] == "2024-03-31 01:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -79,15 +79,12 @@ def test_repartitioning_changes_nothing(spark, star):
     assert a == b
 
 
-def test_published_facts_prune_by_year(spark, sf_dir, tmp_path):
-    from churnscope.plans.publish import publish_relations
-
-    star = Star.read(spark, sf_dir)
-    fact = star.fact_support_request()
-    publish_relations(spark, {"fact_support_request": fact}, str(tmp_path))
-    published = spark.read.parquet(str(tmp_path / "fact_support_request"))
-    assert published.columns == fact.columns + ["open_year"]
-    assert published.count() == fact.count()
-    one_year = published.where(F.col("open_year") == 2024)
-    assert "PartitionFilters: [isnotnull(open_year" in one_year._jdf.queryExecution().executedPlan().toString()
-    assert one_year.count() == fact.where(F.year("open_date") == 2024).count()
+def test_published_facts_keep_their_columns(spark, sf_dir, tmp_path):
+    from churnscope.plans.publish import EVENT_DATES, publish_relations
+
+    relations = {name: df for name, df in Star.read(spark, sf_dir).relations().items() if name in EVENT_DATES}
+    publish_relations(spark, relations, str(tmp_path))
+    for name, fact in relations.items():
+        published = spark.read.parquet(str(tmp_path / name))
+        assert published.columns == fact.columns
+        assert published.count() == fact.count()

@@ -103,7 +103,6 @@ def _first_exchange_is_after_an_aggregate(plan: str, table: str) -> bool:
 
 
 @pytest.mark.parametrize("name,table", (("fact_subscription_payment", "payments"),
-                                        ("fact_subscription_payment", "subscriptions"),
                                         ("fact_support_request", "support_requests"),
                                         ("csr_first_contact_resolution", "support_requests"),
                                         ("fact_customer_support_impact", "support_requests")))
@@ -111,3 +110,10 @@ def test_copies_collapse_before_the_first_shuffle(spark, sf_dir, name, table):
     # Many copies of one row must not travel to one task: de-duplication starts map-side.
     plan = _plan(getattr(jobs, name)(spark, sf_dir))
     assert _first_exchange_is_after_an_aggregate(plan, table), f"{name} shuffles raw {table} rows first"
+
+
+@pytest.mark.parametrize("name", ("unique_attribution", "support_rollups", "support_by_age_group"))
+def test_no_successor_search_where_nobody_reads_it(spark, sf_dir, name):
+    # The search for each period's successor is a window of its own in the attribution fact.
+    fact = _plan(jobs.fact_customer_support_impact(spark, sf_dir)).count("- Window [")
+    assert _plan(getattr(jobs, name)(spark, sf_dir)).count("- Window [") < fact

@@ -125,3 +125,19 @@ def test_merge_rewrites_only_touched_partitions(spark):
     assert parts == {"2024-01": 1, "2024-02": 3}
     rows = {r["request_id"]: r for r in table.read().collect()}
     assert rows["R2"]["closed_time"] == T(2024, 2, 2, 9) and rows["R1"]["closed_time"] is None
+
+
+def test_streams_count_rows_of_any_lateness_in_any_time_zone(spark):
+    # Made-up requests: the last one arrives a year after its time, just before a London clock change.
+    late = [*BATCHES, [("R5", "C4", T(2023, 3, 26, 0, 30), None, "General Inquiry", None)]]
+    src, work = _arrivals(spark, late), tempfile.mkdtemp(prefix="late-")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        counts = st.request_counts_stream(spark, src, f"{work}/c", f"{work}/cc", files_per_trigger=1).collect()
+        backlog = st.open_backlog_stream(spark, src, f"{work}/b", f"{work}/bc", files_per_trigger=1).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sum(r["requests"] for r in counts) == 5
+    assert dt.date(2023, 3, 26) in {r["open_date"] for r in counts}
+    assert sum(r["opened"] for r in backlog) == 5
