@@ -34,6 +34,7 @@ from churnscope.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 KEYS = 24
+STAR_TURNS = 4
 SIGNATURE_LONGS = 16
 # Sizes of similar sets differ by a factor of 1.25 at most, so with slightly
 # wider bands a partner lies in the same band or the next.
@@ -172,23 +173,33 @@ def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
     sketches = stored(_sketches(docs, frequent_shingles(docs, width), width), "shingle-sketches")
     nodes = sketches.where("size > 0").dropDuplicates(["node"])
     postings = nodes.select("node", F.explode("keys").alias("key"))
-    tiles = postings.groupBy("key").agg(F.count("*").alias("docs"), F.min("node").alias("centre")).where("docs > 1")
-    shared = stored(postings.join(tiles, "key").select("key", "node", "centre"), "shared-keys")
+    tiles = postings.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1")
+    shared = stored(postings.join(tiles, "key").select("key", "node"), "shared-keys")
     signed = stored(
         nodes.join(shared.select("node").distinct(), "node", "left_semi")
         .select("node", "size", F.floor(F.log("size") / F.log(F.lit(BAND_RATIO))).cast("int").alias("band"),
                 *[F.col("signature")[i].alias(f"s{i}") for i in range(SIGNATURE_LONGS)]), "signatures")
 
-    # Tie each text to the tile centre it shares most keys with.
-    stars = shared.where("node <> centre").groupBy("node", "centre").agg(F.count("*").alias("keys"))
-    hopeful = (stars.join(signed.alias("x"), "node").select("centre", "keys", "x.*").alias("x")
-               .join(signed.alias("y"), F.col("x.centre") == F.col("y.node")).where(_may_link(percent))
-               .groupBy(F.col("x.node").alias("a")).agg(F.max_by("centre", F.struct("keys", "centre")).alias("b")))
-    links = stored(_verified(stored(hopeful, "star-pairs"), docs, percent, width), "star-links")
+    # Tie each text to the tile centre it shares most keys with, in turns with other centres.
+    placed, links = shared.withColumn("root", F.col("node")), None
+    for turn in range(STAR_TURNS):
+        draw = F.xxhash64("node", F.lit(turn))
+        centres = placed.groupBy("key").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("node", draw).alias("centre"),
+            F.min_by("root", draw).alias("centre_root")).where("low < high")
+        stars = placed.join(centres, "key").where("root <> centre_root").groupBy("node", "centre").agg(
+            F.count("*").alias("keys"))
+        hopeful = (stars.join(signed.alias("x"), "node").select("centre", "keys", "x.*").alias("x")
+                   .join(signed.alias("y"), F.col("x.centre") == F.col("y.node")).where(_may_link(percent))
+                   .groupBy(F.col("x.node").alias("a")).agg(F.max_by("centre", F.struct("keys", "centre")).alias("b")))
+        found = stored(_verified(stored(hopeful, "star-pairs"), docs, percent, width), "star-links")
+        links = found if links is None else links.union(found)
+        placed = stored(shared.join(connected_components(links), "node", "left")
+                        .select("key", "node", F.coalesce("root", "node").alias("root")), "placed-keys")
+        if found.isEmpty():
+            break
 
     # Compare what is still apart, tile by tile.
-    placed = (shared.join(connected_components(links), "node", "left")
-              .select("key", "node", F.coalesce("root", "node").alias("root")))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     members = stored(placed.join(mixed, "key", "left_semi").join(signed, "node"), "mixed-tiles")
     smaller = members.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1)))
