@@ -1,8 +1,8 @@
 """Reading headed CSV exports of the raw tables into their declared schemas.
 
-The exports are UTF-8 (a byte-order mark is tolerated), end lines with CRLF,
-may name columns in any letter case, quote fields holding a comma, quote or
-line break (quotes doubled inside), and leave null fields empty. No type is
+The exports are UTF-8 (a byte-order mark is tolerated), end lines with CRLF
+or LF, may name columns in any letter case, quote fields holding a comma, quote
+or line break (quotes doubled inside), and leave null fields empty. No type is
 inferred: every field is read as text and converted to its declared type, and
 a field that does not convert fails the read instead of becoming null.
 """
@@ -48,11 +48,17 @@ def _convert(raw: Column, dtype: T.DataType, date_format: str, timestamp_format:
     raise TypeError(f"unsupported column type {dtype}")
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header line ends. Naming it keeps line breaks inside quotes as they are."""
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    return "\r\n" if header and header["value"].endswith("\r") else "\n"
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str, date_format: str = ISO_DATE,
                  timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
     """Read one table's CSV export (a file or folder) into its declared typed schema."""
     text = (spark.read.option("header", True).option("multiLine", True).option("mode", "FAILFAST")
-            .option("escape", '"').option("lineSep", "\r\n").option("encoding", "UTF-8")
+            .option("escape", '"').option("lineSep", _line_end(spark, path)).option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("inferSchema", False).csv(path))
     by_name = {c.lstrip("\ufeff").strip().lower(): c for c in text.columns}

@@ -6,6 +6,8 @@ Going through the JVM's FileSystem keeps every path scheme Spark can read
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,11 +40,12 @@ def delete(spark: SparkSession, path: str) -> None:
 def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file so that readers see either nothing or the whole file.
 
-    The text goes to a hidden sibling first and is then renamed into place.
+    The text goes to a hidden sibling first and is then renamed into place. An
+    existing file stays as it is and raises ``FileExistsError``.
     """
     fs, p = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -50,7 +53,7 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     if fs.exists(p):
         fs.delete(tmp, False)
-        return
+        raise FileExistsError(path)
     if not fs.rename(tmp, p):
         raise OSError(f"could not commit {path}")
 

@@ -89,7 +89,8 @@ class AttributionState:
         no_requests = self.spark.createDataFrame([], SCHEMAS["support_requests"])
         tp.data_boundary(subscriptions, payments, no_requests).write.mode("overwrite").parquet(
             f"{self.work}/static/cutoff_floor")
-        storage.write_text_atomic(self.spark, f"{self.work}/static/_COMPLETE", "ok")
+        if not self.static_ready():
+            storage.write_text_atomic(self.spark, f"{self.work}/static/_COMPLETE", "ok")
 
     def segments(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.work}/static/segments")

@@ -10,6 +10,8 @@ the version folder holding it, so
 
 - readers always see the last committed state (a stop part-way through a
   merge leaves the previous entry current);
+- of two merges that start from the same version, one commits and the other
+  raises ``FileExistsError`` and can be run again; each writes folders of its own;
 - merging a batch id already in the log does nothing, so replays after a
   restart are harmless;
 - a merge costs the batch and the partitions it touches, not the table.
@@ -17,12 +19,13 @@ the version folder holding it, so
 Where a table format with MERGE (Delta Lake, Iceberg) is installed, the same
 calls map onto its MERGE INTO.
 
-Layout under ``root``: ``v=<n>/part=<p>/`` data folders and ``_log/<n>.json``.
+Layout under ``root``: ``v=<n>-<random>/part=<p>/`` data folders and ``_log/<n>.json``.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +55,7 @@ class KeyedTable:
         return f"{self.root}/_log"
 
     def commits(self) -> list[dict]:
-        """Committed versions in order: ``{"version", "batch_id", "parts": {partition: version}}``."""
+        """Committed versions in order: ``{"version", "batch_id", "parts": {partition: version}, "folders": {version: folder}}``."""
         entries = []
         for name in storage.list_names(self.spark, self._log_dir()):
             if name.endswith(".json") and not name.startswith("."):
@@ -61,7 +64,7 @@ class KeyedTable:
 
     def _head(self) -> dict:
         c = self.commits()
-        return c[-1] if c else {"version": 0, "parts": {}}
+        return c[-1] if c else {"version": 0, "parts": {}, "folders": {}}
 
     def version(self) -> int:
         return self._head()["version"]
@@ -70,8 +73,9 @@ class KeyedTable:
         return {str(c["batch_id"]) for c in self.commits()}
 
     # ------------------------------------------------------------ read
-    def _paths(self, parts: dict[str, int], only: set[str] | None = None) -> list[str]:
-        return [f"{self.root}/v={v}/part={p}" for p, v in sorted(parts.items()) if only is None or p in only]
+    def _paths(self, head: dict, only: set[str] | None = None) -> list[str]:
+        return [f"{self.root}/{head['folders'][str(v)]}/part={p}" for p, v in sorted(head["parts"].items())
+                if only is None or p in only]
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -80,15 +84,15 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The last committed state of the table (empty before the first merge)."""
-        return self._read_paths(self._paths(self._head()["parts"]))
+        return self._read_paths(self._paths(self._head()))
 
     # ------------------------------------------------------------ write
     def _part(self) -> Column:
         return F.coalesce(self.partition().cast("string"), F.lit("none"))
 
-    def _commit(self, version: int, batch_id: str, parts: dict[str, int]) -> None:
+    def _commit(self, version: int, batch_id: str, parts: dict[str, int], folders: dict[str, str]) -> None:
         storage.write_text_atomic(self.spark, f"{self._log_dir()}/{version:012d}.json",
-                                  json.dumps({"version": version, "batch_id": batch_id, "parts": parts}))
+                                  json.dumps({"version": version, "batch_id": batch_id, "parts": parts, "folders": folders}))
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Upsert ``batch`` by key; returns False if ``batch_id`` was already merged.
@@ -101,15 +105,15 @@ class KeyedTable:
             return False
         head = self._head()
         version = head["version"] + 1
-        folder = f"{self.root}/v={version}"
-        staging = f"{self.root}/_staging/v={version}"
+        name = f"v={version}-{uuid.uuid4().hex}"
+        folder, staging = f"{self.root}/{name}", f"{self.root}/_staging/{name}"
         incoming = (batch.select(*self.schema.fieldNames()).dropDuplicates(self.keys)
                     .withColumn("part", self._part()))
         incoming.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
         # The partition values the batch touches: one row per partition, a handful at most.
         touched = {r["part"] for r in staged.select("part").distinct().collect()}
-        current = self._read_paths(self._paths(head["parts"], touched)).withColumn("part", self._part())
+        current = self._read_paths(self._paths(head, touched)).withColumn("part", self._part())
         # Keys compare null-safely, so a null key (e.g. a missing payment method) is one key.
         keys = staged.select(*[staged[k].alias(f"_k_{k}") for k in self.keys])
         cond = None
@@ -121,7 +125,8 @@ class KeyedTable:
         merged.write.mode("overwrite").partitionBy("part").parquet(folder)
         parts = dict(head["parts"])
         parts.update({p: version for p in touched})
-        self._commit(version, batch_id, parts)
+        folders = {**head["folders"], str(version): name}
+        self._commit(version, batch_id, parts, {str(v): folders[str(v)] for v in set(parts.values())})
         storage.delete(self.spark, staging)
         return True
 

@@ -65,3 +65,12 @@ def test_times_that_a_clock_change_skips_stay_as_written(spark, tmp_path):
         assert rows.selectExpr("cast(open_time as string) as t").first()["t"] == "2024-03-31 01:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_lines_may_end_with_lf(spark, tmp_path):
+    # Made-up customers; the first address spans lines.
+    (tmp_path / "customers.csv").write_bytes(
+        b'customer_id,registration_date,date_of_birth,name,email,address\n'
+        b'C1,2024-01-01,,Ann,a@example.test,"1 Road\r\nTown"\nC2,2024-01-02,,Bo,,2 Road\n')
+    rows = csvsrc.read_raw_csv(spark, str(tmp_path / "customers.csv"), "customers").orderBy("customer_id").collect()
+    assert [(r["customer_id"], r["address"]) for r in rows] == [("C1", "1 Road\r\nTown"), ("C2", "2 Road")]

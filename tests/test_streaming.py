@@ -8,6 +8,8 @@ import tempfile
 import time
 from decimal import Decimal
 
+import pytest
+
 from churnscope.schemas import SCHEMAS
 from churnscope.streaming import requests as st
 from churnscope.streaming.keyed_table import KeyedTable, merge_batches
@@ -141,3 +143,20 @@ def test_streams_count_rows_of_any_lateness_in_any_time_zone(spark):
     assert sum(r["requests"] for r in counts) == 5
     assert dt.date(2023, 3, 26) in {r["open_date"] for r in counts}
     assert sum(r["opened"] for r in backlog) == 5
+
+
+def test_a_merge_overtaken_by_another_fails_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    slow, fast = (KeyedTable(spark, str(tmp_path), ["request_id"], SCHEMAS["support_requests"]) for _ in range(2))
+    commit = slow._commit
+
+    def overtaken(*args):
+        fast.merge(_requests(spark, BATCHES[1]), "fast")
+        commit(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(slow, "_commit", overtaken)
+        with pytest.raises(FileExistsError):
+            slow.merge(_requests(spark, BATCHES[2]), "slow")
+    assert {r["request_id"] for r in slow.read().collect()} == {"R1", "R3"}
+    assert slow.merge(_requests(spark, BATCHES[2]), "slow")
+    assert {r["request_id"] for r in fast.read().collect()} == {"R1", "R3", "R4"}
