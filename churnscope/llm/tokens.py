@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from churnscope.llm.common import SpanHasher, text_blocks
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 MAX_WORDS = 3_000_000
 
 # A text may be cut in front of "space, visible character", on either side of a
