@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -193,6 +194,34 @@ def test_licences_match_whole_texts_only(spark):
         (1, "line", "MIT"), (2, "document", "CC-BY-4.0"), (2, "line", "CC-BY-4.0")]
 
 
+def test_full_licences_are_found_in_any_layout(spark):
+    known = known_licenses(spark)
+    full = [r for r in known.collect() if len(r["text"]) > 200]
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"} <= {
+        r["license"] for r in full}
+    docs, expected = [], set()
+    for i, row in enumerate(full):
+        for width in (30, 72, 5000):
+            text = "\n\n".join(textwrap.fill(part, width, break_long_words=False) for part in row["text"].split("\n\n"))
+            head = "Copyright (c) 2020 A. Person\nAll rights reserved.\n\n"
+            alone, inside, cut = (f"{i} {width} {kind}" for kind in ("alone", "inside", "cut"))
+            docs += [(alone, head + text), (inside, f"Some prose.\n\n{head}# " + text.replace("\n", "\n# ") + "\n\nx = 1\n"),
+                     (cut, "Some prose.\n" + text.rstrip(".\n >/").rpartition(" ")[0])]
+            expected |= {(alone, "document", row["license"])}
+            expected |= {(inside, "passage" if "\n" in text else "line", row["license"])}
+        docs += [(f"{i} framed {k}", text) for k, text in enumerate(row["framed"])]
+        expected |= {(f"{i} framed {k}", "document", row["license"]) for k in range(len(row["framed"]))}
+    found = find_licenses(spark.createDataFrame(docs, "doc_id string, text string"), known).collect()
+    assert expected <= {(r["doc_id"], r["part"], r["license"]) for r in found}
+    whole = {(f"{i} {width} cut", row["license"]) for i, row in enumerate(full) for width in (30, 72, 5000)
+             if row["license"] not in ("MPL-2.0", "Apache-2.0")}
+    assert not whole & {(r["doc_id"], r["license"]) for r in found}
+    isc = next(r["text"] for r in full if r["license"] == "ISC")
+    made = spark.createDataFrame([(1, f"ISC License\n\n{isc}"), (2, f"Prose.\n\nISC License\n\n{isc}\nMore.")], "doc_id long, text string")
+    assert {(r["doc_id"], r["part"], r["line"]) for r in find_licenses(made, known).collect()} == {
+        (1, "document", None), (1, "passage", 3), (2, "passage", 5)}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     words = {"en": "the of and with from this that house water", "de": "der die und mit von dass haus wasser nicht",
              "fr": "le la et avec de que maison eau dans", "es": "el los y con de que casa agua para", "xx": "qo zul vax"}
