@@ -22,8 +22,17 @@ from churnscope.llm.suffix_dedup import drop_repeats
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, and name the language of unlabelled ones."""
-    named = identify_languages(docs, train_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drop documents whose language cannot be told, and name the language of unlabelled ones.
+
+    If no document has a language there is nothing to learn from: all that have
+    a letter are kept, with a null language.
+    """
+    if "lang" not in docs.columns:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    model = train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnscope.llm.language_id import identify_languages, train_language_model
@@ -25,6 +26,7 @@ from churnscope.llm.suffix_array import repeated_starts, suffix_array
 from churnscope.llm.suffix_dedup import drop_repeats, remove_repeats
 from churnscope.llm.token_files import pack, read_token_files, unpack, write_token_files
 from churnscope.llm.warc import page_number, read_warc, write_warc
+from corpus_pipeline import keep_known_languages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FOLD = {upper: upper + 32 for upper in range(65, 91)}
@@ -236,6 +238,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert train_language_model(table.limit(0)) is None
 
 
+def test_documents_without_any_language_are_kept(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    lettered = Counter(r["doc_id"] for r in docs.collect() if re.search(r"[^\W\d_]", r["text"] or ""))
+    for table in (unlabelled, docs.drop("lang")):
+        kept = keep_known_languages(spark, table, "").collect()
+        assert Counter(r["doc_id"] for r in kept) == lettered and {r["lang"] for r in kept} == {None}
+
+
 def test_neighbours_match_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = random.standard_normal((300, 8)).astype(np.float32).astype(float)
