@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.llm.common import text_blocks
@@ -100,17 +100,18 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel | None:
     """Learn from ``labelled`` (doc_id, text, lang); rows with a null text or lang are left out.
 
-    About ``rows_per_language`` rows of each language are drawn by a hash of
-    their content, which bounds what the driver holds; that many are enough for
-    languages that differ in common letter sequences. Without rows the model is
-    None.
+    Of each language, the ``rows_per_language`` distinct texts with the smallest
+    hashes are drawn, or all if there are fewer. This bounds what the driver holds
+    however often a text is repeated; that many are enough for languages that
+    differ in common letter sequences. Without rows the model is None.
     """
-    usable = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counts = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
-    if not counts:
+    usable = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    smallest = usable.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= rows_per_language)
+    last = {row["lang"]: row["last"] for row in smallest.groupBy("lang").agg(F.max("hash").alias("last")).collect()}
+    if not last:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    bound = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,13 +122,11 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 1000) ->
                     ["lang", "features"])
                 at += len(block)
 
-    drawn = usable.where(draw < share[F.col("lang")]).mapInArrow(features, "lang string, features binary").toPandas()
-    # A language whose every copy fell outside the draw cannot be learnt.
+    drawn = (usable.where(F.col("hash") <= bound[F.col("lang")]).dropDuplicates(["lang", "hash"]).select("text", "lang")
+             .mapInArrow(features, "lang string, features binary").toPandas())
     x = np.frombuffer(b"".join(drawn["features"]), "<f4").reshape(len(drawn), BUCKETS).astype(np.float64)
     labels = drawn["lang"].to_numpy(object)
     families = np.array([FAMILIES.get(lang, lang) for lang in labels], object)
-    if not len(labels):
-        return None
     return LanguageModel(Choice.train(x, families), {
         name: Choice.train(x[families == name], labels[families == name]) for name in sorted(set(families))})
 

@@ -238,6 +238,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert train_language_model(table.limit(0)) is None
 
 
+def test_languages_of_few_repeated_texts_are_learnt(spark):
+    texts = {"en": "the house with this water", "de": "das haus mit dem wasser", "fr": "la maison avec de l'eau",
+             "es": "la casa con el agua", "xx": "qo zul vax"}
+    table = spark.createDataFrame([(i, text, lang) for i in range(40) for lang, text in texts.items()],
+                                  "doc_id long, text string, lang string")
+    found = identify_languages(table, train_language_model(table, rows_per_language=3)).collect()
+    assert all(r["lang_pred"] == r["lang"] for r in found)
+
+
 def test_documents_without_any_language_are_kept(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     lettered = Counter(r["doc_id"] for r in docs.collect() if re.search(r"[^\W\d_]", r["text"] or ""))
