@@ -59,8 +59,6 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -79,16 +77,15 @@ def _power_table(base: int, n: int) -> np.ndarray:
 class SpanHasher:
     """64-bit hashes of any byte spans of one block, each in constant time.
 
-    A polynomial hash over prefix sums, modulo 2^64. With ``fold_case`` the
-    letters A-Z hash like a-z.
+    A polynomial hash over prefix sums, modulo 2^64. Long regular spans can
+    share a hash, so it serves to find candidates, not to prove them equal.
     """
 
-    def __init__(self, data: np.ndarray, fold_case: bool = False):
-        codes = _FOLDED_CODES if fold_case else _BYTE_CODES
+    def __init__(self, data: np.ndarray):
         self._up = _power_table(_BASE, len(data) + 1)
         down = _power_table(pow(_BASE, -1, 1 << 64), len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * down[: len(data)], out=self._sums[1:])
+        np.cumsum(_BYTE_CODES[data] * down[: len(data)], out=self._sums[1:])
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix64((self._sums[ends] - self._sums[starts]) * self._up[starts])
@@ -99,6 +96,31 @@ class SpanHasher:
         return mix64((self._sums[length:] - self._sums[:n]) * self._up[:n]) if n > 0 else np.zeros(0, np.uint64)
 
 
+_CHUNK_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_FOLDED_BYTES = np.arange(256, dtype=np.uint8)
+_FOLDED_BYTES[65:91] += 32
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """64-bit hashes of byte spans; with ``fold_case`` the letters A-Z hash like a-z.
+
+    Every eight bytes are mixed with their place before they are summed, so
+    spans of up to eight bytes never collide with others of their length, and
+    long regular ones no more often than any.
+    """
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    padded = np.concatenate((_FOLDED_BYTES[data] if fold_case else data, np.zeros(8, np.uint8)))
+    eights = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+    sizes = ends - starts
+    chunks = np.maximum(1, (sizes + 7) >> 3)
+    first = np.cumsum(chunks) - chunks
+    place = 8 * (np.arange(chunks.sum()) - np.repeat(first, chunks))
+    values = eights[np.repeat(starts, chunks) + place] & _CHUNK_MASKS[np.minimum(np.repeat(sizes, chunks) - place, 8)]
+    mixed = mix64(mix64(values + np.uint64(1)) + place.astype(np.uint64) * np.uint64(_BASE))
+    return mix64(np.add.reduceat(mixed, first) + sizes.astype(np.uint64))
+
+
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True

@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.llm.conversations import conversation_digests, repair_conversations
 from churnscope.llm.language_id import identify_languages, train_language_model
 from churnscope.llm.licenses import find_licenses, known_licenses
+from churnscope.llm.minhash import minhash_duplicates
 from churnscope.llm.mixing import mix_sources
 from churnscope.llm.nearest import nearest_neighbours
 from churnscope.llm.ngram_join import near_duplicates
 from churnscope.llm.packing import pack_sequences
+from churnscope.llm.phrases import mine_phrases
 from churnscope.llm.quality import judge_quality, train_quality
 from churnscope.llm.suffix_dedup import remove_repeats
 from churnscope.llm.token_files import read_token_files, write_token_files
@@ -94,3 +97,21 @@ def quality_rules(spark: SparkSession, path: str) -> DataFrame:
     model = train_quality(docs, _table(spark, path, "labels"))
     return judge_quality(docs, model).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                              "n_repeat_words", "base_failed", "kept", "quality_score")
+
+
+def common_phrases(spark: SparkSession, path: str) -> DataFrame:
+    """The 2000 phrases per language that hold together best."""
+    return mine_phrases(_table(spark, path, "documents"))
+
+
+def minhash_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Near-duplicate groups over three-word shingles: doc_id, n_shingles, component_id, kept."""
+    return minhash_duplicates(_table(spark, path, "documents"))
+
+
+def repair_report(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text of each conversation."""
+    repair = repair_conversations(turns)
+    digests = conversation_digests(repair.turns).withColumnRenamed("sha256", "repaired_sha256")
+    same = F.col("r.conv_id").eqNullSafe(F.col("d.conv_id"))
+    return repair.report.alias("r").join(digests.alias("d"), same).select("r.*", "repaired_sha256")

@@ -14,8 +14,8 @@ lines do not pull unrelated documents into one tile; documents that consist
 largely of boilerplate meet under keys of their own. The frequency table only
 steers how candidates are found, never what counts as similar.
 
-Groups of thousands of near copies are first tied to one member of each tile.
-After that only pairs from different components are compared.
+Groups of thousands of near copies are first tied to a few centres, see
+``linking``. After that only pairs from different groups are compared.
 """
 
 from __future__ import annotations
@@ -28,17 +28,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.functions.joins import broadcast_if_small
-from churnscope.llm.common import SpanHasher, mix64, stored, text_blocks, word_spans
-from churnscope.llm.components import connected_components
+from churnscope.llm.common import mix64
+from churnscope.llm.linking import group_similar, shingle_sets, smallest_ids
 
 SHINGLE_WORDS = 5
 KEYS = 24
-STAR_TURNS = 4
 SIGNATURE_LONGS = 16
-# Sizes of similar sets differ by a factor of 1.25 at most, so with slightly
-# wider bands a partner lies in the same band or the next.
-BAND_RATIO = 1.3
 # A shingle is frequent when one task's stretch of this many shingles has it
 # in this many documents; at most this many of the most frequent are used.
 STRETCH_SHINGLES = 4_000_000
@@ -53,31 +48,6 @@ _ORDER = np.uint64(0xD1342543DE82EF95)
 _COMMON_KEYS = np.uint64(0x5555555555555555)
 
 
-def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text, A-Z folded to lower case.
-
-    A text with fewer words than ``width`` has one shingle, its whole word
-    sequence; one without words has none.
-    """
-    for _, data, offsets in text_blocks(texts):
-        starts, ends, first = word_spans(data, offsets)
-        words = SpanHasher(data, fold_case=True).spans(starts, ends)
-        runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
-        for k in range(width):
-            runs = runs * _ORDER + words[k: len(runs) + k]
-        runs = mix64(runs)
-        for lo, hi in zip(first[:-1], first[1:]):
-            if hi - lo >= width:
-                yield np.unique(runs[lo: hi - width + 1])
-            elif hi > lo:
-                whole = np.uint64(hi - lo)
-                for word in words[lo:hi]:
-                    whole = mix64(np.array([whole]) * _ORDER + word)[0]
-                yield np.array([whole], np.uint64)
-            else:
-                yield np.zeros(0, np.uint64)
-
-
 def frequent_shingles(docs: DataFrame, width: int = SHINGLE_WORDS) -> np.ndarray:
     """Hashes of shingles that a large share of the documents contain, sorted; at most ``MAX_FREQUENT``."""
 
@@ -148,73 +118,10 @@ def _may_link(percent: int) -> Column:
             & (differing * (100 + percent) <= total * (100 - percent)))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """The pairs (a, b) of text ids whose sets really are similar enough."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = (docs.select(F.xxhash64("text").alias("node"), "text")
-             .join(broadcast_if_small(wanted), "node", "left_semi").dropDuplicates(["node"]))
-
-    def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(shingle_sets(batch.column(2), width), shingle_sets(batch.column(3), width)):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(intersect, "a long, b long"))
-
-
 def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """One row per document: doc_id, node (its text's id), size of its set, root (shared by a group)."""
-    docs = docs.select("doc_id", "text")
-    sketches = stored(_sketches(docs, frequent_shingles(docs, width), width), "shingle-sketches")
-    nodes = sketches.where("size > 0").dropDuplicates(["node"])
-    postings = nodes.select("node", F.explode("keys").alias("key"))
-    tiles = postings.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1")
-    shared = stored(postings.join(tiles, "key").select("key", "node"), "shared-keys")
-    signed = stored(
-        nodes.join(shared.select("node").distinct(), "node", "left_semi")
-        .select("node", "size", F.floor(F.log("size") / F.log(F.lit(BAND_RATIO))).cast("int").alias("band"),
-                *[F.col("signature")[i].alias(f"s{i}") for i in range(SIGNATURE_LONGS)]), "signatures")
-
-    # Tie each text to the tile centre it shares most keys with, in turns with other centres.
-    placed, links = shared.withColumn("root", F.col("node")), None
-    for turn in range(STAR_TURNS):
-        draw = F.xxhash64("node", F.lit(turn))
-        centres = placed.groupBy("key").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("node", draw).alias("centre"),
-            F.min_by("root", draw).alias("centre_root")).where("low < high")
-        stars = placed.join(centres, "key").where("root <> centre_root").groupBy("node", "centre").agg(
-            F.count("*").alias("keys"))
-        hopeful = (stars.join(signed.alias("x"), "node").select("centre", "keys", "x.*").alias("x")
-                   .join(signed.alias("y"), F.col("x.centre") == F.col("y.node")).where(_may_link(percent))
-                   .groupBy(F.col("x.node").alias("a")).agg(F.max_by("centre", F.struct("keys", "centre")).alias("b")))
-        found = stored(_verified(stored(hopeful, "star-pairs"), docs, percent, width), "star-links")
-        links = found if links is None else links.union(found)
-        placed = stored(shared.join(connected_components(links), "node", "left")
-                        .select("key", "node", F.coalesce("root", "node").alias("root")), "placed-keys")
-        if found.isEmpty():
-            break
-
-    # Compare what is still apart, tile by tile.
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    members = stored(placed.join(mixed, "key", "left_semi").join(signed, "node"), "mixed-tiles")
-    smaller = members.withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1)))
-    larger = members.withColumn("tile", F.col("band"))
-    apart = (smaller.alias("x").join(
-        larger.alias("y"),
-        (F.col("x.key") == F.col("y.key")) & (F.col("x.tile") == F.col("y.tile"))
-        & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node"))
-        & (F.col("x.root") != F.col("y.root")) & _may_link(percent))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = stored(_verified(stored(apart, "tile-pairs"), docs, percent, width), "tile-links")
-
-    return (sketches.select("doc_id", "node", "size")
-               .join(connected_components(links.union(more)), "node", "left")
-               .withColumn("root", F.coalesce("root", "node")))
+    sketches = _sketches(docs, frequent_shingles(docs, width), width)
+    return group_similar(docs, sketches, SIGNATURE_LONGS, _may_link, percent, width)
+
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` per cent or more.
@@ -227,11 +134,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
     Rows with a null doc_id take part, and name a component only if all its
     ids are null. An empty table gives an empty result.
     """
-    grouped = _grouped(docs, percent, width)
-    smallest = grouped.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "root", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return smallest_ids(_grouped(docs, percent, width))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:

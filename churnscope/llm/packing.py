@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import SpanHasher, text_blocks, word_spans
+from churnscope.llm.common import text_blocks, word_hashes, word_spans
 from churnscope.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
@@ -57,7 +57,7 @@ def _curve_keys(texts: pa.Array) -> pa.Array:
     keys = []
     for _, data, offsets in text_blocks(texts):
         starts, ends, first = word_spans(data, offsets)
-        buckets = (SpanHasher(data, fold_case=True).spans(starts, ends) % np.uint64(BUCKETS)).astype(np.int64)
+        buckets = (word_hashes(data, starts, ends, fold_case=True) % np.uint64(BUCKETS)).astype(np.int64)
         rows = len(offsets) - 1
         row = np.repeat(np.arange(rows), np.diff(first))
         counts = np.sqrt(np.bincount(row * BUCKETS + buckets, minlength=rows * BUCKETS).reshape(rows, BUCKETS))

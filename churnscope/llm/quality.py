@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.boosting import Forest, train_forest
-from churnscope.llm.common import SpanHasher, mix64, text_blocks, word_spans
+from churnscope.llm.common import mix64, text_blocks, word_hashes, word_spans
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_digits", "n_marks",
           "n_lines", "n_bytes")
@@ -50,7 +50,6 @@ def text_counts(texts: pa.Array) -> np.ndarray:
     found = [np.zeros((0, len(COUNTS)), np.int64)]
     for _, data, offsets in text_blocks(texts):
         rows = len(offsets) - 1
-        hasher = SpanHasher(data)
         starts, ends, first = word_spans(data, offsets)
         words = np.diff(first)
 
@@ -70,10 +69,10 @@ def text_counts(texts: pa.Array) -> np.ndarray:
         filled = np.searchsorted(starts, line_end) > np.searchsorted(starts, line)
         line, line_end = line[filled], line_end[filled]
         line_row = np.searchsorted(offsets, line, "right") - 1
-        _, earlier = _again(line_row, hasher.spans(line, line_end))
+        _, earlier = _again(line_row, word_hashes(data, line, line_end))
 
         row = np.repeat(np.arange(rows), words)
-        hashes = hasher.spans(starts, ends)
+        hashes = word_hashes(data, starts, ends)
         repeated = np.zeros(len(starts), bool)
         if len(starts) >= WINDOW_WORDS:
             last = len(starts) - WINDOW_WORDS + 1

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from churnscope.llm.common import SpanHasher, text_blocks
+from churnscope.llm.common import text_blocks, word_hashes
 
 BLOCK_BYTES = 1 << 20
 MAX_WORDS = 3_000_000
@@ -78,7 +78,7 @@ class WordEncoder:
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        hashes, first, word = np.unique(SpanHasher(data).spans(starts, ends), return_index=True, return_inverse=True)
+        hashes, first, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self._hashes) > MAX_WORDS:
             self._forget()
         at = np.minimum(np.searchsorted(self._hashes, hashes), max(0, len(self._hashes) - 1))
