@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.llm.common import mix64, scratch_path, stored, text_blocks, word_hashes
+from churnscope.sources.storage import delete
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -41,12 +42,12 @@ _PARTS[[9, 32, *b".,;:!?\n\x0b\x0c\r"]] = True
 
 
 def _sharded(docs: DataFrame, shards: int) -> list[DataFrame]:
-    """The texts with A-Z in lower case and single spaces, each task's in one shard."""
+    """The texts with A-Z in lower case and single spaces, dealt in turn to the shards."""
     path = scratch_path(docs.sparkSession, "phrase-shards")
     text = F.regexp_replace(F.translate("text", _UPPER, _LOWER), r"[ \t]+", " ")
     (docs.where("text is not null")
      .select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text.alias("text"),
-             F.pmod(F.spark_partition_id(), F.lit(shards)).alias("shard"))
+             F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
      .write.partitionBy("shard").parquet(path))
     written = docs.sparkSession.read.schema("lang string, text string, shard int").parquet(path)
     return [written.where(F.col("shard") == shard).select("lang", "text") for shard in range(shards)]
@@ -128,14 +129,18 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
     """
     parts = _sharded(docs, shards)
     slots = np.full(1 << slot_bits, NEVER, np.uint8)
-    counted, step, changed = None, 0, -1
+    counted, folder, step, changed = None, None, 0, -1
     while step <= changed + shards:
         seen = _scan(parts[step % shards], step, shards, slots, slot_bits)
         if counted is not None:
             # Rare phrases are dropped once they have been through all shards.
             going = (F.col("last") >= step) | (F.col("n") >= min_count)
             seen = counted.where(going).unionByName(seen)
-        counted = stored(seen.groupBy("lang", "phrase", "words", "last", "slot").agg(F.sum("n").alias("n")), "phrase-counts")
+        before, folder = folder, scratch_path(docs.sparkSession, "phrase-counts")
+        seen.groupBy("lang", "phrase", "words", "last", "slot").agg(F.sum("n").alias("n")).write.parquet(folder)
+        counted = docs.sparkSession.read.schema(seen.schema).parquet(folder)
+        if before:
+            delete(docs.sparkSession, before)
         if step == shards - 1:
             languages = stored(counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
         frequent = counted.where((F.col("n") >= min_count) & (F.col("words") < MAX_WORDS)).select("slot").distinct()
