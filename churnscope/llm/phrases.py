@@ -16,13 +16,16 @@ distributed.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.functions.joins import broadcast_if_small
 from churnscope.llm.common import mix64, scratch_path, stored, text_blocks, word_hashes
 from churnscope.sources.storage import delete
 
@@ -31,41 +34,41 @@ MIN_COUNT = 30
 SHARDS = 4
 SLOT_BITS = 22
 NEVER = 255
+# A task adds up its counts whenever it holds this many phrases.
+HELD_PHRASES = 8_000_000
 COVER_PERCENT = 80
 TOP = 2000
 
 _ORDER = np.uint64(0xD1342543DE82EF95)
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[65:91] += 32
 # Space and tab part words; . , ; : ! ? and line ends part the pieces that a phrase lies in.
-_PARTS = np.zeros(256, bool)
-_PARTS[[9, 32, *b".,;:!?\n\x0b\x0c\r"]] = True
+_BREAK = np.zeros(256, bool)
+_BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
+_PART = _BREAK.copy()
+_PART[[9, 32]] = True
 
 
-def _sharded(docs: DataFrame, shards: int) -> list[DataFrame]:
-    """The texts with A-Z in lower case and single spaces, dealt in turn to the shards."""
-    path = scratch_path(docs.sparkSession, "phrase-shards")
-    text = F.regexp_replace(F.translate("text", _UPPER, _LOWER), r"[ \t]+", " ")
-    (docs.where("text is not null")
-     .select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text.alias("text"),
-             F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"))
-     .write.partitionBy("shard").parquet(path))
-    written = docs.sparkSession.read.schema("lang string, text string, shard int").parquet(path)
-    return [written.where(F.col("shard") == shard).select("lang", "text") for shard in range(shards)]
+@dataclass(frozen=True)
+class _Block:
+    """The words of a run of texts."""
 
+    data: np.ndarray  # bytes, A-Z in lower case
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray  # of each word
+    codes: np.ndarray  # 32-bit codes of word and language, with a 0 wherever a piece ends
+    spots: np.ndarray  # where each word's code stands
 
-def phrase_runs(langs: pa.Array, texts: pa.Array) -> Iterator[tuple]:
-    """Per block of texts: its bytes, word starts and ends, row of each word, run lengths and hashes by phrase length.
 
-    A phrase of k words starts at each word with ``run >= k``: so many words
-    follow each other there within one piece.
-    """
+def _blocks(langs: pa.Array, texts: pa.Array) -> Iterator[_Block]:
     seeds = langs.dictionary_encode()
     names = [name.encode() for name in seeds.dictionary.to_pylist()]
     ends = np.cumsum([len(name) for name in names], dtype=np.int64)
     seeds = word_hashes(np.frombuffer(b"".join(names) + b" ", np.uint8), np.append(0, ends)[:-1], ends)[
         seeds.indices.to_numpy()]
     for row, data, offsets in text_blocks(texts):
-        inside = ~_PARTS[data]
+        data, inside = _FOLDED[data], ~_PART[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         starts = np.flatnonzero(inside & ~(np.append(False, inside[:-1])[: len(data)] & ~edge[:-1]))
@@ -73,51 +76,102 @@ def phrase_runs(langs: pa.Array, texts: pa.Array) -> Iterator[tuple]:
             continue
         ends = np.flatnonzero(inside & ~(np.append(inside[1:], False) & ~edge[1:])) + 1
         at = np.searchsorted(offsets, starts, "right") - 1
-        words = word_hashes(data, starts, ends)
-        joined = (starts[1:] - ends[:-1] == 1) & (data[ends[:-1]] == 32) & (at[1:] == at[:-1])
-        run = np.ones(len(starts), np.int64)
-        hashes = [mix64(seeds[row + at] + words)]
-        for k in range(1, MAX_WORDS):
-            more = run[: len(run) - k] == k
-            more &= joined[k - 1:]
-            run[: len(run) - k][more] += 1
-            longer = hashes[-1].copy()
-            longer[: len(longer) - k] = mix64(longer[: len(longer) - k] * _ORDER + words[k:])
-            hashes.append(longer)
-        yield row, data, starts, ends, at, run, hashes
-
-
-def _scan(shard: DataFrame, step: int, shards: int, slots: np.ndarray, bits: int) -> DataFrame:
-    """Counts of the phrases due in this scan: lang, phrase, words, last (their last scan), slot, n."""
-    shift = np.uint64(64 - bits)
+        breaks = np.append(0, np.cumsum(_BREAK[data]))
+        broken = (breaks[starts[1:]] != breaks[ends[:-1]]) | (at[1:] != at[:-1])
+        spots = np.arange(len(starts)) + np.append(0, np.cumsum(broken))
+        codes = np.zeros(spots[-1] + 1, np.uint32)
+        codes[spots] = np.maximum(1, mix64(word_hashes(data, starts, ends) + seeds[row + at]) >> np.uint64(32))
+        yield _Block(data, starts, ends, row + at, codes, spots)
+
+
+def _phrases(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hashes, whether a phrase starts there) at each code, for phrases of 1, 2, ... words."""
+    hashes, whole = mix64(codes.astype(np.uint64)), codes != 0
+    yield hashes, whole
+    for k in range(1, min(MAX_WORDS, len(codes))):
+        hashes = mix64(hashes[:-1] * _ORDER + codes[k:])
+        whole = whole[:-1] & (codes[k:] != 0)
+        yield hashes, whole
+
+
+def _coded(docs: DataFrame, shards: int) -> DataFrame:
+    """The word codes of all texts, a block a row, dealt in turn to the shards."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch.column(0), batch.column(1)):
+                yield pa.RecordBatch.from_arrays([pa.array([block.codes.tobytes()], pa.binary())], ["codes"])
+
+    path = scratch_path(docs.sparkSession, "phrase-shards")
+    shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
+    docs.mapInArrow(code, "codes binary").withColumn("shard", shard).write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema("codes binary, shard int").parquet(path)
+
+
+def _since(shorter: np.ndarray, slots: np.ndarray, shift: np.uint64) -> np.ndarray:
+    """Since which scan both parts of the next longer phrases, those without the last and the first word, are frequent."""
+    since = slots[(shorter >> shift).astype(np.int64)]
+    return np.maximum(since[:-1], since[1:])
+
+
+def _scan(shard: DataFrame, step: int, shards: int, slots: np.ndarray, shift: np.uint64) -> DataFrame:
+    """Counts of the phrases due in this scan: phrase (a hash), words, last (their last scan), n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = defaultdict(list), 0
+
+        def added_up() -> Iterator[pa.RecordBatch]:
+            for (words, last), parts in held.items():
+                values, counts = np.unique(np.concatenate(parts), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values.view(np.int64)), pa.repeat(pa.scalar(words, pa.int32()), len(values)),
+                     pa.repeat(pa.scalar(last, pa.int32()), len(values)), pa.array(counts)], ["phrase", "words", "last", "n"])
+
+        for codes in (value for batch in batches for value in batch.column(0)):
+            shorter = None
+            for k, (hashes, whole) in enumerate(_phrases(np.frombuffer(codes.as_buffer(), np.uint32))):
+                since = np.full(len(hashes), -1) if shorter is None else _since(shorter, slots, shift)
+                for start in range(max(-1, step - shards), step if k else 0):
+                    found = hashes[whole & (since == start)]
+                    held[k + 1, start + shards].append(found)
+                    size += len(found)
+                shorter = hashes
+            if size >= HELD_PHRASES:
+                yield from added_up()
+                held, size = defaultdict(list), 0
+        yield from added_up()
+
+    return shard.select("codes").mapInArrow(count, "phrase long, words int, last int, n long")
+
+
+def _named(docs: DataFrame, slots: np.ndarray, wanted: np.ndarray, shift: np.uint64) -> DataFrame:
+    """Counts by name of phrases whose slot is wanted; a row without a phrase counts all words of a language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0)
-            for row, data, starts, ends, at, run, hashes in phrase_runs(langs, batch.column(1)):
-                text = data.tobytes()
-                for k, own in enumerate(hashes):
-                    if k == 0:
-                        due = np.arange(len(own) if step < shards else 0)
-                        last = np.full(len(due), shards - 1)
-                    else:
-                        due = np.flatnonzero(run > k)
-                        since = slots[(hashes[k - 1] >> shift).astype(np.int64)].astype(np.int64)
-                        since = np.maximum(since[due], since[due + 1])  # of the phrase without its last or first word
-                        now = (since < step) & (step <= since + shards)
-                        due, last = due[now], since[now] + shards
-                    if not len(due):
-                        continue
-                    values, first, counts = np.unique(own[due], return_index=True, return_counts=True)
-                    first, last = due[first], last[first]
-                    spans = zip(starts[first].tolist(), ends[first + k].tolist())
+            for block in _blocks(langs, batch.column(1)):
+                rows, counts = np.unique(block.rows, return_counts=True)
+                found = [(rows, np.zeros(len(rows), np.uint64), [None] * len(rows), counts)]
+                text, shorter = block.data.tobytes(), None
+                word = np.zeros(len(block.codes), np.int64)
+                word[block.spots] = np.arange(len(block.spots))
+                for k, (hashes, whole) in enumerate(_phrases(block.codes)):
+                    if shorter is not None:
+                        whole = whole & (_since(shorter, slots, shift) != NEVER)
+                    due = np.flatnonzero(whole & wanted[(hashes >> shift).astype(np.int64)])
+                    values, first, counts = np.unique(hashes[due], return_index=True, return_counts=True)
+                    first, shorter = word[due[first]], hashes
+                    spans = zip(block.starts[first].tolist(), block.ends[first + k].tolist())
+                    names = [b" ".join(text[a:b].split()) if k else text[a:b] for a, b in spans]
+                    found.append((block.rows[first], values, names, counts))
+                for words, (rows, values, names, counts) in enumerate(found):
                     yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(row + at[first])), pa.array([text[a:b] for a, b in spans], pa.string()),
-                         pa.repeat(pa.scalar(k + 1, pa.int32()), len(first)), pa.array(last.astype(np.int32)),
-                         pa.array((values >> shift).astype(np.int32)), pa.array(counts.astype(np.int64))],
-                        ["lang", "phrase", "words", "last", "slot", "n"])
+                        [langs.take(pa.array(rows)), pa.array(values.view(np.int64)), pa.array(names, pa.string()),
+                         pa.repeat(pa.scalar(words, pa.int32()), len(rows)), pa.array(counts.astype(np.int64))],
+                        ["lang", "hash", "phrase", "words", "n"])
 
-    return shard.mapInArrow(count, "lang string, phrase string, words int, last int, slot int, n long")
+    return docs.mapInArrow(count, "lang string, hash long, phrase string, words int, n long")
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS,
@@ -125,31 +179,40 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
     """(phrases, languages): all phrases of 1 to ``MAX_WORDS`` words with ``min_count`` occurrences or more, and totals.
 
     ``phrases`` has lang, phrase (words joined by one space), words and n,
-    ``languages`` has lang and the number n of all its words.
+    ``languages`` has lang and the number n of all its words. Phrases are
+    counted by hashes; a last scan names the frequent ones and counts them by
+    name, so that a shared hash changes nothing.
     """
-    parts = _sharded(docs, shards)
+    spark, shift = docs.sparkSession, np.uint64(64 - slot_bits)
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    codes = _coded(texts, shards)
+    slot = F.shiftrightunsigned("phrase", 64 - slot_bits).alias("slot")
     slots = np.full(1 << slot_bits, NEVER, np.uint8)
     counted, folder, step, changed = None, None, 0, -1
     while step <= changed + shards:
-        seen = _scan(parts[step % shards], step, shards, slots, slot_bits)
+        seen = _scan(codes.where(F.col("shard") == step % shards), step, shards, slots, shift)
         if counted is not None:
             # Rare phrases are dropped once they have been through all shards.
             going = (F.col("last") >= step) | (F.col("n") >= min_count)
             seen = counted.where(going).unionByName(seen)
-        before, folder = folder, scratch_path(docs.sparkSession, "phrase-counts")
-        seen.groupBy("lang", "phrase", "words", "last", "slot").agg(F.sum("n").alias("n")).write.parquet(folder)
-        counted = docs.sparkSession.read.schema(seen.schema).parquet(folder)
+        before, folder = folder, scratch_path(spark, "phrase-counts")
+        seen.groupBy("phrase", "words", "last").agg(F.sum("n").alias("n")).write.parquet(folder)
+        counted = spark.read.schema(seen.schema).parquet(folder)
         if before:
-            delete(docs.sparkSession, before)
-        if step == shards - 1:
-            languages = stored(counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n")), "language-words")
-        frequent = counted.where((F.col("n") >= min_count) & (F.col("words") < MAX_WORDS)).select("slot").distinct()
-        fresh = frequent.toArrow()["slot"].to_numpy()
+            delete(spark, before)
+        frequent = counted.where(F.col("n") >= min_count)
+        fresh = frequent.where(F.col("words") < MAX_WORDS).select(slot).distinct().toArrow()["slot"].to_numpy()
         fresh = fresh[slots[fresh] == NEVER]
         if len(fresh):
             slots[fresh], changed = step, step
         step += 1
-    return counted.where(F.col("n") >= min_count).select("lang", "phrase", "words", "n"), languages
+
+    wanted = np.zeros(1 << slot_bits, bool)
+    wanted[frequent.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    hashes = frequent.select(F.col("phrase").alias("hash")).union(spark.range(1))  # 0 stands for all words
+    named = stored(_named(texts, slots, wanted, shift).join(broadcast_if_small(hashes), "hash", "left_semi")
+                   .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")), "named-phrases")
+    return named.where((F.col("words") > 0) & (F.col("n") >= min_count)), named.where("words = 0").select("lang", "n")
 
 
 def _inner_phrases(phrase: Column, words: Column) -> Column:
