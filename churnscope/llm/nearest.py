@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.common import stored
 
+# A task compares at most about this many filed points with this many queries.
+STRETCH_POINTS = 25_000
+PART_QUERIES = 20_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -123,39 +127,64 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 5, trees: int
     drawn = drawn.chunk(0) if isinstance(drawn, pa.ChunkedArray) else drawn
     forest = grow_forest(_unit(drawn), trees, max(8, leaf_rows * len(drawn) // total))
 
+    # Neighbouring leaves are searched together, so a query brings k rows from each stretch of leaves, not from each leaf.
+    leaves = len(forest.shares)
+    stretches = -(-total * trees // STRETCH_POINTS)
+    asking = usable.where("asks").select("vec_id", "embedding")
+    parts = max(1, -(-asking.count() // PART_QUERIES))
+
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = forest.leaves(_unit(batch.column(0)))
-            rows = pa.array(np.repeat(np.arange(len(leaves)), leaves.shape[1]))
-            yield pa.RecordBatch.from_arrays([pa.array(leaves.ravel()), batch.column(0).take(rows),
-                                              batch.column(1).take(rows)], ["leaf", "embedding", "ids"])
+            found = forest.leaves(_unit(batch.column(0)))
+            rows = pa.array(np.repeat(np.arange(len(found)), found.shape[1]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.ravel() * stretches // leaves), pa.array(found.ravel()), batch.column(0).take(rows),
+                 batch.column(1).take(rows)], ["stretch", "leaf", "embedding", "ids"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            opened = [forest.search(point, share) for point in _unit(batch.column(1))]
-            rows = pa.array(np.repeat(np.arange(len(opened)), [len(o) for o in opened]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(opened).astype(np.int64)), batch.column(0).take(rows),
-                                              batch.column(1).take(rows)], ["leaf", "query_id", "embedding"])
+            rows, opened = [], []
+            for row, point in enumerate(_unit(batch.column(1))):
+                best = np.sort(forest.search(point, share))
+                for own in np.split(best, np.flatnonzero(np.diff(best * stretches // leaves)) + 1):
+                    rows.append(row), opened.append(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(own[0]) * stretches // leaves for own in opened], pa.int64()), batch.column(0).take(pa.array(rows)),
+                 batch.column(1).take(pa.array(rows)), pa.array(opened, pa.list_(pa.int64()))],
+                ["stretch", "query_id", "embedding", "leaves"])
 
     def rank(asked: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
+        best = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         if not len(asked) or not len(filed):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return best
+        filed = filed.sort_values("leaf", ignore_index=True)
         stack = [np.stack(side["embedding"].to_numpy()) for side in (asked, filed)]
         q, p = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in stack)
-        keep, found = min(k + 1, len(p)), []
-        for at in range(0, len(q), 256):
-            near = np.argpartition(-(q[at: at + 256] @ p.T), keep - 1, axis=1)[:, :keep]
-            row = np.repeat(np.arange(at, at + len(near)), keep)
-            a, b = stack[0][row], stack[1][near.ravel()]
+        opened = np.concatenate(asked["leaves"].to_numpy())
+        asker = np.repeat(np.arange(len(asked)), asked["leaves"].str.len())[np.argsort(opened, kind="stable")]
+        opened = np.sort(opened)
+        for leaf in np.unique(opened):
+            rows = asker[slice(*np.searchsorted(opened, [leaf, leaf + 1]))]
+            lo, hi = np.searchsorted(filed["leaf"], [leaf, leaf + 1])
+            if lo == hi:
+                continue
+            keep = min(k + 1, hi - lo)
+            near = lo + np.argpartition(-(q[rows] @ p[lo:hi].T), keep - 1, axis=1)[:, :keep].ravel()
+            row = np.repeat(rows, keep)
+            a, b = stack[0][row], stack[1][near]
             score = np.einsum("ij,ij->i", a, b) / np.sqrt(np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b))
-            found.append(pd.DataFrame({"query_id": asked["query_id"].to_numpy()[row],
-                                       "vec_id": filed["ids"].to_numpy()[near.ravel()], "score": score}))
-        return pd.concat(found).explode("vec_id").query("vec_id != query_id").astype({"vec_id": "int64"})
-
-    filed = points.select("embedding", "ids").mapInArrow(file, "leaf long, embedding array<double>, ids array<long>")
-    asked = usable.where("asks").select("vec_id", "embedding").mapInArrow(
-        ask, "leaf long, query_id long, embedding array<double>")
-    candidates = asked.groupBy("leaf").cogroup(filed.groupBy("leaf")).applyInPandas(rank, schema)
+            found = pd.DataFrame({"query_id": asked["query_id"].to_numpy()[row], "vec_id": filed["ids"].to_numpy()[near],
+                                  "score": score}).explode("vec_id").query("vec_id != query_id")
+            best = (pd.concat([best, found]) if len(best) else found).drop_duplicates(["query_id", "vec_id"]).sort_values(
+                ["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+        return best.astype({"query_id": "int64", "vec_id": "int64"})
+
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    filed = points.select("embedding", "ids").mapInArrow(
+        file, "stretch long, leaf long, embedding array<double>, ids array<long>").select("*", every_part)
+    asked = asking.mapInArrow(ask, "stretch long, query_id long, embedding array<double>, leaves array<long>").withColumn(
+        "part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int"))
+    candidates = asked.groupBy("stretch", "part").cogroup(filed.groupBy("stretch", "part")).applyInPandas(rank, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
