@@ -29,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import SpanHasher, stored, text_blocks
+from churnscope.llm.common import SpanHasher, stored, text_blocks, word_hashes
 from churnscope.llm.suffix_array import repeated_starts
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 32
 SORT_BYTES = 1 << 20
+CUT_ROWS = 256
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -74,7 +75,7 @@ def _slices(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     places = np.sort(names * len(data) + chosen)
     name = np.searchsorted(values, anchor) * len(data)
     count = np.searchsorted(places, name + last + width) - np.searchsorted(places, name + first)
-    return first, last - first + 1, anchor, hasher.spans(first, last + length), count > 1
+    return first, last - first + 1, anchor, word_hashes(data, first, last + length), count > 1
 
 
 def _sliced(docs: DataFrame, length: int) -> DataFrame:
@@ -166,18 +167,22 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     return whole.union(found).groupBy("text_id").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
+def _runs(data: bytes, spans: pa.ListScalar) -> tuple[bytes, list[tuple[int, int]]]:
+    """The bytes outside the spans, and the spans merged into maximal runs."""
+    if not spans.is_valid:
+        return data, []
+    packed = spans.values.to_numpy()
+    starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
+    new = np.concatenate(([True], starts[1:] > ends[:-1]))
+    runs = list(zip(starts[new].tolist(), ends[np.concatenate((new[1:], [True]))].tolist()))
+    edges = [0, *(edge for run in runs for edge in run), len(data)]
+    return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), runs
+
+
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept, removed = [], []
     for text, packed in zip(texts, spans):
-        data = (text.as_py() or "").encode()
-        runs = []
-        if packed.is_valid:
-            packed = packed.values.to_numpy()
-            starts, ends = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
-            new = np.concatenate(([True], starts[1:] > ends[:-1]))
-            runs = list(zip(starts[new].tolist(), ends[np.concatenate((new[1:], [True]))].tolist()))
-            edges = [0, *(edge for run in runs for edge in run), len(data)]
-            data = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+        data, runs = _runs((text.as_py() or "").encode(), packed)
         kept.append(data)
         removed.append([{"start": a, "end": b} for a, b in runs])
     return pa.StructArray.from_arrays(
@@ -215,10 +220,20 @@ def drop_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     but white space is left are dropped too; those that had nothing to cut stay
     as they are.
     """
-    def whole(data: pa.Array) -> pa.Array:
-        return pa.array([d.as_py().decode(errors="ignore") for d in data], pa.string())
-
-    cut = remove_repeats(docs, length).withColumn("cut", F.size("removed") > 0)
-    text = F.when(F.col("cut"), F.arrow_udf(whole, "string")("kept")).otherwise(F.col("text"))
-    return (cut.withColumn("text", text).where(~F.col("cut") | F.col("text").rlike(r"\S"))
-            .select(*[c for c in docs.columns]))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), CUT_ROWS):
+                part = batch.slice(at, CUT_ROWS)
+                left = [_runs(text.as_py().encode(), spans)[0].decode(errors="ignore") if spans.is_valid else text.as_py()
+                        for text, spans in zip(part.column(1), part.column(2))]
+                keep = [not spans.is_valid or bool(text.strip()) for text, spans in zip(left, part.column(2))]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(left, pa.string())], ["doc", "text"]).filter(
+                    pa.array(keep, pa.bool_()))
+
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"], F.lit(0).alias("no column")).alias("doc"), "text",
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"))
+    texts = rows.where("text is not null").select("text_id", "text")
+    spans = stored(repeated_spans(texts, length), "repeated-spans")
+    left = rows.join(spans, "text_id", "left").select("doc", "text", "spans").mapInArrow(
+        cut, rows.select("doc", "text").schema)
+    return left.select(*["text" if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])
