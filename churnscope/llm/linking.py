@@ -16,6 +16,7 @@ compared and every link is confirmed on the full shingle sets:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from churnscope.llm.common import mix64, stored, text_blocks, word_hashes, word_
 from churnscope.llm.components import connected_components
 
 STAR_TURNS = 4
+BITMAP_LONGS = 16
 # Sizes of sets with a similarity of 0.8 or more differ by a factor of 1.25 at
 # most, so with slightly wider bands a partner lies in the same band or the next.
 BAND_RATIO = 1.3
@@ -59,6 +61,25 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A signature of ``BITMAP_LONGS`` longs: whether each of its bits was hit by an odd number of shingles."""
+    bits = np.bincount((mix64(shingles + _ORDER) >> np.uint64(54)).astype(np.int64), minlength=64 * BITMAP_LONGS)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
+def may_overlap(percent: int, first: int = 0) -> Column:
+    """Whether sizes and parity bitmaps (from column s<first>) of the rows x and y leave room for the wanted similarity.
+
+    Bits that differ between two parity bitmaps are elements in one set only,
+    so they bound the overlap from above.
+    """
+    differing = reduce(lambda a, b: a + b, [
+        F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(first, first + BITMAP_LONGS)])
+    total = F.col("x.size") + F.col("y.size")
+    return ((100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+            & (differing * (100 + percent) <= total * (100 - percent)))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) of text ids whose sets really are similar enough."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()

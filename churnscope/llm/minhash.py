@@ -6,8 +6,9 @@ candidates. Of each minimum only the two lowest bits are kept, packed into four
 64-bit words, so that one exclusive-or and a bit count tell in how many
 functions two documents differ. Different minima agree in two bits by chance a
 quarter of the time; corrected for that, the count estimates the similarity.
-Candidates whose estimate leaves the wanted similarity possible are settled on
-their full shingle sets.
+Candidates whose estimate leaves the wanted similarity possible must also pass a
+bound on their overlap, which thins out large groups of loosely similar texts.
+What remains is settled on the full shingle sets.
 
 Two sets with a similarity of 0.85 or more miss all 32 bands with a chance
 below 1e-10, and fall short of the estimate's bound with about the same.
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.common import mix64
-from churnscope.llm.linking import group_similar, shingle_sets, smallest_ids
+from churnscope.llm.linking import BITMAP_LONGS, group_similar, may_overlap, parity_bitmap, shingle_sets, smallest_ids
 
 SHINGLE_WORDS = 3
 BANDS, BAND_MINIMA = 32, 4
@@ -65,7 +66,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     for column in smallest.reshape(BANDS, BAND_MINIMA).T:
                         bands = mix64(bands + column)
                     keys.append(bands.view(np.int64))
-                    signatures.append(signature(smallest).view(np.int64))
+                    signatures.append(np.append(signature(smallest).view(np.int64), parity_bitmap(shingles)))
                 else:
                     keys.append([]), signatures.append([])
             longs = pa.list_(pa.int64())
@@ -85,14 +86,13 @@ def most_differing(percent: int) -> int:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sizes and estimated similarity of the rows x and y leave room for the wanted similarity."""
+    """Whether the estimated similarity and the overlap bound of the rows x and y leave room for the wanted similarity."""
     lowest = F.lit(0x5555555555555555)
     differing = []
     for i in range(SIGNATURE_LONGS):
         bits = F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))
         differing.append(F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(lowest)))
-    return ((100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-            & (reduce(lambda a, b: a + b, differing) <= most_differing(percent)))
+    return (reduce(lambda a, b: a + b, differing) <= most_differing(percent)) & may_overlap(percent, SIGNATURE_LONGS)
 
 
 def minhash_duplicates(docs: DataFrame, percent: int = 85, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -107,5 +107,5 @@ def minhash_duplicates(docs: DataFrame, percent: int = 85, width: int = SHINGLE_
     kept. Rows with a null doc_id take part; they are kept only where all ids
     of their group are null. An empty table gives an empty result.
     """
-    grouped = group_similar(docs, _sketches(docs, width), SIGNATURE_LONGS, _may_link, percent, width)
+    grouped = group_similar(docs, _sketches(docs, width), SIGNATURE_LONGS + BITMAP_LONGS, _may_link, percent, width)
     return smallest_ids(grouped).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

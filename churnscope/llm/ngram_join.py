@@ -21,19 +21,16 @@ Groups of thousands of near copies are first tied to a few centres, see
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import mix64
-from churnscope.llm.linking import group_similar, shingle_sets, smallest_ids
+from churnscope.llm.linking import BITMAP_LONGS, group_similar, may_overlap, parity_bitmap, shingle_sets, smallest_ids
 
 SHINGLE_WORDS = 5
 KEYS = 24
-SIGNATURE_LONGS = 16
 # A shingle is frequent when one task's stretch of this many shingles has it
 # in this many documents; at most this many of the most frequent are used.
 STRETCH_SHINGLES = 4_000_000
@@ -44,7 +41,6 @@ MAX_FREQUENT = 100_000
 # all. Any two similar sets fall together under at least one of the rules.
 MOSTLY_OWN, PARTLY_COMMON = 0.41, 0.2
 
-_ORDER = np.uint64(0xD1342543DE82EF95)
 _COMMON_KEYS = np.uint64(0x5555555555555555)
 
 
@@ -92,9 +88,7 @@ def _sketches(docs: DataFrame, frequent: np.ndarray, width: int) -> DataFrame:
                 if common >= PARTLY_COMMON:
                     found.append(shingles[:KEYS] ^ _COMMON_KEYS)
                 keys.append(np.concatenate(found).view(np.int64))
-                bits = np.bincount((mix64(shingles + _ORDER) >> np.uint64(54)).astype(np.int64),
-                                   minlength=64 * SIGNATURE_LONGS)
-                signatures.append(np.packbits((bits & 1).astype(np.uint8)).view(np.int64))
+                signatures.append(parity_bitmap(shingles))
                 sizes.append(len(shingles))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
@@ -105,22 +99,9 @@ def _sketches(docs: DataFrame, frequent: np.ndarray, width: int) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, node long, size long, keys array<long>, signature array<long>")
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and signatures of the rows x and y leave room for the wanted similarity.
-
-    Bits that differ between two parity bitmaps are elements in one set only,
-    so they bound the overlap from above.
-    """
-    differing = reduce(lambda a, b: a + b, [
-        F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SIGNATURE_LONGS)])
-    total = F.col("x.size") + F.col("y.size")
-    return ((100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-            & (differing * (100 + percent) <= total * (100 - percent)))
-
-
 def _grouped(docs: DataFrame, percent: int, width: int) -> DataFrame:
     sketches = _sketches(docs, frequent_shingles(docs, width), width)
-    return group_similar(docs, sketches, SIGNATURE_LONGS, _may_link, percent, width)
+    return group_similar(docs, sketches, BITMAP_LONGS, may_overlap, percent, width)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:

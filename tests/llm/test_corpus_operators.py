@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from churnscope.llm.language_id import identify_languages, train_language_model
 from churnscope.llm.licenses import find_licenses, known_licenses
+from churnscope.llm.minhash import minhash_duplicates
 from churnscope.llm.mixing import mix_sources
 from churnscope.llm.nearest import nearest_neighbours
 from churnscope.llm.ngram_join import keep_one_of_each, near_duplicates
@@ -71,16 +72,39 @@ def _encoded(path: str, texts: list[tuple]) -> list[list[int]]:
     return [tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [2] for row in texts]
 
 
-def test_near_duplicates_match_brute_force(docs, nothing, texts):
+def _grouped(texts: list[tuple], width: int, percent: int) -> tuple[list[set], list[int], dict]:
+    """Shingle set and group of each text and the smallest id of each group, by comparing all pairs."""
     sets = []
     for row in texts:
         words = WORD.findall((row[1] or "").translate(FOLD))
-        sets.append({tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+        sets.append({tuple(words[i: i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     group = list(range(len(texts)))
     for a, b in combinations(group[:], 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             group = [group[a] if g == group[b] else g for g in group]
-    smallest = {g: min(row[0] for row, h in zip(texts, group) if h == g and row[0] is not None) for g in set(group)}
+    return sets, group, {g: min(row[0] for row, h in zip(texts, group) if h == g and row[0] is not None) for g in set(group)}
+
+
+def test_minhash_groups_match_brute_force(spark, docs, nothing, texts):
+    random = np.random.default_rng(9)
+    words, more = [f"w{i}" for i in range(900)], []
+    for base in range(3):  # near copies of very different closeness, and two long words that a weak hash confuses
+        text = random.choice(words, 120)
+        for copy in range(25):
+            changed = np.where(random.random(120) < copy / 500, random.choice(words, 120), text)
+            more.append((100 + 25 * base + copy, " ".join(changed), "en", None, None))
+    signs = [bin(i).count("1") % 2 for i in range(2048)]
+    more += [(200 + flip, "".join("ab"[s ^ flip] for s in signs), "en", None, None) for flip in (0, 1)]
+    rows = [*texts, *more]
+    sets, group, smallest = _grouped(rows, 3, 85)
+    found = minhash_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert Counter(map(tuple, found)) == Counter(
+        (row[0], len(s), smallest[g], row[0] == smallest[g]) for row, s, g in zip(rows, sets, group))
+    assert minhash_duplicates(nothing).count() == 0
+
+
+def test_near_duplicates_match_brute_force(docs, nothing, texts):
+    sets, group, smallest = _grouped(texts, 5, 80)
     expected = Counter((row[0], len(s), smallest[g]) for row, s, g in zip(texts, sets, group))
     assert Counter(map(tuple, near_duplicates(docs).collect())) == expected
     kept = keep_one_of_each(docs).collect()
