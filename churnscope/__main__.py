@@ -19,7 +19,8 @@ def available_jobs() -> list[str]:
     """Names of the jobs that take (spark, path)."""
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters) == ["spark", "path"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "path"]
+                  and all(p.default is not p.empty for p in list(inspect.signature(fn).parameters.values())[2:]))
 
 
 def main(argv: list[str] | None = None) -> None:

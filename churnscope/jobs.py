@@ -8,11 +8,13 @@ observation cutoff compute it once and share it across the facts they build.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnscope.operators import accounts as ac
 from churnscope.operators import attribution as at
 from churnscope.operators import integrity as ig
 from churnscope.operators import plans as pl
@@ -23,6 +25,8 @@ from churnscope.plans import dimensions as dims
 from churnscope.plans import facts as fx
 from churnscope.plans import metrics as mx
 from churnscope.plans import publish as pub
+from churnscope.plans import revenue as rv
+from churnscope.plans import sharing as sh
 from churnscope.session import checkpoint_root
 from churnscope.sources.tables import RawTables, read_tables
 
@@ -501,17 +505,17 @@ def top_support_customers(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- integrity, snapshots, publishing
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's written output under the session's shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/churnscope/{name}/{uuid.uuid4().hex}"
+def _folder(spark: SparkSession, name: str, out_path: str | None) -> str:
+    """The caller's folder for a job's output, else one of its own under the session's shared checkpoint folder."""
+    return (out_path or f"{checkpoint_root(spark)}/churnscope/{name}/{uuid.uuid4().hex}").rstrip("/")
 
 
-def integrity_gate(spark: SparkSession, path: str) -> DataFrame:
+def integrity_gate(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
     """Evaluate every declared constraint; writes violations, clean tables and quarantine."""
-    return ig.apply_integrity_gate(read_tables(spark, path), _scratch(spark, "integrity_gate"))
+    return ig.apply_integrity_gate(read_tables(spark, path), _folder(spark, "integrity_gate", out_path))
 
 
-def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
+def cascade_delete(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
     """Delete customers registered before 2022-04-01 and plan PLF028 with all dependants.
 
     Writes the new snapshot of all seven tables and returns its surviving
@@ -523,28 +527,80 @@ def cascade_delete(spark: SparkSession, path: str) -> DataFrame:
         "customers": raw.customers.where(F.col("registration_date") < F.lit(dt.date(2022, 4, 1))).select("customer_id"),
         "plans": raw.plans.where(F.col("plan_id") == "PLF028").select("plan_id"),
     }
-    out = _scratch(spark, "cascade_delete")
+    out = _folder(spark, "cascade_delete", out_path)
     ig.write_snapshot(ig.cascade_delete(raw, deletions), out)
     return ig.surviving_keys(read_tables(spark, out))
 
 
-def publish_star(spark: SparkSession, path: str) -> DataFrame:
-    """Write the five dimensions and six facts (one shared cutoff) and register them as views."""
-    star = Star.read(spark, path)
-    out = _scratch(spark, "publish_star")
+def publish_version(star: Star, out_path: str) -> None:
+    """Write the eleven relations of a star and make them the newest version under ``out_path``."""
+    folder = pub.new_version_folder(out_path)
     relations = star.relations()
     relations.pop("phone_subscription_summary")
-    counts = pub.publish_relations(spark, relations, out)
+    pub.publish_relations(star.spark, relations, folder)
     # The phone summary rolls up the attribution fact: build it from the
     # published copy instead of attributing every request a second time.
-    impact = spark.read.parquet(f"{out}/fact_customer_support_impact")
-    summary = {"phone_subscription_summary": star.phone_subscription_summary(impact)}
-    return counts.unionByName(pub.publish_relations(spark, summary, out))
+    impact = star.spark.read.parquet(f"{folder}/fact_customer_support_impact")
+    pub.publish_relations(star.spark, {"phone_subscription_summary": star.phone_subscription_summary(impact)}, folder)
+    pub.commit_version(star.spark, out_path, folder)
+
+
+def publish_star(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
+    """Publish the five dimensions and six facts (one shared cutoff) as a new version and register them as views.
+
+    Without ``out_path`` versions follow each other in one folder under the
+    session's shared checkpoint folder.
+    """
+    out = out_path or f"{checkpoint_root(spark)}/churnscope/star"
+    publish_version(Star.read(spark, path), out)
+    return pub.register_views(pub.read_version(spark, out))
+
 
+def refresh_star(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Publish the star of the tables as they are now and report what changed in each relation.
 
-def validation_report(spark: SparkSession, path: str) -> DataFrame:
+    ``out_path`` is the folder given to ``publish_star``. Readers see the old
+    version until the new one is complete. A later cutoff also revises phones
+    and periods without new rows, so every relation is built anew.
+    """
+    before = pub.read_version(spark, out_path)
+    publish_version(Star.read(spark, path), out_path)
+    return pub.compare_versions(before, pub.read_version(spark, out_path))
+
+
+def validation_report(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
     """Run every data-quality check, write offending rows per check and a summary row per check."""
-    return pub.validation_report(spark, read_tables(spark, path), _scratch(spark, "validation_report"))
+    return pub.validation_report(spark, read_tables(spark, path), _folder(spark, "validation_report", out_path))
+
+
+def shareable_extract(spark: SparkSession, path: str, out_path: str | None = None, secret: str | None = None) -> DataFrame:
+    """Write a copy of the seven tables without personal data and return a profile of its columns.
+
+    Ids become tokens that only someone with ``secret`` can make again; without
+    one, a random secret is used once and forgotten.
+    """
+    out = _folder(spark, "shareable_extract", out_path)
+    return sh.write_extract(spark, read_tables(spark, path), out, secret or secrets.token_hex(32))
+
+
+# ---------------------------------------------------------------- customers and revenue over time
+
+def linked_customer_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of customer accounts that share an e-mail address or a telephone number."""
+    checkpoint_root(spark)  # points checkpoint() at the shared folder
+    r = read_tables(spark, path)
+    return ac.linked_accounts(r.customers, r.phone_number)
+
+
+def earned_revenue_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue per month of service, beside what was received and the balance still to be served."""
+    return rv.earned_revenue_by_month(Star.read(spark, path).fact_subscription_payment())
+
+
+def recurring_revenue_movement(spark: SparkSession, path: str) -> DataFrame:
+    """Phones and recurring revenue won, lost and changed from month end to month end."""
+    star = Star.read(spark, path)
+    return rv.recurring_revenue_movement(star.fact_subscription_outcome(), star.cutoff)
 
 
 # ---------------------------------------------------------------- approximate summaries

@@ -1,14 +1,15 @@
-"""Publishing the star schema and the data-quality report as Parquet folders.
+"""Publishing the star schema in versions, and the data-quality report, as Parquet folders.
 
-Each relation is written with Spark's overwrite commit protocol: task output
-goes to a staging area and only a committed job replaces the folder, and
-readers skip files starting with ``_``. A run stopped part-way therefore
-leaves at worst staging files, which the next run's overwrite replaces, never
-a folder with doubled rows.
+A version is written to a folder of its own. When all its relations are
+complete, one small file names it as the newest, and from then on readers get
+it. A run that stops part-way leaves the version before it as it was; its
+unfinished folder is never read. Earlier versions stay until someone removes
+their folders.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.concurrency import run_all
 from churnscope.operators import integrity as ig
 from churnscope.operators import quality as q
+from churnscope.sources.storage import list_names, read_text, write_text_atomic
 from churnscope.sources.tables import RawTables
 
 # Event dates of the facts. Files are sorted by them, so a reader filtering on a
@@ -29,43 +31,105 @@ EVENT_DATES: dict[str, str] = {
 }
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
+# What tells the rows of each relation apart.
+KEYS: dict[str, tuple[str, ...]] = {
+    "dim_date": ("full_date",),
+    "dim_customer": ("customer_id",),
+    "dim_plan": ("plan_id",),
+    "dim_phone": ("phone_id",),
+    "dim_csr": ("csr_id",),
+    "fact_subscription_payment": ("subscription_id", "payment_id"),
+    "fact_subscription_outcome": ("subscription_id",),
+    "fact_support_request": ("request_id",),
+    "fact_customer_support_impact": ("request_id",),
+    "customer_request_summary": ("customer_id",),
+    "phone_subscription_summary": ("phone_id",),
+}
 
-def publish_relations(spark: SparkSession, relations: dict[str, DataFrame], out_path: str,
-                      skip_committed: bool = False) -> DataFrame:
-    """Write each relation to ``<out_path>/<name>``, register it as a view, return row counts.
 
-    Relations keep exactly their columns; facts are sorted by event date within
-    each file. With
-    ``skip_committed`` a restarted run keeps relations whose folder already
-    holds a committed write of this run's inputs and redoes the rest. The
-    counts are read back from the written folders.
-    """
-    base = out_path.rstrip("/")
+def publish_relations(spark: SparkSession, relations: dict[str, DataFrame], folder: str) -> None:
+    """Write each relation to ``<folder>/<name>`` with exactly its columns; facts are sorted by event date within files."""
 
     def write(name: str, df: DataFrame) -> None:
-        folder = f"{base}/{name}"
-        if skip_committed and _committed(spark, folder):
-            return
         if name in EVENT_DATES:
             df = df.sortWithinPartitions(EVENT_DATES[name])
-        df.write.mode("overwrite").parquet(folder)
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
 
     run_all([lambda n=n, d=d: write(n, d) for n, d in relations.items()])
+
+
+def versions(spark: SparkSession, out_path: str) -> list[int]:
+    """Numbers of the complete versions under ``out_path``, oldest first."""
+    return sorted(int(name) for name in list_names(spark, f"{out_path.rstrip('/')}/_versions") if name.isdigit())
+
+
+def new_version_folder(out_path: str) -> str:
+    """A folder for the relations of a version that nobody reads yet."""
+    return f"{out_path.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def commit_version(spark: SparkSession, out_path: str, folder: str) -> int:
+    """Make the finished folder the newest version, in one step; returns its number.
+
+    If another run commits at the same moment, one of the two fails and its
+    version is not used.
+    """
+    number = max(versions(spark, out_path), default=0) + 1
+    write_text_atomic(spark, f"{out_path.rstrip('/')}/_versions/{number}", folder.rsplit("/", 1)[-1])
+    return number
+
+
+def read_version(spark: SparkSession, out_path: str, number: int | None = None) -> dict[str, DataFrame]:
+    """The relations of a complete version, the newest unless a number is given; none if nothing was published."""
+    number = number or max(versions(spark, out_path), default=None)
+    if number is None:
+        return {}
+    base = out_path.rstrip("/")
+    folder = f"{base}/{read_text(spark, f'{base}/_versions/{number}').strip()}"
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in list_names(spark, folder)}
+
+
+def register_views(relations: dict[str, DataFrame]) -> DataFrame:
+    """Register each published relation as a view of its name and return their row counts."""
     counts = []
-    for name in relations:
-        published = spark.read.parquet(f"{base}/{name}")
-        published.createOrReplaceTempView(name)
-        counts.append(published.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("relation_name"), "row_count"))
+    for name, df in relations.items():
+        df.createOrReplaceTempView(name)
+        counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("relation_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 
 
+def compare_versions(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per relation of ``after``, how many keys were added, removed, changed and left as they were.
+
+    Both versions are stacked as (key, hash of the other columns) and grouped by
+    key, which combines map-side. ``data_end_date`` is left out: it moves in
+    every row whenever a day has passed. Equal nulls count as equal, also in
+    keys. A relation that ``before`` lacks is all new.
+    """
+    reports = []
+    for name, new in after.items():
+        key = KEYS[name]
+        rest = [F.col(c) for c in sorted(new.columns) if c not in (*key, "data_end_date")]
+
+        def side(df: DataFrame, is_new: bool) -> DataFrame:
+            content = F.xxhash64(F.to_json(F.struct(F.lit(0), *rest))) if rest else F.lit(0).cast("long")
+            return df.select(*key, F.lit(is_new).alias("is_new"), content.cast("decimal(38,0)").alias("content"))
+
+        stacked = side(new, True)
+        if name in before:
+            stacked = stacked.unionByName(side(before[name], False))
+        states = stacked.groupBy(*key).agg(
+            F.max("is_new").alias("is_there"), F.min("is_new").alias("only_new"),
+            F.sum(F.when(F.col("is_new"), F.col("content")).otherwise(-F.col("content"))).alias("difference"))
+        there, only_new = F.col("is_there"), F.col("only_new")
+        reports.append(states.agg(
+            F.count_if(only_new).alias("rows_added"), F.count_if(~there).alias("rows_removed"),
+            F.count_if(there & ~only_new & (F.col("difference") != 0)).alias("rows_changed"),
+            F.count_if(there & ~only_new & (F.col("difference") == 0)).alias("rows_unchanged")).select(
+            F.lit(name).alias("relation_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def validation_checks(raw: RawTables) -> dict[str, DataFrame]:
     """Each data-quality check's offending rows over one set of raw tables."""
     r = raw

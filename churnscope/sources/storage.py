@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back: a lost executor then costs a re-read, not a recomputation."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created (recursively); a missing path is not an error."""
     fs, p = _fs_and_path(spark, path)

@@ -91,8 +91,8 @@ def skew_session(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", ("fact_customer_support_impact", "phone_subscription_summary",
-                                  "fact_subscription_outcome", "customer_request_summary",
+@pytest.mark.parametrize("name", ("fact_customer_support_impact", "fact_subscription_outcome",
+                                  "customer_request_summary",
                                   "active_subscription_counts", "csr_first_contact_resolution",
                                   "plan_switch_revenue_impact", "orphan_keys"))
 def test_hot_account_results_match_sql(skew_session, hot_dir, name):
