@@ -4,15 +4,15 @@ Subscriptions, plans, customers and payments are read whole; support
 requests stream in. Which period a request is attributed to does not depend
 on the observation cutoff, so each micro-batch attributes only its own new
 requests, against activity segments and candidate periods that are computed
-once per run and stored, and appends them to an epoch log. The batch's latest
-open date goes to a second log. The labels that do depend on the cutoff
+once per run and stored, and adds them to a batch table. The batch's latest
+open date goes to a second one. The labels that do depend on the cutoff
 (churned or still active) are applied when the table is read, against the
 latest cutoff of all batches so far, so every earlier request is relabelled as
 soon as the cutoff moves, without rewriting stored rows.
 
-Each epoch overwrites only its own folders, so a restart from the stream
-checkpoint replays an unfinished batch without duplicating it; a request that
-arrives more than once is kept once when the log is read.
+Each batch has its own folders, so a restart from the stream checkpoint replays
+an unfinished batch without duplicating it; a request that arrives more than
+once is kept once when the table is read.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from churnscope.operators import attribution as at
 from churnscope.operators import temporal as tp
 from churnscope.schemas import SCHEMAS
 from churnscope.sources import storage
-from churnscope.streaming.keyed_table import EpochLog
+from churnscope.streaming.batch_table import BatchTable
 from churnscope.streaming.requests import read_stream
 
 ATTRIBUTED_SCHEMA = T.StructType([
@@ -76,8 +76,8 @@ class AttributionState:
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work = work_dir.rstrip("/")
-        self.attributed = EpochLog(spark, f"{self.work}/attributed", ATTRIBUTED_SCHEMA)
-        self.latest_dates = EpochLog(spark, f"{self.work}/latest_open_dates", CUTOFF_SCHEMA)
+        self.attributed = BatchTable(spark, f"{self.work}/attributed", ATTRIBUTED_SCHEMA)
+        self.latest_dates = BatchTable(spark, f"{self.work}/latest_open_dates", CUTOFF_SCHEMA)
 
     def static_ready(self) -> bool:
         return storage.exists(self.spark, f"{self.work}/static/_COMPLETE")
@@ -118,8 +118,8 @@ def support_attribution_stream(spark: SparkSession, source_dir: str, customers:
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.dropDuplicates(["request_id"])
-        state.attributed.write(attribute_batch(rows, customers, subscriptions, plans, segments, periods), epoch_id)
-        state.latest_dates.write(rows.agg(F.max(F.to_date("open_time")).alias("data_end_date"))
+        state.attributed.add(attribute_batch(rows, customers, subscriptions, plans, segments, periods), epoch_id)
+        state.latest_dates.add(rows.agg(F.max(F.to_date("open_time")).alias("data_end_date"))
                                  .where(F.col("data_end_date").isNotNull()), epoch_id)
 
     query = (read_stream(spark, source_dir, "support_requests").writeStream.foreachBatch(process)

@@ -2,10 +2,10 @@
 
 Rows arrive in file order, some late and some repeated. Each job
 de-duplicates by the row's id inside Spark's checkpointed state, aggregates
-incrementally, and hands every micro-batch's changed result rows to a
-:class:`KeyedTable` sink through ``foreachBatch``. The sink commits the
-micro-batch id, so a restart from the checkpoint never double-applies a
-batch, and the query's offsets make sure nothing is lost.
+incrementally, and adds every micro-batch's changed result rows to a
+:class:`BatchTable` through ``foreachBatch``, under the micro-batch's number. A
+restart from the checkpoint therefore never applies a batch twice, and the
+query's offsets make sure nothing is lost.
 
 Late data: a row may arrive any length of time after rows with later times, so
 no job sets a watermark and none drops a row. The price is state that keeps
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.schemas import SCHEMAS
-from churnscope.streaming.keyed_table import KeyedTable, month_of
+from churnscope.streaming.batch_table import BatchTable
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -35,11 +35,11 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trig
     return reader.parquet(source_dir)
 
 
-def _run(query_df: DataFrame, sink: KeyedTable, checkpoint_dir: str, output_mode: str = "update") -> None:
+def _run(query_df: DataFrame, sink: BatchTable, checkpoint_dir: str, output_mode: str = "update") -> None:
     """Run a streaming aggregate until all available input is processed."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        sink.merge(batch, f"epoch-{epoch_id}")
+        sink.add(batch, epoch_id)
 
     query = (query_df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -60,13 +60,12 @@ def request_counts_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
     """Count distinct requests per day opened and type as rows arrive; returns the sink table.
 
     Repeats are dropped by request_id, and every row counts however late it
-    comes. Changed counts are upserted into the sink by (open_date,
-    request_type).
+    comes. The newest count of each (open_date, request_type) is the sink's.
     """
     rows = read_stream(spark, source_dir, "support_requests", files_per_trigger).dropDuplicates(["request_id"])
     counts = (rows.groupBy(F.to_date("open_time").alias("open_date"), "request_type")
               .agg(F.count(F.lit(1)).alias("requests")))
-    sink = KeyedTable(spark, sink_dir, ["open_date", "request_type"], REQUEST_COUNTS_SCHEMA, month_of("open_date"))
+    sink = BatchTable(spark, sink_dir, REQUEST_COUNTS_SCHEMA, ["open_date", "request_type"])
     _run(counts, sink, checkpoint_dir)
     return sink.read()
 
@@ -81,7 +80,7 @@ BACKLOG_DELTAS_SCHEMA = T.StructType([
 
 
 def backlog_deltas_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                          files_per_trigger: int | None = None) -> KeyedTable:
+                          files_per_trigger: int | None = None) -> BatchTable:
     """Maintain, per day, requests opened and the change in the end-of-day open backlog.
 
     A request is open at the end of day D when it opened before the next
@@ -100,7 +99,7 @@ def backlog_deltas_stream(spark: SparkSession, source_dir: str, sink_dir: str, c
               .groupBy(F.col("e.day").alias("day"))
               .agg(F.sum("e.opened").cast("bigint").alias("opened"),
                    F.sum("e.delta").cast("bigint").alias("backlog_delta")))
-    sink = KeyedTable(spark, sink_dir, ["day"], BACKLOG_DELTAS_SCHEMA, month_of("day"))
+    sink = BatchTable(spark, sink_dir, BACKLOG_DELTAS_SCHEMA, ["day"])
     _run(deltas, sink, checkpoint_dir)
     return sink
 
@@ -147,7 +146,6 @@ def payment_revenue_stream(spark: SparkSession, source_dir: str, sink_dir: str,
     agg = (rows.groupBy("payment_date", "payment_method")
            .agg(F.count(F.lit(1)).alias("payments"),
                 F.sum(F.col("amount").cast("decimal(20,2)")).cast("decimal(20,2)").alias("amount")))
-    sink = KeyedTable(spark, sink_dir, ["payment_date", "payment_method"], PAYMENT_REVENUE_SCHEMA,
-                      month_of("payment_date"))
+    sink = BatchTable(spark, sink_dir, PAYMENT_REVENUE_SCHEMA, ["payment_date", "payment_method"])
     _run(agg, sink, checkpoint_dir)
     return sink.read()

@@ -1,4 +1,4 @@
-"""Keyed-table merges and the streaming jobs on small arrival files built here."""
+"""Batch tables and the streaming jobs on small arrival files built here."""
 
 from __future__ import annotations
 
@@ -8,11 +8,10 @@ import tempfile
 import time
 from decimal import Decimal
 
-import pytest
 
 from churnscope.schemas import SCHEMAS
 from churnscope.streaming import requests as st
-from churnscope.streaming.keyed_table import KeyedTable, merge_batches
+from churnscope.streaming.batch_table import BatchTable, add_batches
 
 T = dt.datetime
 
@@ -43,22 +42,35 @@ def _arrivals(spark, batches, table="support_requests") -> str:
     return folder + "/*"
 
 
-def test_keyed_table_merge_is_idempotent_and_resumable(spark):
-    root = tempfile.mkdtemp(prefix="keyed-")
-    table = KeyedTable(spark, root, ["request_id"], SCHEMAS["support_requests"])
-    parts = [(f"b{i}", _requests(spark, rows)) for i, rows in enumerate(BATCHES)]
-    merge_batches(table, parts[:2])
-    first = sorted(tuple(r) for r in table.read().collect())
+def test_adding_batches_is_idempotent_and_resumable(spark, tmp_path):
+    def table():
+        return BatchTable(spark, str(tmp_path / "requests"), SCHEMAS["support_requests"], ["request_id"])
+
+    parts = [(i, _requests(spark, rows)) for i, rows in enumerate(BATCHES)]
+    assert table().read().count() == 0
+    first = sorted(tuple(r) for r in add_batches(table(), parts[:2]).collect())
     assert [r[0] for r in first] == ["R1", "R2", "R3"]
-    assert table.merge(parts[1][1], "b1") is False
-    # A restarted run resumes at the first unmerged batch.
-    resumed = KeyedTable(spark, root, ["request_id"], SCHEMAS["support_requests"])
-    merge_batches(resumed, parts)
-    final = sorted(tuple(r) for r in resumed.read().collect())
+    assert table().add(parts[1][1], 1) is False
+    # A restarted run goes on with the first batch that is missing.
+    final = sorted(tuple(r) for r in add_batches(table(), parts).collect())
     assert [r[0] for r in final] == ["R1", "R2", "R3", "R4"]
-    # Merging a batch again under a new id changes nothing.
-    resumed.merge(parts[0][1], "b0-again")
-    assert sorted(tuple(r) for r in resumed.read().collect()) == final
+    # The same rows under a new number change nothing.
+    table().add(parts[0][1], 3)
+    assert sorted(tuple(r) for r in table().read().collect()) == final
+    # A late close of R2 replaces its row and leaves the others.
+    table().add(_requests(spark, [(*BATCHES[0][1][:3], T(2024, 2, 2, 9), *BATCHES[0][1][4:])]), 12)
+    closed = {r["request_id"]: r["closed_time"] for r in table().read().collect()}
+    assert closed == {r[0]: r[3] for r in final} | {"R2": T(2024, 2, 2, 9)}
+
+
+def test_a_batch_that_stopped_part_way_is_not_read_and_can_be_repeated(spark, tmp_path):
+    slow, fast = (BatchTable(spark, str(tmp_path), SCHEMAS["support_requests"], ["request_id"]) for _ in range(2))
+    slow.add(_requests(spark, BATCHES[2]), 7)
+    (tmp_path / "batch-7" / "_SUCCESS").unlink()
+    fast.add(_requests(spark, BATCHES[1]), 8)
+    assert {r["request_id"] for r in slow.read().collect()} == {"R1", "R3"}
+    assert slow.add(_requests(spark, BATCHES[2]), 7)
+    assert {r["request_id"] for r in fast.read().collect()} == {"R1", "R3", "R4"}
 
 
 def test_request_counts_and_backlog_streams(spark):
@@ -111,24 +123,6 @@ def test_payment_revenue_stream_drops_repeats(spark):
                    (dt.date(2023, 1, 1), "Cash"): (1, Decimal("1.50"))}
 
 
-def test_merge_rewrites_only_touched_partitions(spark):
-    from churnscope.streaming.keyed_table import month_of
-
-    root = tempfile.mkdtemp(prefix="keyed-parts-")
-    table = KeyedTable(spark, root, ["request_id"], SCHEMAS["support_requests"], month_of("open_time"))
-    january = [("R1", "C1", T(2024, 1, 1, 9), None, "General Inquiry", "CSR001")]
-    february = [("R2", "C1", T(2024, 2, 1, 9), None, "General Inquiry", "CSR001")]
-    table.merge(_requests(spark, january), "jan")
-    table.merge(_requests(spark, february), "feb")
-    # A late close of R2 touches February only; January keeps its first version.
-    table.merge(_requests(spark, [("R2", "C1", T(2024, 2, 1, 9), T(2024, 2, 2, 9), "General Inquiry", "CSR001")]),
-                "feb-update")
-    parts = table.commits()[-1]["parts"]
-    assert parts == {"2024-01": 1, "2024-02": 3}
-    rows = {r["request_id"]: r for r in table.read().collect()}
-    assert rows["R2"]["closed_time"] == T(2024, 2, 2, 9) and rows["R1"]["closed_time"] is None
-
-
 def test_streams_count_rows_of_any_lateness_in_any_time_zone(spark):
     # Made-up requests: the last one arrives a year after its time, just before a London clock change.
     late = [*BATCHES, [("R5", "C4", T(2023, 3, 26, 0, 30), None, "General Inquiry", None)]]
@@ -143,20 +137,3 @@ def test_streams_count_rows_of_any_lateness_in_any_time_zone(spark):
     assert sum(r["requests"] for r in counts) == 5
     assert dt.date(2023, 3, 26) in {r["open_date"] for r in counts}
     assert sum(r["opened"] for r in backlog) == 5
-
-
-def test_a_merge_overtaken_by_another_fails_and_can_be_repeated(spark, tmp_path, monkeypatch):
-    slow, fast = (KeyedTable(spark, str(tmp_path), ["request_id"], SCHEMAS["support_requests"]) for _ in range(2))
-    commit = slow._commit
-
-    def overtaken(*args):
-        fast.merge(_requests(spark, BATCHES[1]), "fast")
-        commit(*args)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(slow, "_commit", overtaken)
-        with pytest.raises(FileExistsError):
-            slow.merge(_requests(spark, BATCHES[2]), "slow")
-    assert {r["request_id"] for r in slow.read().collect()} == {"R1", "R3"}
-    assert slow.merge(_requests(spark, BATCHES[2]), "slow")
-    assert {r["request_id"] for r in fast.read().collect()} == {"R1", "R3", "R4"}
