@@ -10,14 +10,16 @@ as the schema's ON DELETE CASCADE would, producing a new snapshot.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnscope import schemas as S
 from churnscope.functions.concurrency import run_all
+from churnscope.session import checkpoint_root
+from churnscope.sources.storage import stored
 from churnscope.sources.tables import RawTables
 
 # CHECK constraints: column -> allowed values (null passes).
@@ -46,94 +48,81 @@ def _row_checks(table: str) -> list:
     return tests
 
 
-def _row_violations(df: DataFrame, table: str) -> DataFrame:
-    """One projection per table: an array of violated constraint names, exploded."""
+def _claims(df: DataFrame, table: str) -> DataFrame:
+    """What has to be said about each row, in one pass: table_name, constraint_name, row_key, domain, value.
+
+    A broken row constraint has no domain. A key, unique column or reference
+    claims its value in a domain, such as "customers.customer_id".
+    """
     key = S.PRIMARY_KEYS[table]
-    names = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in _row_checks(table)]))
-    return df.select(F.col(key).alias("row_key"), F.explode(names).alias("constraint_name")).select(
-        F.lit(table).alias("table_name"), "constraint_name", "row_key")
 
+    def claim(name: str, domain: str | None, column: str | None) -> Column:
+        value = F.col(column) if column else F.lit(None)
+        return F.struct(F.lit(name).alias("constraint_name"), F.lit(domain).cast("string").alias("domain"),
+                        value.cast("string").alias("value"))
 
-def _duplicate_violations(df: DataFrame, table: str) -> list[DataFrame]:
-    key = S.PRIMARY_KEYS[table]
-    # Primary key: the key itself is the row key, so the aggregate alone answers it.
-    pk = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-          .where(F.col("n") > 1).select(F.lit(table).alias("table_name"),
-                                        F.lit(f"primary_key:{key}").alias("constraint_name"),
-                                        F.col(key).alias("row_key")))
-    out = [pk]
-    for column in S.UNIQUE_COLUMNS.get(table, ()):
-        dup = (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 1).select(column))
-        rows = df.join(dup, column, "left_semi")
-        out.append(rows.select(F.lit(table).alias("table_name"), F.lit(f"unique:{column}").alias("constraint_name"),
-                               F.col(key).alias("row_key")))
-    return out
-
-
-def _foreign_key_violations(raw: RawTables) -> list[DataFrame]:
-    out = []
-    for child, column, parent, parent_key in S.FOREIGN_KEYS:
-        c = raw.get(child).where(F.col(column).isNotNull())
-        p = raw.get(parent).select(F.col(parent_key).alias("_parent_key"))
-        missing = c.join(p, c[column] == p["_parent_key"], "left_anti")
-        out.append(missing.select(F.lit(child).alias("table_name"), F.lit(f"foreign_key:{column}").alias("constraint_name"),
-                                  F.col(S.PRIMARY_KEYS[child]).alias("row_key")))
-    return out
+    claims = [F.when(broken, claim(name, None, None)) for name, broken in _row_checks(table)]
+    valued = [(f"primary_key:{key}", f"{table}.{key}", key)]
+    valued += [(f"unique:{column}", f"{table}.{column}", column) for column in S.UNIQUE_COLUMNS.get(table, ())]
+    valued += [(f"foreign_key:{column}", f"{parent}.{parent_key}", column)
+               for child, column, parent, parent_key in S.FOREIGN_KEYS if child == table]
+    claims += [F.when(F.isnotnull(column), claim(name, domain, column)) for name, domain, column in valued]
+    return df.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
+                     F.inline(F.array_compact(F.array(*claims))))
 
 
 def integrity_violations(raw: RawTables) -> DataFrame:
-    """Every declared constraint over the seven tables: one row per (table, constraint, row key)."""
-    parts = []
-    for table, df in raw.items():
-        parts.append(_row_violations(df, table))
-        parts.extend(_duplicate_violations(df, table))
-    parts.extend(_foreign_key_violations(raw))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    """Every declared constraint over the seven tables: one row per (table, constraint, row key).
+
+    Each table is read once. Its narrow claims are written to the session's
+    shared folder, and all keys and all references are then checked together:
+    one count finds repeated values, one join finds references to nothing.
+    """
+    spark = raw.customers.sparkSession
+    claims = reduce(DataFrame.unionByName, [_claims(df, table) for table, df in raw.items()])
+    claims = stored(claims, f"{checkpoint_root(spark)}/integrity-claims/{uuid.uuid4().hex}")
+    found = ["table_name", "constraint_name", "row_key"]
+    broken = claims.where("domain is null").select(*found)
+    single = claims.where("constraint_name like 'primary_key:%' or constraint_name like 'unique:%'")
+    repeated = single.groupBy("constraint_name", "domain", "value").agg(F.count("*").alias("n")).where("n > 1")
+    twice = single.join(repeated, ["constraint_name", "domain", "value"], "left_semi").select(*found)
+    keys = claims.where("constraint_name like 'primary_key:%'").select("domain", "value")
+    lost = claims.where("constraint_name like 'foreign_key:%'").join(keys, ["domain", "value"], "left_anti").select(*found)
+    return broken.union(twice).union(lost).distinct()
 
 
 def apply_integrity_gate(raw: RawTables, out_path: str) -> DataFrame:
-    """Write violations and every table split into clean and quarantined rows; return the violations.
-
-    Layout under ``out_path``: ``violations/`` and ``tables/<table>/`` with
-    ``status=clean`` (rows with no violation, the table's own columns) and
-    ``status=quarantine`` (rejected rows plus a ``constraint_names`` array)
-    partitions. The violations are written once and read back; each table is
-    then split in a single pass: one left join to its per-row violation list
-    (keys match null-safely) and one partitioned write.
+    """Write violations and every table split into clean and rejected rows; return the violations.
+
+    Layout under ``out_path``: ``violations``, ``clean/<table>.parquet`` (rows
+    without a violation and only the table's own columns, so the folder can be
+    read like the raw tables) and ``quarantine/<table>.parquet`` (rejected rows
+    with a ``constraint_names`` array). Keys match null-safely.
     """
     spark = raw.customers.sparkSession
     base = out_path.rstrip("/")
     integrity_violations(raw).write.mode("overwrite").parquet(f"{base}/violations")
     violations = spark.read.parquet(f"{base}/violations")
+
     def split(table: str, df: DataFrame) -> None:
-        key = S.PRIMARY_KEYS[table]
         per_row = (violations.where(F.col("table_name") == table).groupBy("row_key")
                    .agg(F.sort_array(F.collect_set("constraint_name")).alias("constraint_names")))
-        joined = df.join(per_row, df[key].eqNullSafe(per_row["row_key"]), "left").drop("row_key")
-        status = F.when(F.col("constraint_names").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-        joined.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(
-            f"{base}/tables/{table}")
+        same = df[S.PRIMARY_KEYS[table]].eqNullSafe(per_row["row_key"])
+        df.join(per_row, same, "left_anti").write.mode("overwrite").parquet(f"{base}/clean/{table}.parquet")
+        df.join(per_row, same).drop("row_key").write.mode("overwrite").parquet(f"{base}/quarantine/{table}.parquet")
 
     run_all([lambda t=t, d=d: split(t, d) for t, d in raw.items()])
     return violations
 
 
-def _split_schema(table: str) -> T.StructType:
-    return T.StructType(S.SCHEMAS[table].fields + [
-        T.StructField("constraint_names", T.ArrayType(T.StringType())), T.StructField("status", T.StringType())])
-
-
-def clean_table(spark, out_path: str, table: str) -> DataFrame:
-    """The clean rows of one table as split by :func:`apply_integrity_gate`, with its declared columns."""
-    split = spark.read.schema(_split_schema(table)).parquet(f"{out_path.rstrip('/')}/tables/{table}")
-    return split.where(F.col("status") == "clean").select(*S.SCHEMAS[table].fieldNames())
+def clean_table(spark: SparkSession, out_path: str, table: str) -> DataFrame:
+    """The rows of one table that :func:`apply_integrity_gate` found clean."""
+    return spark.read.schema(S.SCHEMAS[table]).parquet(f"{out_path.rstrip('/')}/clean/{table}.parquet")
 
 
-def quarantined_rows(spark, out_path: str, table: str) -> DataFrame:
+def quarantined_rows(spark: SparkSession, out_path: str, table: str) -> DataFrame:
     """The rejected rows of one table with the names of the constraints they violate."""
-    split = spark.read.schema(_split_schema(table)).parquet(f"{out_path.rstrip('/')}/tables/{table}")
-    return split.where(F.col("status") == "quarantine").select(*S.SCHEMAS[table].fieldNames(), "constraint_names")
+    return spark.read.parquet(f"{out_path.rstrip('/')}/quarantine/{table}.parquet")
 
 
 # --------------------------------------------------------------------------
@@ -177,7 +166,9 @@ def cascade_delete(raw: RawTables, deletions: dict[str, DataFrame]) -> RawTables
         doomed = reduce(DataFrame.unionByName, doomed_parts).where(F.col("_k").isNotNull()).distinct()
         # Only keys that exist are removed: a child of a key that never existed was already an orphan.
         doomed = doomed.join(df.select(F.col(key).alias("_k")), "_k", "left_semi")
-        removed[table] = doomed
+        # Written once: the table itself and all its children read these keys back.
+        removed[table] = stored(doomed, f"{checkpoint_root(df.sparkSession)}/removed-keys/{uuid.uuid4().hex}")
+        doomed = removed[table]
         keep = df.join(doomed, df[key] == doomed["_k"], "left_anti")
         for column, parent in _DEPENDENCIES[table]:
             if parent in removed:
