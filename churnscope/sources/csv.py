@@ -9,18 +9,33 @@ a field that does not convert fails the read instead of becoming null.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnscope.schemas import SCHEMAS, TABLE_NAMES
+from churnscope.functions.concurrency import run_all
+from churnscope.schemas import SCHEMAS, TABLE_NAMES, type_name
+from churnscope.sources.storage import replace_folder
+from churnscope.sources.tables import read_tables
 
 ISO_DATE = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 FIELD_SEPARATOR = "\u001f"
 
+# The files of an export folder and the tables they hold.
+EXPORT_FILES: dict[str, str] = {
+    "customers.csv": "customers",
+    "phone.csv": "phone_number",
+    "plans.csv": "plans",
+    "subscriptions.csv": "subscriptions",
+    "payments.csv": "payments",
+    "support_requests.csv": "support_requests",
+    "csr_table.csv": "customer_service_rep",
+}
+
 
 def _checked(raw: Column, parsed: Column, what: str) -> Column:
     """``parsed``, failing the job when a non-null field did not convert."""
@@ -99,3 +114,40 @@ def row_texts(df: DataFrame, table: str, date_format: str = ISO_DATE) -> DataFra
 def all_row_texts(tables: dict[str, DataFrame], date_format: str = ISO_DATE) -> DataFrame:
     """Rendered rows of several tables, stacked."""
     return reduce(DataFrame.unionByName, [row_texts(df, t, date_format) for t, df in tables.items()])
+
+
+def import_exports(spark: SparkSession, export_folder: str, out_path: str) -> DataFrame:
+    """Load a folder of CSV exports into ``<out_path>/<table>.parquet`` and profile what was written.
+
+    All seven tables are read, checked and written to a staging folder first. A
+    malformed field or a missing column fails the load there, and the tables
+    of earlier loads stay as they are. Only then do the new tables take their
+    places; those they replace are kept in ``<out_path>/.replaced-<load>``.
+
+    Returns one row per column: table_name, column_name, data_type, row_count,
+    null_values, and the least and greatest value as the export writes them.
+    """
+    base, load = out_path.rstrip("/"), uuid.uuid4().hex
+    staging = f"{base}/.incoming-{load}"
+    tables = {table: read_raw_csv(spark, f"{export_folder.rstrip('/')}/{file}", table) for file, table in EXPORT_FILES.items()}
+    run_all([lambda t=t, d=d: d.write.parquet(f"{staging}/{t}.parquet") for t, d in tables.items()])
+    for table in tables:
+        replace_folder(spark, f"{staging}/{table}.parquet", f"{base}/{table}.parquet", f"{base}/.replaced-{load}/{table}.parquet")
+    return reduce(DataFrame.unionByName, [value_ranges(df, table) for table, df in read_tables(spark, base).items()])
+
+
+def value_ranges(df: DataFrame, table: str) -> DataFrame:
+    """Rows, nulls, least and greatest value of each column, in one pass."""
+    fields = SCHEMAS[table].fields
+    sums = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.count(f.name).alias("known"), F.min(f.name).alias("least"), F.max(f.name).alias("greatest")).alias(f.name)
+        for f in fields])
+
+    def shown(f: T.StructField, which: str) -> Column:
+        value = F.col(f"{f.name}.{which}")
+        return F.when(value.isNotNull(), render(value, f.dataType)).alias(f"{which}_value")
+
+    return sums.select(F.inline(F.array(*[F.struct(
+        F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("data_type"),
+        F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"{f.name}.known")).alias("null_values"),
+        shown(f, "least"), shown(f, "greatest")) for f in fields])))

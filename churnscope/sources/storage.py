@@ -36,6 +36,18 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_folder(spark: SparkSession, new: str, place: str, old: str) -> None:
+    """Move a finished folder into place; a folder already there is moved to ``old``, not deleted."""
+    fs, source = _fs_and_path(spark, new)
+    target, kept = _fs_and_path(spark, place)[1], _fs_and_path(spark, old)[1]
+    if fs.exists(target):
+        fs.mkdirs(kept.getParent())
+        if not fs.rename(target, kept):
+            raise OSError(f"could not move {place} aside")
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {new} to {place}")
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created (recursively); a missing path is not an error."""
     fs, p = _fs_and_path(spark, path)

@@ -74,3 +74,29 @@ def test_lines_may_end_with_lf(spark, tmp_path):
         b'C1,2024-01-01,,Ann,a@example.test,"1 Road\r\nTown"\nC2,2024-01-02,,Bo,,2 Road\n')
     rows = csvsrc.read_raw_csv(spark, str(tmp_path / "customers.csv"), "customers").orderBy("customer_id").collect()
     assert [(r["customer_id"], r["address"]) for r in rows] == [("C1", "1 Road\r\nTown"), ("C2", "2 Road")]
+
+
+def test_a_failed_import_leaves_earlier_tables_whole(spark, tmp_path):
+    # Made-up exports: each table has one row, later one with a date that does not exist.
+    from churnscope.schemas import SCHEMAS
+    from churnscope.sources.csv import EXPORT_FILES, import_exports
+    from churnscope.sources.tables import read_table
+
+    values = {"string": "x", "date": "2024-02-29", "int": "28", "decimal(10,2)": "1.50", "timestamp_ntz": "2024-03-31 01:30:00.000000"}
+
+    def export(folder, **changed):
+        folder.mkdir()
+        for file, table in EXPORT_FILES.items():
+            fields = SCHEMAS[table].fields
+            row = [changed.get(f.name, values[f.dataType.simpleString()]) for f in fields]
+            (folder / file).write_bytes((",".join(f.name.upper() for f in fields) + "\n" + ",".join(row) + "\n").encode())
+        return str(folder)
+
+    out = str(tmp_path / "tables")
+    loaded = import_exports(spark, export(tmp_path / "first"), out).collect()
+    assert {(r["row_count"], r["null_values"]) for r in loaded} == {(1, 0)}
+    with pytest.raises(Exception, match="malformed|MALFORMED"):
+        import_exports(spark, export(tmp_path / "second", date_of_birth="2023-02-29", name="new"), out)
+    assert read_table(spark, out, "customers").first()["name"] == "x"
+    import_exports(spark, export(tmp_path / "third", name="new"), out)
+    assert read_table(spark, out, "customers").first()["name"] == "new"
