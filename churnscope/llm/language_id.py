@@ -123,9 +123,12 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 1000) ->
                 at += len(block)
 
     drawn = (usable.where(F.col("hash") <= bound[F.col("lang")]).dropDuplicates(["lang", "hash"]).select("text", "lang")
-             .mapInArrow(features, "lang string, features binary").toPandas())
-    x = np.frombuffer(b"".join(drawn["features"]), "<f4").reshape(len(drawn), BUCKETS).astype(np.float64)
-    labels = drawn["lang"].to_numpy(object)
+             .mapInArrow(features, "lang string, features binary").toArrow())
+    x = np.empty((len(drawn), BUCKETS))
+    for row, values in zip(x, drawn["features"]):
+        row[:] = np.frombuffer(values.as_buffer(), "<f4")
+    labels = np.array(drawn["lang"].to_pylist(), object)
+    del drawn
     families = np.array([FAMILIES.get(lang, lang) for lang in labels], object)
     return LanguageModel(Choice.train(x, families), {
         name: Choice.train(x[families == name], labels[families == name]) for name in sorted(set(families))})

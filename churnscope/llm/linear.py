@@ -10,14 +10,13 @@ def train_svm(features: np.ndarray, positive: np.ndarray, strength: float = 100.
 
     Both classes weigh the same, however many rows they have.
     """
-    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
     sign = np.where(positive, 1.0, -1.0)
     cost = strength / np.where(positive, positive.sum(), (~positive).sum())
     rate = 1 / (1 + 2 * 2 * strength * 2)  # rows have length 1, so this bounds the curvature
-    weights = ahead = np.zeros(x.shape[1])
+    weights = ahead = np.zeros(features.shape[1] + 1)
     for step in range(steps):
-        slack = np.maximum(0, 1 - sign * (x @ ahead))
-        moved = ahead - rate * (ahead - 2 * x.T @ (cost * sign * slack))
+        push = 2 * cost * sign * np.maximum(0, 1 - sign * (features @ ahead[:-1] + ahead[-1]))
+        moved = ahead - rate * (ahead - np.append(features.T @ push, push.sum()))
         ahead = moved + step / (step + 3) * (moved - weights)
         weights = moved
     return weights
