@@ -13,6 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +34,12 @@ def _digest(payload: bytes) -> str:
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
-            revisit: bool) -> bytes:
+            revisit: bool, date: str) -> bytes:
     block = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
              .encode() + (b"" if revisit else payload))
-    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{_PAGE}{page_id}>"]
-    if url is not None:
-        head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url))
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{_PAGE}{page_id}>",
+            f"WARC-Date: {date}", "WARC-Target-URI: " + re.sub(
+                r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or f"{_PAGE}{page_id}")]
     if revisit:
         head += [f"WARC-Refers-To: <{_PAGE}{refers_to}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -53,15 +54,18 @@ def write_warc(pages: DataFrame, folder: str | None = None) -> DataFrame:
     Of equal payloads the one with the smallest page_id is kept as a response
     and the others become revisits that name it. A null html is an empty
     payload, and null page_ids come last. Of repeated page_ids one is the
-    response. An empty table writes nothing.
+    response. All records bear the time at which writing began, and a page
+    without a url is its own target. An empty table writes nothing.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = folder or scratch_path(pages.sparkSession, "warc")
     numbered = stored(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
                       .withColumn("row", F.monotonically_increasing_id()).withColumn("digest", F.sha1("html")), "pages")
     kept = numbered.groupBy("digest").agg(F.min(F.struct(
-        F.isnull("page_id").alias("unnamed"), "page_id", "row")).alias("kept"))
-    marked = numbered.join(broadcast_if_small(kept), "digest").select(
-        "page_id", "url", "html", F.col("kept.page_id").alias("refers_to"), (F.col("row") != F.col("kept.row")).alias("revisit"))
+        F.isnull("page_id").alias("unnamed"), "page_id", "row")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    marked = numbered.join(broadcast_if_small(kept), "digest", "left").select(
+        "page_id", "url", "html", F.col("kept.page_id").alias("refers_to"),
+        F.coalesce(F.col("row") != F.col("kept.row"), F.lit(False)).alias("revisit"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uri = stream = None
@@ -71,7 +75,7 @@ def write_warc(pages: DataFrame, folder: str | None = None) -> DataFrame:
                     uri, stream = write_new(folder, ".warc.gz")
                 payload = html.encode()
                 member = zlib.compressobj(3, wbits=31)
-                record = _record(page_id, url, payload, _digest(payload), refers_to, revisit)
+                record = _record(page_id, url, payload, _digest(payload), refers_to, revisit, date)
                 stream.write(member.compress(record) + member.flush())
         if stream:
             size = stream.tell()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import re
 import textwrap
@@ -209,6 +210,11 @@ def test_archives_round_trip_in_small_ranges(spark):
         i: html for html, i in smallest.items()}
     assert all(r["first"] in smallest.values() for r in records if r["record_type"] == "revisit")
     assert read_warc(spark, write_warc(table.limit(0))).count() == 0
+    for file in write_warc(table).collect():  # what every record must have, whoever reads it
+        with gzip.open(file["uri"].removeprefix("file:")) as archive:
+            heads = re.findall(rb"(?s)WARC/1\.1\r\n.*?\r\n\r\n", archive.read())
+        for name in (b"WARC-Type", b"WARC-Record-ID", b"WARC-Date", b"WARC-Target-URI", b"Content-Length"):
+            assert heads and all(re.search(rb"\r\n" + name + rb": \S", head) for head in heads)
 
 
 def test_licences_match_whole_texts_only(spark):
