@@ -23,6 +23,7 @@ from churnscope.operators import temporal as tp
 from churnscope.plans import analytics as an
 from churnscope.plans import dimensions as dims
 from churnscope.plans import facts as fx
+from churnscope.plans import forecasting as fc
 from churnscope.plans import metrics as mx
 from churnscope.plans import publish as pub
 from churnscope.plans import revenue as rv
@@ -649,6 +650,46 @@ def customer_360(spark: SparkSession, path: str) -> DataFrame:
                            star.customer_request_summary(), star.phone_subscription_summary())
 
 
+def subscription_survival(spark: SparkSession, path: str) -> DataFrame:
+    """Per plan, the share of unbroken subscriptions still renewing after each cycle."""
+    return an.subscription_survival(Star.read(spark, path).fact_subscription_outcome())
+
+
+# ---------------------------------------------------------------- support and retention
+
+def payment_delay_by_method(spark: SparkSession, path: str) -> DataFrame:
+    """How long after a period's start it is paid, per method and age group, with habitual late payers."""
+    star = Star.read(spark, path)
+    return mx.payment_delay_by_method(star.fact_subscription_payment(), star.raw.customers)
+
+
+def first_contact_resolution_by_type(spark: SparkSession, path: str) -> DataFrame:
+    """Share of requests without a further one within a week, per type and month."""
+    star = Star.read(spark, path)
+    return mx.first_contact_resolution_by_type(star.fact_support_request(), star.cutoff)
+
+
+def support_effect_on_churn(spark: SparkSession, path: str) -> DataFrame:
+    """Churn after each type of request against like periods without any."""
+    star = Star.read(spark, path)
+    return mx.support_effect_on_churn(star.fact_subscription_outcome(), star.fact_customer_support_impact(),
+                                      star.raw.subscriptions)
+
+
+def request_type_sequences(spark: SparkSession, path: str) -> DataFrame:
+    """Request sequences most common on churned phones, beside their share on active ones."""
+    checkpoint_root(spark)  # points checkpoint() at the shared folder
+    star = Star.read(spark, path)
+    return mx.request_type_sequences(star.fact_customer_support_impact(), star.phone_subscription_summary())
+
+
+def support_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Daily requests per type: four weeks ahead, and a test on the last four."""
+    checkpoint_root(spark)  # points checkpoint() at the shared folder
+    star = Star.read(spark, path)
+    return fc.support_demand_forecast(star.raw.support_requests, star.cutoff)
+
+
 # ---------------------------------------------------------------- churn propensity
 
 def _fitted_churn_model(spark: SparkSession, path: str):

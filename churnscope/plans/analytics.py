@@ -21,27 +21,29 @@ from churnscope.operators import temporal as tp
 # Renewal spells
 # --------------------------------------------------------------------------
 
-def renewal_spells(outcome: DataFrame) -> DataFrame:
-    """Maximal chains of immediate renewals on each phone, one row per chain.
+SPELL_ORDER = ("subscription_start_date", "subscription_end_date", "subscription_id")
+
+
+def _numbered_spells(outcome: DataFrame) -> DataFrame:
+    """The lifecycle fact with ``spell_no``, which counts each phone's chains of immediate renewals.
 
     A period links to its successor when its status is 'Immediate Renewal';
     in the lifecycle fact the successor is the next row of the phone's
-    (start, end, id) ordering, so a chain is a run of consecutive rows. A
-    running count of chain starts over the phone's ordered periods numbers
-    the chains, and one aggregate measures them; long chains cost one pass.
+    (start, end, id) ordering, so a chain is a run of consecutive rows, and a
+    running count of chain starts numbers the chains in one pass.
     """
-    w = Window.partitionBy("phone_id").orderBy("subscription_start_date", "subscription_end_date",
-                                               "subscription_id")
+    w = Window.partitionBy("phone_id").orderBy(*SPELL_ORDER)
     prev_links = F.lag(F.col("lifecycle_status") == tp.IMMEDIATE_RENEWAL).over(w)
     starts = F.when(F.coalesce(prev_links, F.lit(False)), 0).otherwise(1)
-    numbered = outcome.select(
-        "phone_id", "subscription_id", "subscription_start_date", "subscription_end_date",
-        "lifecycle_status", starts.alias("starts"))
-    numbered = numbered.select("*", F.sum("starts").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("spell_no"))
-    order = ["subscription_start_date", "subscription_end_date", "subscription_id"]
-    spells = numbered.groupBy("phone_id", "spell_no").agg(
-        F.min(F.struct(*order)).alias("first"), F.max(F.struct(*order)).alias("last"),
+    return outcome.withColumn("starts", starts).withColumn("spell_no", F.sum("starts").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("starts")
+
+
+def renewal_spells(outcome: DataFrame) -> DataFrame:
+    """Maximal chains of immediate renewals on each phone, one row per chain."""
+    first_to_last = F.struct(*SPELL_ORDER)
+    spells = _numbered_spells(outcome).groupBy("phone_id", "spell_no").agg(
+        F.min(first_to_last).alias("first"), F.max(first_to_last).alias("last"),
         F.count(F.lit(1)).alias("periods"), F.max("subscription_end_date").alias("spell_end_date"))
     return spells.select(
         F.col("first.subscription_id").alias("first_subscription_id"),
@@ -52,6 +54,28 @@ def renewal_spells(outcome: DataFrame) -> DataFrame:
         (F.datediff("spell_end_date", "first.subscription_start_date") + 1).cast("int").alias("spell_days"))
 
 
+def subscription_survival(outcome: DataFrame) -> DataFrame:
+    """Per plan, the share of renewal spells still renewing after each cycle (Kaplan-Meier).
+
+    A spell belongs to the plan of its first period; its periods are its
+    cycles. It is watched up to the first period whose outcome cannot be
+    judged yet, so spells that still run count in the cycles they have
+    completed and neither as lost nor as renewed after that. A phone that
+    returns after a gap starts a new spell. The windows reuse the
+    partitioning by phone.
+    """
+    spell = Window.partitionBy("phone_id", "spell_no").orderBy(*SPELL_ORDER)
+    so_far = spell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cycles = _numbered_spells(outcome).select(
+        F.first("plan_id").over(so_far).alias("plan_id"), F.row_number().over(spell).alias("cycle"),
+        F.bool_and("eligible_outcome_flag").over(so_far).alias("judged"),
+        (F.col("lifecycle_status") == tp.IMMEDIATE_RENEWAL).alias("renewed"))
+    counted = cycles.where("judged").groupBy("plan_id", "cycle").agg(
+        F.count("*").alias("judged_spells"), F.count_if("renewed").alias("renewed_spells"))
+    through = Window.partitionBy("plan_id").orderBy("cycle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.withColumn("survival_share", F.product(ratio("renewed_spells", "judged_spells")).over(through))
+
+
 # --------------------------------------------------------------------------
 # Cohort retention
 # --------------------------------------------------------------------------

@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.columns import ratio, share_within
+from churnscope.functions.columns import flag, ratio, share_within
 from churnscope.functions.joins import broadcast_if_small
 from churnscope.functions.dates import age_group, completed_years, hours_between, minutes_between, month_start
 from churnscope.operators import temporal as tp
-
+from churnscope.operators.sequences import frequent_sequences
 
 
 def _zero_money():
@@ -226,6 +226,27 @@ def payment_method_by_age_group(payment_fact: DataFrame, customers: DataFrame, y
                       F.rank().over(w).alias("preference_rank"))
 
 
+def payment_delay_by_method(payment_fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Days from period start to payment per method and age group (age at payment), and who often pays late.
+
+    A payment after the start day is late; an early one counts as a negative
+    delay. Payments are first summed per customer, so a customer's late ones
+    are counted without a distinct over all payments.
+    """
+    paid = payment_fact.where(F.col("payment_id").isNotNull())
+    joined = paid.join(customers.select("customer_id", "date_of_birth"), "customer_id", "left")
+    delay = F.datediff("payment_date", "start_date")
+    per_customer = joined.groupBy(
+        "payment_method", age_group(completed_years("date_of_birth", "payment_date")).alias("age_group"), "customer_id").agg(
+        F.count("*").alias("n"), F.sum(delay).alias("days"), F.max(delay).alias("longest"), F.count_if(delay > 0).alias("late"))
+    agg = per_customer.groupBy("payment_method", "age_group").agg(
+        F.sum("n").alias("payments"), F.sum("days").alias("days"), F.max("longest").alias("max_delay_days"),
+        F.sum("late").alias("late_payments"), F.count_if(F.col("late") >= 2).alias("habitual_late_payers"))
+    return agg.select("payment_method", "age_group", "payments", ratio("days", "payments").alias("avg_delay_days"),
+                      "max_delay_days", "late_payments", ratio("late_payments", "payments").alias("late_share"),
+                      "habitual_late_payers")
+
+
 # --------------------------------------------------------------------------
 # Customers
 # --------------------------------------------------------------------------
@@ -371,6 +392,30 @@ def csr_first_contact_resolution(requests: DataFrame, csr_dim: DataFrame, cutoff
                          .alias("first_contact_resolution_rate"))
 
 
+def first_contact_resolution_by_type(request_fact: DataFrame, cutoff: dt.date,
+                                     days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """First-contact resolution per request type and month opened, in whole days.
+
+    A request is followed up when the customer's next one, of any type, opens
+    at most ``days`` days after its day. Every request but a day's last has
+    its next on the same day; the last one's lies on the customer's next day
+    with requests. So only one row per customer and day enters the window,
+    however busy the account. Requests whose ``days`` have not passed by the
+    cutoff are counted but not judged.
+    """
+    place = F.struct("open_time", "request_id")
+    by_day = request_fact.groupBy("customer_id", "open_date").agg(F.max(place).alias("last"))
+    next_day = F.lead("open_date").over(Window.partitionBy("customer_id").orderBy("open_date"))
+    by_day = by_day.withColumn("returns", flag(next_day <= F.date_add("open_date", days)))
+    followed = (place < F.col("last")) | F.col("returns")
+    judged = F.date_add("open_date", days) <= F.lit(cutoff)
+    agg = request_fact.join(by_day, ["customer_id", "open_date"]).groupBy(
+        "request_type", month_start("open_date").alias("open_month")).agg(
+        F.count("*").alias("requests"), F.count_if(judged).alias("judged_requests"),
+        F.count_if(judged & ~followed).alias("resolved_requests"))
+    return agg.withColumn("first_contact_resolution_rate", ratio("resolved_requests", "judged_requests"))
+
+
 def _attributed(impact: DataFrame) -> DataFrame:
     return impact.where(F.col("attributable_phone_flag"))
 
@@ -513,3 +558,53 @@ def approx_resolution_percentiles(request_fact: DataFrame, accuracy: int = PERCE
         F.percentile_approx("m", [0.5, 0.9, 0.99], accuracy).alias("p"))
     return agg.select("request_type", "closed_requests", F.col("p")[0].alias("p50_minutes"),
                       F.col("p")[1].alias("p90_minutes"), F.col("p")[2].alias("p99_minutes"))
+
+
+def support_effect_on_churn(outcome: DataFrame, impact: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Churn after each type of request, beside that of like periods whose customer never called.
+
+    Like periods have the same plan and end in the same month, which takes the
+    plan's and the season's part out of the difference. A customer's request
+    days are one array of at most one entry per calendar day, so looking for a
+    call during a period needs no join of periods with requests.
+    """
+    judged = outcome.where("eligible_outcome_flag").select(
+        "subscription_id", "plan_id", month_start("subscription_end_date").alias("end_month"),
+        "subscription_start_date", "subscription_end_date", "churn_flag")
+    contacted = impact.where(F.col("subscription_id_at_request").isNotNull()).select(
+        "request_type", F.col("subscription_id_at_request").alias("subscription_id")).distinct()
+
+    called = impact.groupBy("customer_id").agg(F.collect_set("request_date").alias("days"))
+    payer = subscriptions.select("subscription_id", "customer_id")
+    during = F.exists("days", lambda day: day.between(F.col("subscription_start_date"), F.col("subscription_end_date")))
+    quiet = judged.join(payer, "subscription_id").join(called, "customer_id", "left").where(~flag(during))
+    peers = quiet.groupBy("plan_id", "end_month").agg(
+        ratio(F.count_if("churn_flag"), F.count("*")).alias("peer_churn"))
+
+    compared = F.col("peer_churn").isNotNull()
+    agg = contacted.join(judged, "subscription_id").join(peers, ["plan_id", "end_month"], "left").groupBy("request_type").agg(
+        F.count("*").alias("contacted_periods"), F.count_if(compared).alias("compared_periods"),
+        F.count_if(compared & F.col("churn_flag")).alias("churned"), F.avg("peer_churn").alias("expected_churn_rate"))
+    return agg.select("request_type", "contacted_periods", "compared_periods",
+                      ratio("churned", "compared_periods").alias("churn_rate"), "expected_churn_rate")
+
+
+def request_type_sequences(impact: DataFrame, phone_summary: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Sequences of request types found on at least ``min_share`` of churned phones, beside active phones.
+
+    A phone's requests are those attributed to it, in the order they were
+    opened; its history is held in one row.
+    """
+    events = F.array_sort(F.collect_list(F.struct("open_time", "request_id", "request_type")))
+    told = impact.where(F.col("phone_id_at_request").isNotNull()).groupBy(
+        F.col("phone_id_at_request").alias("phone_id")).agg(events.alias("requests"))
+    churned = F.col("current_phone_status") == tp.CHURN
+    status = phone_summary.where(F.col("current_phone_status").isin(tp.CHURN, tp.ACTIVE_AT_DATA_END)).select(
+        "phone_id", churned.alias("churned"))
+    histories = told.join(status, "phone_id").groupBy(F.col("requests.request_type").alias("events")).agg(
+        F.count_if("churned").alias("targets"), F.count_if(~F.col("churned")).alias("others")).checkpoint()
+    phones = histories.agg(F.sum("targets").alias("churned"), F.sum("others").alias("active")).first()
+    return frequent_sequences(histories, min_share).select(
+        F.col("sequence").alias("request_sequence"), F.col("targets").alias("churned_phones"),
+        ratio("targets", F.lit(phones["churned"])).alias("churned_share"), F.col("others").alias("active_phones"),
+        ratio("others", F.lit(phones["active"])).alias("active_share"))
