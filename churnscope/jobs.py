@@ -19,6 +19,7 @@ from churnscope.operators import attribution as at
 from churnscope.operators import integrity as ig
 from churnscope.operators import plans as pl
 from churnscope.operators import quality as q
+from churnscope.operators import repair as rp
 from churnscope.operators import temporal as tp
 from churnscope.plans import analytics as an
 from churnscope.plans import dimensions as dims
@@ -533,6 +534,13 @@ def cascade_delete(spark: SparkSession, path: str, out_path: str | None = None)
     return ig.surviving_keys(read_tables(spark, out))
 
 
+def repair_raw_tables(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
+    """Write a copy of the seven tables with mended spellings and without repeats; list every changed value."""
+    raw = read_tables(spark, path)
+    ig.write_snapshot(rp.repaired_tables(raw), _folder(spark, "repair_raw_tables", out_path))
+    return rp.repaired_values(raw)
+
+
 def publish_version(star: Star, out_path: str) -> None:
     """Write the eleven relations of a star and make them the newest version under ``out_path``."""
     folder = pub.new_version_folder(out_path)
