@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master, args.shuffle_partitions)
     result = getattr(jobs, args.job)(spark, args.input)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

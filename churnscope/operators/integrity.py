@@ -101,15 +101,15 @@ def apply_integrity_gate(raw: RawTables, out_path: str) -> DataFrame:
     """
     spark = raw.customers.sparkSession
     base = out_path.rstrip("/")
-    integrity_violations(raw).write.mode("overwrite").parquet(f"{base}/violations")
+    integrity_violations(raw).write.parquet(f"{base}/violations")
     violations = spark.read.parquet(f"{base}/violations")
 
     def split(table: str, df: DataFrame) -> None:
         per_row = (violations.where(F.col("table_name") == table).groupBy("row_key")
                    .agg(F.sort_array(F.collect_set("constraint_name")).alias("constraint_names")))
         same = df[S.PRIMARY_KEYS[table]].eqNullSafe(per_row["row_key"])
-        df.join(per_row, same, "left_anti").write.mode("overwrite").parquet(f"{base}/clean/{table}.parquet")
-        df.join(per_row, same).drop("row_key").write.mode("overwrite").parquet(f"{base}/quarantine/{table}.parquet")
+        df.join(per_row, same, "left_anti").write.parquet(f"{base}/clean/{table}.parquet")
+        df.join(per_row, same).drop("row_key").write.parquet(f"{base}/quarantine/{table}.parquet")
 
     run_all([lambda t=t, d=d: split(t, d) for t, d in raw.items()])
     return violations
@@ -186,5 +186,5 @@ def surviving_keys(snapshot: RawTables) -> DataFrame:
 
 def write_snapshot(snapshot: RawTables, out_path: str) -> None:
     """Write the seven tables of a snapshot as ``<out_path>/<table>.parquet`` folders."""
-    run_all([lambda n=n, d=d: d.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{n}.parquet")
+    run_all([lambda n=n, d=d: d.write.parquet(f"{out_path.rstrip('/')}/{n}.parquet")
              for n, d in snapshot.items()])

@@ -160,10 +160,10 @@ def validation_report(spark: SparkSession, raw: RawTables, out_path: str) -> Dat
     """
     base = out_path.rstrip("/")
     checks = validation_checks(raw)
-    run_all([lambda n=n, d=d: d.write.mode("overwrite").parquet(f"{base}/checks/{n}") for n, d in checks.items()])
+    run_all([lambda n=n, d=d: d.write.parquet(f"{base}/checks/{n}") for n, d in checks.items()])
     parts = []
     for name in checks:
         parts.append(spark.read.parquet(f"{base}/checks/{name}").agg(F.count(F.lit(1)).alias("offending_rows"))
                      .select(F.lit(name).alias("check_name"), "offending_rows"))
-    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(f"{base}/summary")
+    reduce(DataFrame.unionByName, parts).write.parquet(f"{base}/summary")
     return spark.read.parquet(f"{base}/summary")

@@ -59,6 +59,6 @@ def column_profile(table_name: str, table: DataFrame) -> DataFrame:
 def write_extract(spark: SparkSession, raw: RawTables, out_path: str, secret: str) -> DataFrame:
     """Write the copy to ``<out_path>/<table>.parquet`` and profile its columns from what was written."""
     tables = {name: without_personal_data(df, secret) for name, df in raw.items()}
-    run_all([lambda n=n, d=d: d.write.mode("overwrite").parquet(f"{out_path}/{n}.parquet") for n, d in tables.items()])
+    run_all([lambda n=n, d=d: d.write.parquet(f"{out_path}/{n}.parquet") for n, d in tables.items()])
     return reduce(DataFrame.unionByName, [
         column_profile(name, spark.read.parquet(f"{out_path}/{name}.parquet")) for name in tables])
