@@ -80,7 +80,8 @@ def _blocks(langs: pa.Array, texts: pa.Array) -> Iterator[_Block]:
         broken = (breaks[starts[1:]] != breaks[ends[:-1]]) | (at[1:] != at[:-1])
         spots = np.arange(len(starts)) + np.append(0, np.cumsum(broken))
         codes = np.zeros(spots[-1] + 1, np.uint32)
-        codes[spots] = np.maximum(1, mix64(word_hashes(data, starts, ends) + seeds[row + at]) >> np.uint64(32))
+        # Word and language count differently: "de" in a text marked "und" is not "und" in a German one.
+        codes[spots] = np.maximum(1, mix64(word_hashes(data, starts, ends) * _ORDER + seeds[row + at]) >> np.uint64(32))
         yield _Block(data, starts, ends, row + at, codes, spots)
 
 

@@ -58,5 +58,12 @@ def test_phrases_match_full_counts(spark, rows, top, shards, slot_bits):
     assert len(expected(rows, 2000, 12)) > 40
 
 
+def test_words_that_are_language_codes_count_in_their_own_language(spark):
+    # Made-up texts: each language's texts hold the other's code as a word.
+    rows = [(i, text, lang, None) for i in range(15) for text, lang in (("es la de es", "en"), ("en la de en", "es"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, phrase string").coalesce(1)
+    assert sorted(map(tuple, mine_phrases(docs, min_count=12).collect())) == expected(rows, 2000, 12)
+
+
 def test_no_texts_give_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
