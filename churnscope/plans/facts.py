@@ -61,13 +61,20 @@ def fact_subscription_outcome(subscriptions: DataFrame, phones: DataFrame, plans
                               cutoff: dt.date) -> DataFrame:
     """Each period of a known phone and plan with its successor, plan transition and lifecycle.
 
-    The customer is the phone's owner. The join to phones hash-partitions by
-    phone_id and the successor window reuses that partitioning.
+    The customer is the phone's owner. Successors are found among bare ids and
+    dates: plan names and descriptions are attached to both periods afterwards,
+    so they are neither shuffled nor sorted. The join to phones reuses the
+    order of the successor window.
     """
-    base = tp.sequenced_base(subscriptions, phones, plans, tp.START_END_ID)
-    seq = tp.with_neighbours(base, tp.START_END_ID, (
-        "subscription_id", "plan_id", "plan_name", "plan_description", "plan_duration", "plan_price",
-        "start_date", "end_date"))
+    catalogue = tp.plan_catalogue(plans)
+    periods = subscriptions.select("subscription_id", "phone_id", "plan_id", "start_date", "end_date").join(
+        catalogue.select("plan_id"), "plan_id", "left_semi")
+    seq = tp.with_neighbours(periods, tp.START_END_ID, ("subscription_id", "plan_id", "start_date", "end_date"))
+    described = catalogue.select("plan_id", "plan_name", "plan_description", "plan_duration", F.col("price").alias("plan_price"))
+    successors = described.toDF(*[f"next_{c}" for c in described.columns])
+    seq = (seq.join(phones.select("phone_id", F.col("customer_id").alias("owner_id")), "phone_id")
+           .join(described, "plan_id", "left")
+           .join(successors, "next_plan_id", "left"))
     has_next = F.col("next_subscription_id").isNotNull()
     gap = tp.gap_days("next_start_date", "end_date")
     cut = F.lit(cutoff)

@@ -6,6 +6,8 @@ would not survive a large cluster; these tests fail on either.
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
 from churnscope import jobs
@@ -117,3 +119,19 @@ def test_no_successor_search_where_nobody_reads_it(spark, sf_dir, name):
     # The search for each period's successor is a window of its own in the attribution fact.
     fact = _plan(jobs.fact_customer_support_impact(spark, sf_dir)).count("- Window [")
     assert _plan(getattr(jobs, name)(spark, sf_dir)).count("- Window [") < fact
+
+
+def _nodes(df, kind: str) -> list[str]:
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if f"{kind} [" in line]
+
+
+def test_successors_are_found_without_plan_texts(spark, sf_dir):
+    lines = jobs.fact_subscription_outcome(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    start = next(i for i, line in enumerate(lines) if "Window [" in line)
+    below = itertools.takewhile(lambda line: len(line) - len(line.lstrip(" :+-")) > lines[start].index("Window"), lines[start + 1:])
+    assert not [line for line in below if "Project [" in line and "plan_description" in line]
+
+
+def test_retention_counts_phones_without_comparing_their_days(spark, sf_dir):
+    groups = _nodes(jobs.cohort_retention(spark, sf_dir), "Aggregate")
+    assert groups and not [line for line in groups if "Aggregate [phone_id" in line]
