@@ -84,27 +84,27 @@ def cohort_retention(outcome: DataFrame, cutoff: dt.date) -> DataFrame:
     """Share of each first-subscription-month cohort of phones still subscribed k months later.
 
     The check day of month k is its last day, or the cutoff in the cutoff's
-    month. Each period is expanded only to the check days it covers (one
-    per month it spans), de-duplicated per phone, and counted per cohort.
+    month. Each period is expanded only to the check days it covers and no
+    earlier period of the phone reached, so every phone counts once a day
+    without comparing days.
     """
     cut = F.lit(cutoff)
-    first = outcome.groupBy("phone_id").agg(F.min("subscription_start_date").alias("first_start"))
-    cohorts = first.select("phone_id", F.trunc("first_start", "month").alias("cohort_month"))
-
-    months = F.sequence(F.trunc("subscription_start_date", "month"),
-                        F.least(F.trunc("subscription_end_date", "month"), F.trunc(cut, "month")),
+    start, end = F.col("subscription_start_date"), F.col("subscription_end_date")
+    phone = Window.partitionBy("phone_id").orderBy(start, end)
+    counts = (start <= cut) & (start <= end)
+    periods = outcome.select(
+        start, end, counts.alias("counts"), F.row_number().over(phone).alias("place"),
+        F.trunc(F.first(start).over(phone.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "month").alias("cohort_month"),
+        F.max(F.when(counts, end)).over(phone.rowsBetween(Window.unboundedPreceding, -1)).alias("reached"))
+
+    months = F.sequence(F.trunc(start, "month"), F.least(F.trunc(end, "month"), F.trunc(cut, "month")),
                         F.expr("INTERVAL 1 MONTH"))
-    covered = (outcome.where((F.col("subscription_start_date") <= cut)
-                             & (F.col("subscription_start_date") <= F.col("subscription_end_date")))
-               .select("phone_id", "subscription_start_date", "subscription_end_date",
-                       F.explode(months).alias("m"))
-               .select("phone_id", "subscription_start_date", "subscription_end_date",
-                       F.least(F.last_day("m"), cut).alias("check_date"))
-               .where(F.col("check_date").between(F.col("subscription_start_date"), F.col("subscription_end_date")))
-               .select("phone_id", "check_date").distinct())
-    active = (covered.join(cohorts, "phone_id", "inner")
+    day = F.col("check_date")
+    active = (periods.where("counts").select("*", F.explode(months).alias("m"))
+              .withColumn("check_date", F.least(F.last_day("m"), cut))
+              .where(day.between(start, end) & (F.isnull("reached") | (day > F.col("reached"))))
               .groupBy("cohort_month", "check_date").agg(F.count(F.lit(1)).alias("active_phones")))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_phones"))
+    sizes = periods.where("place = 1").groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_phones"))
     grid = sizes.select(
         "cohort_month", "cohort_phones",
         F.posexplode(F.sequence("cohort_month", F.trunc(cut, "month"), F.expr("INTERVAL 1 MONTH"))).alias(
