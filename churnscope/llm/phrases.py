@@ -12,6 +12,10 @@ all tasks, one byte for each range of phrase hashes. Phrases that share a byte
 with an earlier one are started earlier than needed, which changes no count:
 every phrase is counted in each shard exactly once. The counts themselves stay
 distributed.
+
+Phrases are told apart by 64-bit hashes of their words and language. The
+frequent ones get their text at the end from a part of the documents, and only
+those that do not occur there from all the others.
 """
 
 from __future__ import annotations
@@ -22,12 +26,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.joins import broadcast_if_small
 from churnscope.llm.common import mix64, scratch_path, stored, text_blocks, word_hashes
-from churnscope.sources.storage import delete
+from churnscope.sources.storage import delete, release_shuffles
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -36,6 +41,9 @@ SLOT_BITS = 22
 NEVER = 255
 # A task adds up its counts whenever it holds this many phrases.
 HELD_PHRASES = 8_000_000
+# One document in so many is searched first for the text of frequent phrases.
+NAMING_SHARE = 8
+NAME_BITS = 26
 COVER_PERCENT = 80
 TOP = 2000
 
@@ -57,7 +65,7 @@ class _Block:
     starts: np.ndarray
     ends: np.ndarray
     rows: np.ndarray  # of each word
-    codes: np.ndarray  # 32-bit codes of word and language, with a 0 wherever a piece ends
+    codes: np.ndarray  # 64-bit codes of word and language, with a 0 wherever a piece ends
     spots: np.ndarray  # where each word's code stands
 
 
@@ -79,15 +87,15 @@ def _blocks(langs: pa.Array, texts: pa.Array) -> Iterator[_Block]:
         breaks = np.append(0, np.cumsum(_BREAK[data]))
         broken = (breaks[starts[1:]] != breaks[ends[:-1]]) | (at[1:] != at[:-1])
         spots = np.arange(len(starts)) + np.append(0, np.cumsum(broken))
-        codes = np.zeros(spots[-1] + 1, np.uint32)
+        codes = np.zeros(spots[-1] + 1, np.uint64)
         # Word and language count differently: "de" in a text marked "und" is not "und" in a German one.
-        codes[spots] = np.maximum(1, mix64(word_hashes(data, starts, ends) * _ORDER + seeds[row + at]) >> np.uint64(32))
+        codes[spots] = np.maximum(1, mix64(word_hashes(data, starts, ends) * _ORDER + seeds[row + at]))
         yield _Block(data, starts, ends, row + at, codes, spots)
 
 
 def _phrases(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(hashes, whether a phrase starts there) at each code, for phrases of 1, 2, ... words."""
-    hashes, whole = mix64(codes.astype(np.uint64)), codes != 0
+    hashes, whole = mix64(codes), codes != 0
     yield hashes, whole
     for k in range(1, min(MAX_WORDS, len(codes))):
         hashes = mix64(hashes[:-1] * _ORDER + codes[k:])
@@ -96,17 +104,23 @@ def _phrases(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _coded(docs: DataFrame, shards: int) -> DataFrame:
-    """The word codes of all texts, a block a row, dealt in turn to the shards."""
+    """The word codes of all texts, a block a row, dealt in turn to the shards, and the words of each language in it."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch.column(0), batch.column(1)):
-                yield pa.RecordBatch.from_arrays([pa.array([block.codes.tobytes()], pa.binary())], ["codes"])
+                langs = pc.value_counts(batch.column(0).take(pa.array(block.rows)))
+                sizes = list(zip(langs.field("values").to_pylist(), langs.field("counts").to_pylist()))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([block.codes.tobytes()], pa.binary()), pa.array([sizes], pa.map_(pa.string(), pa.int64()))],
+                    ["codes", "sizes"])
 
     path = scratch_path(docs.sparkSession, "phrase-shards")
     shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int")
-    docs.mapInArrow(code, "codes binary").withColumn("shard", shard).write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema("codes binary, shard int").parquet(path)
+    columns = "codes binary, sizes map<string,long>"
+    (docs.mapInArrow(code, columns).withColumn("shard", shard)
+     .write.option("compression", "zstd").partitionBy("shard").parquet(path))
+    return docs.sparkSession.read.schema(f"{columns}, shard int").parquet(path)
 
 
 def _since(shorter: np.ndarray, slots: np.ndarray, shift: np.uint64) -> np.ndarray:
@@ -130,7 +144,7 @@ def _scan(shard: DataFrame, step: int, shards: int, slots: np.ndarray, shift: np
 
         for codes in (value for batch in batches for value in batch.column(0)):
             shorter = None
-            for k, (hashes, whole) in enumerate(_phrases(np.frombuffer(codes.as_buffer(), np.uint32))):
+            for k, (hashes, whole) in enumerate(_phrases(np.frombuffer(codes.as_buffer(), np.uint64))):
                 since = np.full(len(hashes), -1) if shorter is None else _since(shorter, slots, shift)
                 for start in range(max(-1, step - shards), step if k else 0):
                     found = hashes[whole & (since == start)]
@@ -145,34 +159,40 @@ def _scan(shard: DataFrame, step: int, shards: int, slots: np.ndarray, shift: np
     return shard.select("codes").mapInArrow(count, "phrase long, words int, last int, n long")
 
 
-def _named(docs: DataFrame, slots: np.ndarray, wanted: np.ndarray, shift: np.uint64) -> DataFrame:
-    """Counts by name of phrases whose slot is wanted; a row without a phrase counts all words of a language."""
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """A bit for each range of phrase hashes, set where there is one; ``hashes`` has the column hash."""
+    at = F.shiftrightunsigned("hash", 64 - NAME_BITS)
+    found = hashes.groupBy(F.shiftright(at, 6).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
+    marks = np.zeros(1 << NAME_BITS - 6, np.uint64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return marks
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _named(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """lang, hash, phrase and words of those phrases in ``docs`` whose hash is in ``hashes``."""
+    marks, shift = _marks(hashes), np.uint64(64 - NAME_BITS)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(0)
             for block in _blocks(langs, batch.column(1)):
-                rows, counts = np.unique(block.rows, return_counts=True)
-                found = [(rows, np.zeros(len(rows), np.uint64), [None] * len(rows), counts)]
-                text, shorter = block.data.tobytes(), None
+                text = block.data.tobytes()
                 word = np.zeros(len(block.codes), np.int64)
                 word[block.spots] = np.arange(len(block.spots))
-                for k, (hashes, whole) in enumerate(_phrases(block.codes)):
-                    if shorter is not None:
-                        whole = whole & (_since(shorter, slots, shift) != NEVER)
-                    due = np.flatnonzero(whole & wanted[(hashes >> shift).astype(np.int64)])
-                    values, first, counts = np.unique(hashes[due], return_index=True, return_counts=True)
-                    first, shorter = word[due[first]], hashes
+                for k, (found, whole) in enumerate(_phrases(block.codes)):
+                    at = found >> shift
+                    due = np.flatnonzero(whole & (marks[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1) > 0))
+                    values, first = np.unique(found[due], return_index=True)
+                    first = word[due[first]]
                     spans = zip(block.starts[first].tolist(), block.ends[first + k].tolist())
                     names = [b" ".join(text[a:b].split()) if k else text[a:b] for a, b in spans]
-                    found.append((block.rows[first], values, names, counts))
-                for words, (rows, values, names, counts) in enumerate(found):
                     yield pa.RecordBatch.from_arrays(
-                        [langs.take(pa.array(rows)), pa.array(values.view(np.int64)), pa.array(names, pa.string()),
-                         pa.repeat(pa.scalar(words, pa.int32()), len(rows)), pa.array(counts.astype(np.int64))],
-                        ["lang", "hash", "phrase", "words", "n"])
+                        [langs.take(pa.array(block.rows[first])), pa.array(values.view(np.int64)), pa.array(names, pa.string()),
+                         pa.repeat(pa.scalar(k + 1, pa.int32()), len(values))], ["lang", "hash", "phrase", "words"])
 
-    return docs.mapInArrow(count, "lang string, hash long, phrase string, words int, n long")
+    return (docs.mapInArrow(name, "lang string, hash long, phrase string, words int")
+            .join(broadcast_if_small(hashes), "hash", "left_semi").dropDuplicates(["hash"]))
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS,
@@ -180,9 +200,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
     """(phrases, languages): all phrases of 1 to ``MAX_WORDS`` words with ``min_count`` occurrences or more, and totals.
 
     ``phrases`` has lang, phrase (words joined by one space), words and n,
-    ``languages`` has lang and the number n of all its words. Phrases are
-    counted by hashes; a last scan names the frequent ones and counts them by
-    name, so that a shared hash changes nothing.
+    ``languages`` has lang and the number n of all its words.
     """
     spark, shift = docs.sparkSession, np.uint64(64 - slot_bits)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
@@ -201,6 +219,7 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
         counted = spark.read.schema(seen.schema).parquet(folder)
         if before:
             delete(spark, before)
+        release_shuffles(spark)
         frequent = counted.where(F.col("n") >= min_count)
         fresh = frequent.where(F.col("words") < MAX_WORDS).select(slot).distinct().toArrow()["slot"].to_numpy()
         fresh = fresh[slots[fresh] == NEVER]
@@ -208,12 +227,13 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
             slots[fresh], changed = step, step
         step += 1
 
-    wanted = np.zeros(1 << slot_bits, bool)
-    wanted[frequent.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
-    hashes = frequent.select(F.col("phrase").alias("hash")).union(spark.range(1))  # 0 stands for all words
-    named = stored(_named(texts, slots, wanted, shift).join(broadcast_if_small(hashes), "hash", "left_semi")
-                   .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")), "named-phrases")
-    return named.where((F.col("words") > 0) & (F.col("n") >= min_count)), named.where("words = 0").select("lang", "n")
+    frequent = frequent.select(F.col("phrase").alias("hash"), "n")
+    first = F.pmod(F.xxhash64("text"), F.lit(NAMING_SHARE)) == 0
+    common = stored(_named(texts.where(first), frequent.select("hash")), "phrase-names")
+    rest = stored(frequent.select("hash").join(common, "hash", "left_anti"), "unnamed-phrases")
+    names = common.unionByName(stored(_named(texts.where(~first), rest), "phrase-names"))
+    languages = codes.select(F.explode("sizes").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("n"))
+    return stored(names.join(frequent, "hash").drop("hash"), "named-phrases"), languages
 
 
 def _inner_phrases(phrase: Column, words: Column) -> Column:
