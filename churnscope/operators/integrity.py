@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas as S
 from churnscope.functions.concurrency import run_all
+from churnscope.functions.joins import broadcast_if_small
 from churnscope.session import checkpoint_root
 from churnscope.sources.storage import stored
 from churnscope.sources.tables import RawTables
@@ -48,47 +49,45 @@ def _row_checks(table: str) -> list:
     return tests
 
 
-def _claims(df: DataFrame, table: str) -> DataFrame:
-    """What has to be said about each row, in one pass: table_name, constraint_name, row_key, domain, value.
+def _broken_rows(df: DataFrame, table: str) -> DataFrame:
+    """Rows that break a constraint on their own values, one row per constraint."""
+    checks = _row_checks(table)
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in checks]))
+    return df.where(reduce(Column.__or__, [broken for _, broken in checks])).select(
+        F.explode(names).alias("constraint_name"), F.col(S.PRIMARY_KEYS[table]).alias("row_key"))
 
-    A broken row constraint has no domain. A key, unique column or reference
-    claims its value in a domain, such as "customers.customer_id".
-    """
-    key = S.PRIMARY_KEYS[table]
-
-    def claim(name: str, domain: str | None, column: str | None) -> Column:
-        value = F.col(column) if column else F.lit(None)
-        return F.struct(F.lit(name).alias("constraint_name"), F.lit(domain).cast("string").alias("domain"),
-                        value.cast("string").alias("value"))
 
-    claims = [F.when(broken, claim(name, None, None)) for name, broken in _row_checks(table)]
-    valued = [(f"primary_key:{key}", f"{table}.{key}", key)]
-    valued += [(f"unique:{column}", f"{table}.{column}", column) for column in S.UNIQUE_COLUMNS.get(table, ())]
-    valued += [(f"foreign_key:{column}", f"{parent}.{parent_key}", column)
-               for child, column, parent, parent_key in S.FOREIGN_KEYS if child == table]
-    claims += [F.when(F.isnotnull(column), claim(name, domain, column)) for name, domain, column in valued]
-    return df.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
-                     F.inline(F.array_compact(F.array(*claims))))
+def _repeated_values(df: DataFrame, column: str, key: str) -> DataFrame:
+    """row_key of the rows whose value in ``column`` occurs on two rows or more; nulls don't count."""
+    rows = df.where(F.isnotnull(column)).select(F.col(column).alias("value"), F.col(key).alias("row_key"))
+    repeated = rows.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").select("value")
+    if column == key:
+        return repeated.toDF("row_key")
+    return rows.join(repeated, "value", "left_semi").select("row_key")
 
 
 def integrity_violations(raw: RawTables) -> DataFrame:
     """Every declared constraint over the seven tables: one row per (table, constraint, row key).
 
-    Each table is read once. Its narrow claims are written to the session's
-    shared folder, and all keys and all references are then checked together:
-    one count finds repeated values, one join finds references to nothing.
+    Rows are checked on their own values where they are read, and only broken
+    ones go further. Each key and each reference is then checked on its own
+    column and the row key alone, so that no other value is shuffled.
     """
-    spark = raw.customers.sparkSession
-    claims = reduce(DataFrame.unionByName, [_claims(df, table) for table, df in raw.items()])
-    claims = stored(claims, f"{checkpoint_root(spark)}/integrity-claims/{uuid.uuid4().hex}")
-    found = ["table_name", "constraint_name", "row_key"]
-    broken = claims.where("domain is null").select(*found)
-    single = claims.where("constraint_name like 'primary_key:%' or constraint_name like 'unique:%'")
-    repeated = single.groupBy("constraint_name", "domain", "value").agg(F.count("*").alias("n")).where("n > 1")
-    twice = single.join(repeated, ["constraint_name", "domain", "value"], "left_semi").select(*found)
-    keys = claims.where("constraint_name like 'primary_key:%'").select("domain", "value")
-    lost = claims.where("constraint_name like 'foreign_key:%'").join(keys, ["domain", "value"], "left_anti").select(*found)
-    return broken.union(twice).union(lost).distinct()
+    parents = {parent: broadcast_if_small(raw.get(parent).select(F.col(key).alias("value")))
+               for parent, key in {(parent, key) for _, _, parent, key in S.FOREIGN_KEYS}}
+    found = []
+    for table, df in raw.items():
+        key = S.PRIMARY_KEYS[table]
+        parts = [_broken_rows(df, table)]
+        for name, column in [("primary_key", key), *[("unique", column) for column in S.UNIQUE_COLUMNS.get(table, ())]]:
+            parts.append(_repeated_values(df, column, key).select(F.lit(f"{name}:{column}").alias("constraint_name"), "row_key"))
+        for child, column, parent, _ in S.FOREIGN_KEYS:
+            if child == table:
+                named = df.where(F.isnotnull(column)).select(F.col(column).alias("value"), F.col(key).alias("row_key"))
+                parts.append(named.join(parents[parent], "value", "left_anti").select(
+                    F.lit(f"foreign_key:{column}").alias("constraint_name"), "row_key"))
+        found += [part.select(F.lit(table).alias("table_name"), "constraint_name", "row_key") for part in parts]
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def apply_integrity_gate(raw: RawTables, out_path: str) -> DataFrame:
