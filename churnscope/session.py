@@ -26,6 +26,11 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.ui.enabled": "false",
 }
 
+# Parquet stores the tables some ten times smaller than tasks shuffle and sort them.
+BYTES_PER_PARTITION = 8 << 20
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
                   app_name: str = "churnscope", extra: dict[str, str] | None = None) -> SparkSession:
@@ -50,6 +55,20 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
     return spark
 
 
+def size_shuffles(spark: SparkSession, table_bytes: int) -> None:
+    """Let shuffles deal tables of this stored size into enough partitions, by settings of the session.
+
+    Adaptive execution merges small partitions but cannot divide one whose rows
+    have to stay together, so with a fixed number each task would hold more
+    whenever the tables grow. Small tables change nothing, and a larger number
+    that is already set stays.
+    """
+    now = int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    if table_bytes > now * BYTES_PER_PARTITION:
+        spark.conf.set(INITIAL_PARTITIONS, str(-(-table_bytes // BYTES_PER_PARTITION)))
+        spark.conf.set(MERGED_SIZE, "16MB")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.schemas import SCHEMAS, TABLE_NAMES
+from churnscope.session import size_shuffles
+from churnscope.sources.storage import size_of
 
 
 @dataclass(frozen=True)
@@ -44,5 +46,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, path: str) -> RawTables:
-    """Read all seven tables from one folder of Parquet files."""
-    return RawTables(**{name: read_table(spark, path, name) for name in TABLE_NAMES})
+    """Read all seven tables from one folder of Parquet files, and size the session's shuffles for them."""
+    tables = RawTables(**{name: read_table(spark, path, name) for name in TABLE_NAMES})
+    size_shuffles(spark, sum(size_of(spark, f"{path.rstrip('/')}/{name}.parquet") for name in TABLE_NAMES))
+    return tables
