@@ -21,6 +21,8 @@ from churnscope.llm.linear import train_svm
 
 BUCKETS = 2048
 ROWS_AT_ONCE = 512
+# Hashing takes some thirty times the memory of the texts at hand, so only few are hashed at a time.
+ROWS_HASHED = 32
 UNDETERMINED = "und"
 
 # Families of languages by ISO 639-1 code; a language not listed is a family of its own.
@@ -42,13 +44,17 @@ def letter_features(texts: pa.Array) -> Iterator[np.ndarray]:
         for _, data, offsets in text_blocks(texts.slice(at, ROWS_AT_ONCE)):
             rows = len(offsets) - 1
             folded = np.concatenate((_FOLDED[data], np.zeros(2, np.uint32)))
-            row = np.repeat(np.arange(rows, dtype=np.int64) * BUCKETS, np.diff(offsets))
-            pairs = folded[:-2] | folded[1:-1] << np.uint32(8)
-            counts = np.zeros(rows * BUCKETS)
-            for codes in (pairs, pairs | folded[2:] << np.uint32(16)):
-                bucket = (codes * np.uint32(0x9E3779B1)) >> np.uint32(21)
-                counts += np.bincount(row + bucket, minlength=rows * BUCKETS)
-            features = np.sqrt(counts).reshape(rows, BUCKETS)
+            counts = np.zeros((rows, BUCKETS))
+            for first in range(0, rows, ROWS_HASHED):
+                some = offsets[first: first + ROWS_HASHED + 1]
+                part = folded[some[0]: some[-1] + 2]
+                row = np.repeat(np.arange(len(some) - 1, dtype=np.int64) * BUCKETS, np.diff(some))
+                pairs = part[:-2] | part[1:-1] << np.uint32(8)
+                for codes in (pairs, pairs | part[2:] << np.uint32(16)):
+                    bucket = (codes * np.uint32(0x9E3779B1)) >> np.uint32(21)
+                    found = np.bincount(row + bucket, minlength=(len(some) - 1) * BUCKETS)
+                    counts[first: first + ROWS_HASHED] += found.reshape(-1, BUCKETS)
+            features = np.sqrt(counts)
             yield features / np.maximum(np.linalg.norm(features, axis=1, keepdims=True), 1e-9)
 
 

@@ -6,6 +6,7 @@ import gzip
 import os
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnscope.llm.language_id import identify_languages, train_language_model
+from churnscope.llm.language_id import identify_languages, letter_features, train_language_model
 from churnscope.llm.licenses import find_licenses, known_licenses
 from churnscope.llm.minhash import minhash_duplicates
 from churnscope.llm.mixing import mix_sources
@@ -268,6 +269,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert train_language_model(table.limit(0)) is None
 
 
+def test_letters_are_counted_in_little_memory():
+    texts = pa.array(["made up for this test " * 1000] * 90)
+    tracemalloc.start()
+    try:
+        assert [len(rows) for rows in letter_features(texts)] == [90]
+        assert tracemalloc.get_traced_memory()[1] < 20 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_languages_of_few_repeated_texts_are_learnt(spark):
     texts = {"en": "the house with this water", "de": "das haus mit dem wasser", "fr": "la maison avec de l'eau",
              "es": "la casa con el agua", "xx": "qo zul vax"}
