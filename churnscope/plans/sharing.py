@@ -13,6 +13,8 @@ from churnscope.sources.tables import RawTables
 
 TOKENS = ("customer_id", "phone_id", "subscription_id", "payment_id", "request_id", "csr_id")
 LEFT_OUT = ("name", "email", "address", "phone_number", "csr_name")
+# Tokens are long and repeat: each is stored once for many rows, and their hexadecimal digits at half their length.
+COPY_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": str(32 << 20)}
 
 
 def keyed_token(value: Column, secret: str) -> Column:
@@ -43,22 +45,24 @@ def without_personal_data(table: DataFrame, secret: str) -> DataFrame:
 def column_profile(table_name: str, table: DataFrame) -> DataFrame:
     """Rows, nulls and distinct values of each column, exactly.
 
-    Columns are stacked as (name, value) and counted by value first, so common
+    Columns are stacked as (place, value) and counted by value first, so common
     values shrink before they are shuffled and no column meets in one task.
+    Tokens are compared as the bytes that their digits stand for.
     """
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                                for c in table.columns])).alias("cell")
-    values = table.select(cells).groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("n"))
-    found = values.groupBy("column_name").agg(
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("place"), (F.unhex(c) if c in TOKENS else F.col(c).cast("string").cast("binary")).alias("value"))
+        for i, c in enumerate(table.columns)])).alias("cell")
+    values = table.select(cells).groupBy("cell.place", "cell.value").agg(F.count("*").alias("n"))
+    found = values.groupBy("place").agg(
         F.sum("n").alias("row_count"), F.sum(F.when(F.isnull("value"), F.col("n")).otherwise(0)).alias("null_values"),
         F.count("value").alias("distinct_values"))
-    names = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
-    return names.join(found, "column_name", "left").na.fill(0).select(F.lit(table_name).alias("table_name"), "*")
+    names = table.sparkSession.createDataFrame(list(enumerate(table.columns)), "place int, column_name string")
+    return names.join(found, "place", "left").drop("place").na.fill(0).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def write_extract(spark: SparkSession, raw: RawTables, out_path: str, secret: str) -> DataFrame:
     """Write the copy to ``<out_path>/<table>.parquet`` and profile its columns from what was written."""
     tables = {name: without_personal_data(df, secret) for name, df in raw.items()}
-    run_all([lambda n=n, d=d: d.write.parquet(f"{out_path}/{n}.parquet") for n, d in tables.items()])
+    run_all([lambda n=n, d=d: d.write.options(**COPY_OPTIONS).parquet(f"{out_path}/{n}.parquet") for n, d in tables.items()])
     return reduce(DataFrame.unionByName, [
         column_profile(name, spark.read.parquet(f"{out_path}/{name}.parquet")) for name in tables])

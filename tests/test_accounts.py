@@ -8,6 +8,7 @@ import hmac
 from churnscope import jobs
 from churnscope.operators.accounts import linked_accounts
 from churnscope.plans.sharing import LEFT_OUT, TOKENS
+from churnscope.schemas import SCHEMAS
 from churnscope.sources.tables import read_tables
 
 
@@ -50,3 +51,13 @@ def test_extract_joins_but_names_nobody(spark, odd_dir, tmp_path):
     assert not secrets & told
     assert copy["subscriptions"].join(copy["customers"], "customer_id").count() == raw.subscriptions.join(
         raw.customers, "customer_id").count()
+
+
+def test_extract_stores_tokens_at_half_their_length(spark, tmp_path):
+    # Made-up phones: tokens of 64 digits for their ids, and one owner for all.
+    for name, schema in SCHEMAS.items():
+        rows = [(f"P{i}", "C1", None, None) for i in range(20000)] if name == "phone_number" else []
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    profile = jobs.shareable_extract(spark, f"{tmp_path}/raw", f"{tmp_path}/copy").where("table_name = 'phone_number'").collect()
+    assert {r["column_name"]: r["distinct_values"] for r in profile} == {"phone_id": 20000, "customer_id": 1, "activation_date": 0}
+    assert sum(f.stat().st_size for f in (tmp_path / "copy" / "phone_number.parquet").glob("*.parquet")) < 20000 * 40
