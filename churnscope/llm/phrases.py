@@ -3,14 +3,19 @@
 The texts are dealt into shards that are scanned one after the other, round and
 round. Single words are counted from the first scan on. As soon as both shorter
 phrases inside a longer one have been seen often enough so far, the longer one
-is counted too, from the next shard until every shard has been scanned once.
-Phrases of all lengths are thus counted side by side, and none is counted that
-cannot become frequent.
+is counted too, from the next shard on. Phrases of all lengths are thus counted
+side by side, and none whose parts are rare.
 
-Which scan made a phrase frequent is kept in a table of fixed size that goes to
+A phrase's count is dropped as soon as it falls behind the pace that leads to the
+wanted number after one scan of each shard, and starts again with the next shard.
+No frequent phrase is lost: going round the shards, there is always one from which
+its count never falls behind. So the many rare phrases are held for one scan each,
+not until all texts have been read.
+
+Which scan first found a phrase often enough is kept in a table of fixed size that goes to
 all tasks, one byte for each range of phrase hashes. Phrases that share a byte
 with an earlier one are started earlier than needed, which changes no count:
-every phrase is counted in each shard exactly once. The counts themselves stay
+a finished count covers each shard exactly once. The counts themselves stay
 distributed.
 
 Phrases are told apart by 64-bit hashes of their words and language. The
@@ -39,6 +44,8 @@ MIN_COUNT = 30
 SHARDS = 4
 SLOT_BITS = 22
 NEVER = 255
+# In place of a first scan, for counts that may only be added to one that is still going.
+GOING = 1 << 30
 # A task adds up its counts whenever it holds this many phrases.
 HELD_PHRASES = 8_000_000
 # One document in so many is searched first for the text of frequent phrases.
@@ -124,39 +131,64 @@ def _coded(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def _since(shorter: np.ndarray, slots: np.ndarray, shift: np.uint64) -> np.ndarray:
-    """Since which scan both parts of the next longer phrases, those without the last and the first word, are frequent."""
+    """Since which scan both parts of the next longer phrases, those without the last and the first word, are often enough."""
     since = slots[(shorter >> shift).astype(np.int64)]
     return np.maximum(since[:-1], since[1:])
 
 
-def _scan(shard: DataFrame, step: int, shards: int, slots: np.ndarray, shift: np.uint64) -> DataFrame:
-    """Counts of the phrases due in this scan: phrase (a hash), words, last (their last scan), n."""
+def _scan(shard: DataFrame, step: int, shards: int, slots: np.ndarray, shift: np.uint64, held: np.ndarray | None) -> DataFrame:
+    """Counts of the phrases due in this scan: phrase (a hash), words, begun (this scan, or ``GOING``), n.
+
+    A phrase can start in each shard once. From then on it is due only if ``held`` marks that its count is still going.
+    """
+    scans = step - np.arange(NEVER + 1)
+    starts, goes = (scans > 0) & (scans <= shards), (scans > shards) & (scans < 2 * shards)
+    starts[NEVER] = goes[NEVER] = False
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(list), 0
+        found, size = defaultdict(list), 0
 
         def added_up() -> Iterator[pa.RecordBatch]:
-            for (words, last), parts in held.items():
+            for (words, begun), parts in found.items():
                 values, counts = np.unique(np.concatenate(parts), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values.view(np.int64)), pa.repeat(pa.scalar(words, pa.int32()), len(values)),
-                     pa.repeat(pa.scalar(last, pa.int32()), len(values)), pa.array(counts)], ["phrase", "words", "last", "n"])
+                     pa.repeat(pa.scalar(begun, pa.int32()), len(values)), pa.array(counts)], ["phrase", "words", "begun", "n"])
 
         for codes in (value for batch in batches for value in batch.column(0)):
             shorter = None
             for k, (hashes, whole) in enumerate(_phrases(np.frombuffer(codes.as_buffer(), np.uint64))):
-                since = np.full(len(hashes), -1) if shorter is None else _since(shorter, slots, shift)
-                for start in range(max(-1, step - shards), step if k else 0):
-                    found = hashes[whole & (since == start)]
-                    held[k + 1, start + shards].append(found)
-                    size += len(found)
+                if shorter is None:
+                    fresh, old = whole if step < shards else None, whole if shards <= step < 2 * shards - 1 else None
+                else:
+                    since = _since(shorter, slots, shift)
+                    fresh, old = whole & starts[since], whole & goes[since] if held is not None else None
+                for begun, at in ((step, fresh), (GOING, old)):
+                    due = hashes[at] if at is not None else hashes[:0]
+                    if begun == GOING and len(due):
+                        due = due[_marked(due, held)]
+                    if len(due):
+                        found[k + 1, begun].append(due)
+                        size += len(due)
                 shorter = hashes
             if size >= HELD_PHRASES:
                 yield from added_up()
-                held, size = defaultdict(list), 0
+                found, size = defaultdict(list), 0
         yield from added_up()
 
-    return shard.select("codes").mapInArrow(count, "phrase long, words int, last int, n long")
+    return shard.select("codes").mapInArrow(count, "phrase long, words int, begun int, n long")
+
+
+def _counted(before: DataFrame | None, seen: DataFrame, step: int, shards: int, min_count: int) -> DataFrame:
+    """The counts after a scan that keep the pace; one that covers all shards stays as it is."""
+    new = F.col("begun") >= step
+    sums = (seen if before is None else before.unionByName(seen)).groupBy("phrase", "words").agg(
+        F.min("begun").alias("begun"), F.sum(F.when(new, 0).otherwise(F.col("n"))).alias("earlier"),
+        F.sum(F.when(new, F.col("n")).otherwise(0)).alias("now"))
+    scans = F.lit(step + 1) - F.col("begun")
+    n = F.col("earlier") + F.when(scans <= shards, F.col("now")).otherwise(0)
+    return sums.where(F.col("begun") <= step).select("phrase", "words", "begun", n.alias("n")).where(
+        F.col("n") * shards >= F.least(scans, F.lit(shards)) * min_count)
 
 
 def _marks(hashes: DataFrame) -> np.ndarray:
@@ -169,9 +201,15 @@ def _marks(hashes: DataFrame) -> np.ndarray:
     return marks
 
 
+def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Which hashes lie in a range that ``_marks`` has set."""
+    at = hashes >> np.uint64(64 - NAME_BITS)
+    return marks[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1) > 0
+
+
 def _named(docs: DataFrame, hashes: DataFrame) -> DataFrame:
     """lang, hash, phrase and words of those phrases in ``docs`` whose hash is in ``hashes``."""
-    marks, shift = _marks(hashes), np.uint64(64 - NAME_BITS)
+    marks = _marks(hashes)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,8 +219,7 @@ def _named(docs: DataFrame, hashes: DataFrame) -> DataFrame:
                 word = np.zeros(len(block.codes), np.int64)
                 word[block.spots] = np.arange(len(block.spots))
                 for k, (found, whole) in enumerate(_phrases(block.codes)):
-                    at = found >> shift
-                    due = np.flatnonzero(whole & (marks[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63)) & np.uint64(1) > 0))
+                    due = np.flatnonzero(whole & _marked(found, marks))
                     values, first = np.unique(found[due], return_index=True)
                     first = word[due[first]]
                     spans = zip(block.starts[first].tolist(), block.ends[first + k].tolist())
@@ -208,26 +245,22 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
     slot = F.shiftrightunsigned("phrase", 64 - slot_bits).alias("slot")
     slots = np.full(1 << slot_bits, NEVER, np.uint8)
     counted, folder, step, changed = None, None, 0, -1
-    while step <= changed + shards:
-        seen = _scan(codes.where(F.col("shard") == step % shards), step, shards, slots, shift)
-        if counted is not None:
-            # Rare phrases are dropped once they have been through all shards.
-            going = (F.col("last") >= step) | (F.col("n") >= min_count)
-            seen = counted.where(going).unionByName(seen)
+    while step < changed + 2 * shards:
+        held = _marks(counted.where(F.col("begun") > step - shards).select(F.col("phrase").alias("hash"))) if step >= shards else None
+        seen = _scan(codes.where(F.col("shard") == step % shards), step, shards, slots, shift, held)
         before, folder = folder, scratch_path(spark, "phrase-counts")
-        seen.groupBy("phrase", "words", "last").agg(F.sum("n").alias("n")).write.parquet(folder)
+        _counted(counted, seen, step, shards, min_count).write.parquet(folder)
         counted = spark.read.schema(seen.schema).parquet(folder)
         if before:
             delete(spark, before)
         release_shuffles(spark)
-        frequent = counted.where(F.col("n") >= min_count)
-        fresh = frequent.where(F.col("words") < MAX_WORDS).select(slot).distinct().toArrow()["slot"].to_numpy()
+        fresh = counted.where(F.col("words") < MAX_WORDS).select(slot).distinct().toArrow()["slot"].to_numpy()
         fresh = fresh[slots[fresh] == NEVER]
         if len(fresh):
             slots[fresh], changed = step, step
         step += 1
 
-    frequent = frequent.select(F.col("phrase").alias("hash"), "n")
+    frequent = counted.where(F.col("n") >= min_count).select(F.col("phrase").alias("hash"), "n")
     first = F.pmod(F.xxhash64("text"), F.lit(NAMING_SHARE)) == 0
     common = stored(_named(texts.where(first), frequent.select("hash")), "phrase-names")
     rest = stored(frequent.select("hash").join(common, "hash", "left_anti"), "unnamed-phrases")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from churnscope.llm import phrases
 from churnscope.llm.phrases import mine_phrases
 
 FOLD = {upper: upper + 32 for upper in range(65, 91)}
@@ -58,6 +59,21 @@ def test_phrases_match_full_counts(spark, rows, top, shards, slot_bits):
     assert len(expected(rows, 2000, 12)) > 40
 
 
+def test_rare_phrases_are_not_kept_from_scan_to_scan(spark, monkeypatch):
+    # Made-up texts: 3000 words that occur once each, around one phrase that is frequent in the last texts only.
+    rows = [(i, " ".join([f"w{i}x{k}" for k in range(50)] + ["red tape"] * (i > 45)), "en", None) for i in range(60)]
+    kept, delete = [], phrases.delete
+
+    def count_and_delete(session, path):
+        kept.append(session.read.parquet(path).count())
+        delete(session, path)
+
+    monkeypatch.setattr(phrases, "delete", count_and_delete)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, phrase string").coalesce(1)
+    assert sorted(map(tuple, mine_phrases(docs, min_count=12, shards=3).collect())) == expected(rows, 2000, 12) != []
+    assert max(kept) < 10
+
+
 def test_words_that_are_language_codes_count_in_their_own_language(spark):
     # Made-up texts: each language's texts hold the other's code as a word.
     rows = [(i, text, lang, None) for i in range(15) for text, lang in (("es la de es", "en"), ("en la de en", "es"))]
