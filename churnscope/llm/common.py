@@ -13,9 +13,9 @@ from churnscope.session import checkpoint_root
 
 # Text is worked on in blocks of about this many bytes, so a task's memory
 # does not depend on how many rows an Arrow batch holds. A longer text is a
-# block of its own.
-BLOCK_BYTES = 1 << 21
-KEPT_POWERS = (1 << 22) + 1
+# block of its own. The arrays made of a block take many times its size.
+BLOCK_BYTES = 1 << 19
+KEPT_POWERS = BLOCK_BYTES + 1
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -48,6 +48,13 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield row, data[offsets[row]: offsets[end]], offsets[row: end + 1] - offsets[row]
         row = end
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is free back to the system: workers live on between tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def mix64(x: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ from churnscope.llm.suffix_array import repeated_starts
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 32
-SORT_BYTES = 1 << 20
+SORT_BYTES = 1 << 19
 CUT_ROWS = 256
 
 

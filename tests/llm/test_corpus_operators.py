@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from churnscope.llm.language_id import identify_languages, letter_features, train_language_model
 from churnscope.llm.licenses import find_licenses, known_licenses
+from churnscope.llm.linking import shingle_sets
 from churnscope.llm.minhash import minhash_duplicates
 from churnscope.llm.mixing import mix_sources
 from churnscope.llm.nearest import nearest_neighbours
@@ -279,6 +280,16 @@ def test_letters_are_counted_in_little_memory():
         tracemalloc.stop()
 
 
+def test_shingles_are_hashed_in_little_memory():
+    texts = pa.array(["made up for this test " * 1000] * 200)
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in shingle_sets(texts, 5)) == 200
+        assert tracemalloc.get_traced_memory()[1] < 6 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_languages_of_few_repeated_texts_are_learnt(spark):
     texts = {"en": "the house with this water", "de": "das haus mit dem wasser", "fr": "la maison avec de l'eau",
              "es": "la casa con el agua", "xx": "qo zul vax"}
