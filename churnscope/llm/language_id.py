@@ -20,7 +20,7 @@ from churnscope.llm.common import text_blocks
 from churnscope.llm.linear import train_svm
 
 BUCKETS = 2048
-ROWS_AT_ONCE = 512
+ROWS_AT_ONCE, BYTES_AT_ONCE = 512, 1 << 21
 # Hashing takes some thirty times the memory of the texts at hand, so only few are hashed at a time.
 ROWS_HASHED = 32
 UNDETERMINED = "und"
@@ -41,7 +41,7 @@ _FOLDED[97:123] = _FOLDED[65:91] = np.arange(97, 123)
 def letter_features(texts: pa.Array) -> Iterator[np.ndarray]:
     """Rows of length 1 with the root frequencies of hashed byte pairs and triples."""
     for at in range(0, len(texts), ROWS_AT_ONCE):
-        for _, data, offsets in text_blocks(texts.slice(at, ROWS_AT_ONCE)):
+        for _, data, offsets in text_blocks(texts.slice(at, ROWS_AT_ONCE), BYTES_AT_ONCE):
             rows = len(offsets) - 1
             folded = np.concatenate((_FOLDED[data], np.zeros(2, np.uint32)))
             counts = np.zeros((rows, BUCKETS))
